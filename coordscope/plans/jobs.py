@@ -16,8 +16,12 @@ from coordscope.functions import posts as P
 from coordscope.functions import text as X
 from coordscope.operators import authors as A
 from coordscope.operators import lookups
+from coordscope.operators import post_features as PF
+from coordscope.operators import profiling as PR
+from coordscope.operators import scaling as SC
 from coordscope.plans.tables import PostTables
 from coordscope.sources import posts as S
+from coordscope.sources import texts as TX
 
 log = logging.getLogger(__name__)
 
@@ -184,3 +188,93 @@ def author_activity(spark: SparkSession, folder: str) -> DataFrame:
 def burst_authors(spark: SparkSession, folder: str) -> DataFrame:
     return A.burst_authors(PostTables(spark, folder).typed)
 
+
+
+# ---------------------------------------------------------------- table and feature profiles
+
+
+def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Required columns of the stored post table with their types, row and post-id counts."""
+    stored = spark.read.parquet(PostTables(spark, folder).posts_path)
+    return PR.table_profile(spark, stored, S.REQUIRED_COLUMNS)
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return PR.null_profile(spark.read.parquet(PostTables(spark, folder).posts_path))
+
+
+def sample_posts(spark: SparkSession, folder: str, frac: float = 0.1, seed: int = 42) -> DataFrame:
+    """A repeatable hash sample of about ``frac`` of the distinct posts."""
+    posts = S.distinct_posts(PostTables(spark, folder).raw)
+    return PR.hash_sample(posts, frac, seed).select(*S.STORED_COLUMNS)
+
+
+def known_authors(spark: SparkSession, folder: str, min_posts: int = 3) -> DataFrame:
+    posts = S.distinct_posts(PostTables(spark, folder).raw)
+    return PR.known_authors(posts, min_posts).select(*S.STORED_COLUMNS)
+
+
+def detect_text_column(spark: SparkSession, folder: str) -> DataFrame:
+    """The text column of the submitted batch, its texts with nulls as ''."""
+    return TX.text_rows(PostTables(spark, folder).incoming, "text_id")
+
+
+def eda_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = PostTables(spark, folder)
+    return PR.eda_summary(spark, t.typed, t.dup)
+
+
+def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return PR.quality_checks(PostTables(spark, folder).post_features)
+
+
+def feature_describe(spark: SparkSession, folder: str) -> DataFrame:
+    return PR.describe(PostTables(spark, folder).post_features, PF.PROFILED_FEATURES)
+
+
+def value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    binary = ["sentiment_extreme", "is_duplicate", "has_author"]
+    columns = binary + ["language", "main_emotion", "primary_theme", "domain"]
+    return PR.value_counts(PostTables(spark, folder).post_features, columns, as_double=binary)
+
+
+def histogram(spark: SparkSession, folder: str, bins: int = 60, clip: bool = False) -> DataFrame:
+    return PR.histogram(PostTables(spark, folder).post_features, PF.PROFILED_FEATURES, bins, clip)
+
+
+def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return PR.iqr_outliers(PostTables(spark, folder).post_features, PF.PROFILED_FEATURES)
+
+
+def pearson_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return PR.pearson_matrix(PostTables(spark, folder).post_features, PF.PROFILED_FEATURES)
+
+
+def high_corr_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    matrix = PR.pearson_matrix(PostTables(spark, folder).post_features, PF.PROFILED_FEATURES)
+    return PR.high_corr_pairs(matrix, PF.PROFILED_FEATURES)
+
+
+def vif(spark: SparkSession, folder: str) -> DataFrame:
+    return PR.vif(PostTables(spark, folder).post_features, PF.PROFILED_FEATURES)
+
+
+# ---------------------------------------------------------------- feature matrix
+
+
+def clean_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return SC.clean_matrix(PostTables(spark, folder).post_features, PF.ALL_FEATURES)
+
+
+def log1p_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return SC.prepare_matrix(PostTables(spark, folder).post_features, PF.ALL_FEATURES)
+
+
+def robust_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Scale every feature by median and IQR; the fitted scaler is written as a table."""
+    t = PostTables(spark, folder)
+    matrix = SC.prepare_matrix(t.post_features, PF.ALL_FEATURES)
+    scaler = artifacts.build_or_reuse(
+        spark, t.base("robust_scaler"), lambda: SC.fit_robust_scaler(spark, matrix, PF.ALL_FEATURES)
+    )
+    return SC.apply_robust_scaler(matrix, SC.scaler_values(scaler), PF.ALL_FEATURES)
