@@ -15,6 +15,7 @@ from coordscope import artifacts
 from coordscope.functions import posts as P
 from coordscope.functions import text as X
 from coordscope.operators import authors as A
+from coordscope.operators import inference as INF
 from coordscope.operators import lookups
 from coordscope.operators import post_features as PF
 from coordscope.operators import profiling as PR
@@ -189,7 +190,6 @@ def burst_authors(spark: SparkSession, folder: str) -> DataFrame:
     return A.burst_authors(PostTables(spark, folder).typed)
 
 
-
 # ---------------------------------------------------------------- table and feature profiles
 
 
@@ -278,3 +278,20 @@ def robust_scale(spark: SparkSession, folder: str) -> DataFrame:
         spark, t.base("robust_scaler"), lambda: SC.fit_robust_scaler(spark, matrix, PF.ALL_FEATURES)
     )
     return SC.apply_robust_scaler(matrix, SC.scaler_values(scaler), PF.ALL_FEATURES)
+
+
+# ---------------------------------------------------------------- new texts
+
+
+def extract_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Token-rule keywords of each submitted text."""
+    texts = INF.texts_of(PostTables(spark, folder).incoming)
+    kws = X.extract_keywords("text")
+    return texts.select("text_id", kws.alias("keywords"), F.size(kws).cast("bigint").alias("kw_count"))
+
+
+def text_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The six text-scorer features of each submitted text, with lookups built over the posts."""
+    t = PostTables(spark, folder)
+    feats = INF.text_features(spark, INF.texts_of(t.incoming), t.dup, t.kw)
+    return feats.select("text_id", *INF.TEXT_FEATURES)
