@@ -20,6 +20,7 @@ from coordscope.operators import lookups
 from coordscope.operators import post_features as PF
 from coordscope.operators import profiling as PR
 from coordscope.operators import scaling as SC
+from coordscope.plans import training as TR
 from coordscope.plans.tables import PostTables
 from coordscope.sources import posts as S
 from coordscope.sources import texts as TX
@@ -295,3 +296,21 @@ def text_features(spark: SparkSession, folder: str) -> DataFrame:
     t = PostTables(spark, folder)
     feats = INF.text_features(spark, INF.texts_of(t.incoming), t.dup, t.kw)
     return feats.select("text_id", *INF.TEXT_FEATURES)
+
+
+# ---------------------------------------------------------------- models
+
+
+def post_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Isolation-forest organic score per post (writes post, author and lowest-author tables)."""
+    return TR.post_scores(spark, folder)
+
+
+def iforest_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """The fitted 300-tree forest of the post scorer as a node table."""
+    return TR.forest_nodes(spark, folder)
+
+
+def iforest_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw isolation score of every post under the fitted forest."""
+    return TR.forest_raw_scores(spark, folder)

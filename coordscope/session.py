@@ -78,3 +78,25 @@ def work_dir(spark: SparkSession) -> str:
 def table_path(sf_dir: str, name: str) -> str:
     """Path of one parquet table inside a folder of tables."""
     return os.path.join(sf_dir, f"{name}.parquet")
+
+
+_SHIPPED_CONF = "coordscope.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    The package folder is zipped on the driver and handed to ``SparkContext.addPyFile``, which
+    copies it to every executor; jobs that run Python code (the forest and the density fit)
+    call this before they start.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="pkg-", dir="/tmp")
+    archive = shutil.make_archive(os.path.join(staging, "coordscope"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="coordscope")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")
