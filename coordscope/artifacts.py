@@ -35,6 +35,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def size_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files below a path."""
     fs, hpath = _fs(spark, path)

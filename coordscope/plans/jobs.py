@@ -20,6 +20,7 @@ from coordscope.operators import lookups
 from coordscope.operators import post_features as PF
 from coordscope.operators import profiling as PR
 from coordscope.operators import scaling as SC
+from coordscope.plans import scoring as SCR
 from coordscope.plans import training as TR
 from coordscope.plans.tables import PostTables
 from coordscope.sources import posts as S
@@ -314,3 +315,18 @@ def iforest_trees(spark: SparkSession, folder: str) -> DataFrame:
 def iforest_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Raw isolation score of every post under the fitted forest."""
     return TR.forest_raw_scores(spark, folder)
+
+
+def inference_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit (or reuse) the six-feature text scorer; its scaler, forest size and clip bounds."""
+    return SCR.inference_model(spark, folder)
+
+
+def score_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the submitted texts in one batch."""
+    return SCR.score_batch(spark, folder)
+
+
+def score_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the submitted texts as a stream; returns the sink table."""
+    return SCR.score_stream(spark, folder)

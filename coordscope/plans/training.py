@@ -34,13 +34,23 @@ class ForestModel:
     lo: float
     hi: float
 
+    def scaled_columns(self) -> list[str]:
+        return [f"__x{i}" for i in range(len(self.features))]
+
     def matrix(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        prepared = SC.prepare_matrix(df, self.features, self.log_features, keep)
-        return SC.apply_robust_scaler(prepared, self.scaler, self.features, keep)
+        """``keep`` columns as they are plus the cleaned, log-transformed, scaled features
+        under internal names (so a kept column may share a feature's name)."""
+        cols = []
+        for name, c in zip(self.scaled_columns(), self.features):
+            x = SC.clean(c)
+            x = F.log1p(x) if c in self.log_features else x
+            center, scale = self.scaler[c]
+            cols.append(((x - F.lit(center)) / F.lit(scale)).alias(name))
+        return df.select(*keep, *cols)
 
     def raw_scores(self, df: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
         scaled = self.matrix(df, [key, *keep])
-        return IF.score_forest(scaled, self.forest, self.features, key, keep).drop("seed")
+        return IF.score_forest(scaled, self.forest, self.scaled_columns(), key, keep).drop("seed")
 
     def score(self, df: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
         raw = self.raw_scores(df, key, keep)

@@ -23,7 +23,7 @@ SESSION_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
-WORK_DIR_CONF = "coordscope.work.dir"
+WORK_DIR_CONF = "spark.coordscope.work.dir"
 
 
 def get_session(master: str | None = None, app_name: str = "coordscope", **conf: str) -> SparkSession:
@@ -65,7 +65,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Folder for written tables: ``coordscope.work.dir`` if set, else below the checkpoint folder."""
+    """Folder for written tables: ``spark.coordscope.work.dir`` if set, else below the checkpoint folder."""
     configured = spark.conf.get(WORK_DIR_CONF, None)
     if configured:
         return configured
@@ -80,7 +80,7 @@ def table_path(sf_dir: str, name: str) -> str:
     return os.path.join(sf_dir, f"{name}.parquet")
 
 
-_SHIPPED_CONF = "coordscope.package.shipped"
+_SHIPPED_CONF = "spark.coordscope.package.shipped"
 
 
 def ship_package(spark: SparkSession) -> None:
