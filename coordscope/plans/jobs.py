@@ -20,7 +20,9 @@ from coordscope.operators import lookups
 from coordscope.operators import post_features as PF
 from coordscope.operators import profiling as PR
 from coordscope.operators import scaling as SC
+from coordscope.plans import clustering as CL
 from coordscope.plans import scoring as SCR
+from coordscope.plans import stability as STB
 from coordscope.plans import training as TR
 from coordscope.plans.tables import PostTables
 from coordscope.sources import posts as S
@@ -330,3 +332,38 @@ def score_batch(spark: SparkSession, folder: str) -> DataFrame:
 def score_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Score the submitted texts as a stream; returns the sink table."""
     return SCR.score_stream(spark, folder)
+
+
+def density_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit density clusters on the nine scaled post features; the fitted cell table."""
+    return CL.density_clusters(spark, folder)
+
+
+def cluster_assign(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster id or -1 and membership strength of every post."""
+    return CL.cluster_assign(spark, folder)
+
+
+def post_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Clustered posts with their organic score (written table)."""
+    return CL.post_clusters(spark, folder)
+
+
+def cluster_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fitted cluster: size, mean score, feature means, top languages and domains."""
+    return CL.cluster_report(spark, folder)
+
+
+def text_cluster_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted cluster of each submitted text with its manipulation flag and mean score."""
+    return CL.text_cluster_label(spark, folder)
+
+
+def seed_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the lowest 5% of posts changes when the forest seed changes."""
+    return STB.seed_stability(spark, folder)
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Score change when each feature is replaced by its median."""
+    return STB.feature_importance(spark, folder)
