@@ -16,6 +16,7 @@ from coordscope.functions import posts as P
 from coordscope.functions import text as X
 from coordscope.operators import authors as A
 from coordscope.operators import inference as INF
+from coordscope.operators import keywords as KW
 from coordscope.operators import lookups
 from coordscope.operators import post_features as PF
 from coordscope.operators import profiling as PR
@@ -367,3 +368,8 @@ def seed_stability(spark: SparkSession, folder: str) -> DataFrame:
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Score change when each feature is replaced by its median."""
     return STB.feature_importance(spark, folder)
+
+
+def keyword_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best statistical single-word keywords of each submitted text."""
+    return KW.keyword_scores(INF.texts_of(PostTables(spark, folder).incoming))
