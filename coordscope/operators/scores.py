@@ -22,6 +22,10 @@ SCORE_PERCENTILES = [0, 1, 5, 10, 25, 50, 75, 90, 95, 99, 100]
 SWEEP_THRESHOLDS = [0.05, 0.10, 0.15, 0.20, 0.30]
 DUP_BUCKET_EDGES = [0, 1, 2, 5, 10, 50, 100]
 TOP_BOTS = 1000
+
+# Means are ordered after rounding to this many places, so that authors whose means are equal up
+# to floating-point summation order tie and are ordered by hash.
+ORDER_PLACES = 12
 TOP_POSTS = 20
 MIN_POSTS_CONSISTENCY = 5
 INCONSISTENT_STD = 0.2
@@ -49,8 +53,9 @@ def author_scores(scored: DataFrame, features: DataFrame) -> DataFrame:
 
 def top_bots(author_table: DataFrame, k: int = TOP_BOTS) -> DataFrame:
     """The ``k`` authors with the lowest mean score (ties by hash), ranked 1..k."""
-    top = author_table.select("author_hash", "mean_organic_score").orderBy("mean_organic_score", "author_hash").limit(k)
-    w = Window.orderBy("mean_organic_score", "author_hash")
+    key = F.round("mean_organic_score", ORDER_PLACES)
+    top = author_table.select("author_hash", "mean_organic_score").orderBy(key, "author_hash").limit(k)
+    w = Window.orderBy(key, "author_hash")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "author_hash", "mean_organic_score")
 
 
@@ -199,7 +204,8 @@ def author_consistency(scored: DataFrame, min_posts: int = MIN_POSTS_CONSISTENCY
 
 def top_vs_rest(author_table: DataFrame, k: int = TOP_BOTS) -> DataFrame:
     """Mean of each author feature in the ``k`` lowest-scoring authors and in all others."""
-    top = author_table.select("author_hash", "mean_organic_score").orderBy("mean_organic_score", "author_hash").limit(k)
+    top = author_table.select("author_hash", "mean_organic_score").orderBy(
+        F.round("mean_organic_score", ORDER_PLACES), "author_hash").limit(k)
     flagged = author_table.join(F.broadcast(top.select("author_hash", F.lit(True).alias("__top"))), "author_hash", "left")
     is_top = F.coalesce(F.col("__top"), F.lit(False))
     row = flagged.agg(
