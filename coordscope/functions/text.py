@@ -9,15 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters Python's str.isspace() treats as white space, as one Java regex class:
-# tab, newline, vertical tab, form feed, carriage return, the four information separators
-# 0x1C-0x1F, space, next line 0x85, no-break space 0xA0, ogham space mark U+1680, the spaces
-# U+2000-U+200A, line and paragraph separators U+2028/U+2029, narrow no-break space U+202F,
-# medium mathematical space U+205F and ideographic space U+3000.
-WS = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+# White space as Python's str.isspace() defines it (every such character lies below U+3001),
+# as a plain string for trimming and as one Java regex character class.
+WS_CHARS = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
+WS = "[" + "".join(f"\\u{ord(ch):04X}" for ch in WS_CHARS) + "]"
 
 # Characters stripped from both ends of an extracted keyword.
-KEYWORD_STRIP = r"""[.,!?"']"""
+KEYWORD_STRIP = """.,!?"'"""
 
 # Keywords kept per text by the token-rule extractor, and keywords used by a fingerprint.
 MAX_EXTRACTED_KEYWORDS = 20
@@ -35,8 +33,8 @@ def is_blank(text: Column | str) -> Column:
 
 
 def strip_ws(text: Column | str) -> Column:
-    """Remove white space from both ends (Unicode-aware, unlike Spark's ``trim``)."""
-    return F.regexp_replace(_c(text), r"\A" + WS + "+|" + WS + r"+\z", "")
+    """Remove white space from both ends (all of ``WS_CHARS``, not only the space)."""
+    return F.trim(_c(text), F.lit(WS_CHARS))
 
 
 def text_hash(text: Column | str) -> Column:
@@ -90,10 +88,7 @@ def extract_keywords(text: Column | str, max_keywords: int = MAX_EXTRACTED_KEYWO
     """
     tokens = F.split(strip_ws(F.coalesce(_c(text), F.lit(""))), WS + "+")
     long_tokens = F.filter(tokens, lambda t: F.length(t) > 3)
-    stripped = F.transform(
-        long_tokens,
-        lambda t: F.regexp_replace(t, r"\A" + KEYWORD_STRIP + "+|" + KEYWORD_STRIP + r"+\z", ""),
-    )
+    stripped = F.transform(long_tokens, lambda t: F.trim(t, F.lit(KEYWORD_STRIP)))
     return F.slice(F.array_distinct(stripped), 1, max_keywords)
 
 

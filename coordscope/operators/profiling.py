@@ -198,31 +198,32 @@ def iqr_outliers(df: DataFrame, features: Sequence[str], fence: float = 3.0) ->
     return _explode(structs, row)
 
 
-def _non_constant(df: DataFrame, features: Sequence[str]) -> dict[str, bool]:
-    row = df.agg(*[(F.min(dbl(c)) < F.max(dbl(c))).alias(c) for c in features]).first()
-    return {c: bool(row[c]) for c in features}
-
-
 def pearson_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """r for every ordered pair, including a = b; null when a side is constant.
 
-    Pairs are computed once (a before b) with Spark's numerically stable ``corr`` and mirrored.
+    Two aggregation passes: the means, then the centred second moments of all pairs (numerically
+    stable for features of very different scale). Each pair is computed once and mirrored.
     """
-    varies = _non_constant(df, features)
-    pairs = [(a, b) for i, a in enumerate(features) for b in features[i + 1:] if varies[a] and varies[b]]
-    row = df.agg(*[F.corr(dbl(a), dbl(b)).alias(f"{a}__{b}") for a, b in pairs]).first() if pairs else None
+    first = df.agg(*[F.avg(dbl(c)).alias(c) for c in features],
+                   *[(F.min(dbl(c)) < F.max(dbl(c))).alias(f"{c}__varies") for c in features]).first()
+    means = first
+    varies = {c: bool(first[f"{c}__varies"]) for c in features}
+    centred = {c: dbl(c) - F.lit(means[c] if means[c] is not None else 0.0) for c in features}
+    pairs = [(a, b) for i, a in enumerate(features) for b in features[i:]]
+    row = df.agg(*[F.sum(centred[a] * centred[b]).alias(f"{a}__{b}") for a, b in pairs]).first()
     structs = []
     for a in features:
         for b in features:
-            if a == b:
-                r = F.lit(1.0 if varies[a] else None).cast("double")
+            i, j = sorted((a, b), key=features.index)
+            saa, sbb, sab = row[f"{i}__{i}"], row[f"{j}__{j}"], row[f"{i}__{j}"]
+            if not (varies[a] and varies[b]) or not saa or not sbb or saa <= 0 or sbb <= 0:
+                r = None
+            elif a == b:
+                r = 1.0
             else:
-                i, j = sorted((a, b), key=features.index)
-                r = F.lit(row[f"{i}__{j}"] if (row is not None and varies[a] and varies[b]) else None).cast("double")
-            structs.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), r.alias("r")))
-    spark = df.sparkSession
-    one = spark.range(1)
-    return _explode(structs, one)
+                r = max(-1.0, min(1.0, sab / float(np.sqrt(saa) * np.sqrt(sbb))))
+            structs.append((a, b, r))
+    return df.sparkSession.createDataFrame(structs, "feature_a string, feature_b string, r double")
 
 
 def high_corr_pairs(matrix: DataFrame, features: Sequence[str], threshold: float = 0.8) -> DataFrame:
@@ -302,17 +303,13 @@ def quality_checks(features: DataFrame) -> DataFrame:
     return _explode(structs, row)
 
 
-def _top_value(df: DataFrame, column: str):
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    top = counts.orderBy(F.desc("n"), F.asc(column)).limit(1).first()
-    total = counts.agg(F.sum("n")).first()[0]
-    if top is None:
-        return None, None
-    return top[column], 100.0 * top["n"] / total
-
-
 def eda_summary(spark: SparkSession, typed: DataFrame, dup: DataFrame) -> DataFrame:
-    """One-row overview of the typed post table."""
+    """One-row overview of the typed post table.
+
+    The leading domain and language come from one grouped pass (both columns exploded into
+    ``(column, value)`` pairs), posts per author from a second, so the table is scanned a fixed
+    number of times.
+    """
     base = typed.agg(
         F.count(F.lit(1)).alias("total_posts"),
         F.countDistinct(F.when(F.col("has_author") == 1, F.col("author_hash"))).alias("real_authors"),
@@ -320,8 +317,17 @@ def eda_summary(spark: SparkSession, typed: DataFrame, dup: DataFrame) -> DataFr
         F.min("ts").alias("min_ts"),
         F.max("ts").alias("max_ts"),
     ).first()
-    top_domain, top_domain_pct = _top_value(typed, "domain")
-    top_language, top_language_pct = _top_value(typed, "language")
+    pairs = F.array(F.struct(F.lit("domain").alias("k"), F.col("domain").alias("v")),
+                    F.struct(F.lit("language").alias("k"), F.col("language").alias("v")))
+    counts = (typed.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("v").isNotNull())
+              .groupBy("k", "v").agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("k")
+    top = (counts.withColumn("total", F.sum("n").over(w))
+           .withColumn("rk", F.row_number().over(w.orderBy(F.desc("n"), F.asc("v"))))
+           .where(F.col("rk") == 1).collect())
+    leaders = {r["k"]: (r["v"], 100.0 * r["n"] / r["total"]) for r in top}
+    top_domain, top_domain_pct = leaders.get("domain", (None, None))
+    top_language, top_language_pct = leaders.get("language", (None, None))
     per_author = typed.where(F.col("has_author") == 1).groupBy("author_hash").agg(F.count(F.lit(1)).alias("n"))
     median_posts = per_author.agg(F.percentile(dbl("n"), 0.5)).first()[0]
     max_authors = dup.agg(F.max("cross_author_dup_count")).first()[0] or 0

@@ -33,6 +33,7 @@ class ForestModel:
     forest: DataFrame
     lo: float
     hi: float
+    train_raw: DataFrame | None = None
 
     def scaled_columns(self) -> list[str]:
         return [f"__x{i}" for i in range(len(self.features))]
@@ -70,14 +71,13 @@ def _fit(spark: SparkSession, t: PostTables, name: str, features: list[str], log
         spark, t.base(f"{name}_forest_{trees}_{sample_size}_{seed}"),
         lambda: IF.fit_forest(scaled, features, trees, sample_size, [seed]), rebuild)
     packed = IF.PackedForest.collect(forest)
-
-    def bounds_table():
-        raw = IF.score_forest(scaled, forest, features, packed=packed)
-        return SC.fit_clip_bounds(spark, raw)
-
+    train_raw = artifacts.build_or_reuse(
+        spark, t.base(f"{name}_train_raw_{trees}_{sample_size}_{seed}"),
+        lambda: IF.score_forest(scaled, forest, features, packed=packed).drop("seed"), rebuild)
     bounds = artifacts.build_or_reuse(
-        spark, t.base(f"{name}_bounds_{trees}_{sample_size}_{seed}"), bounds_table, rebuild).first()
-    return ForestModel(features, log_features, scaler, forest, bounds["lo"], bounds["hi"])
+        spark, t.base(f"{name}_bounds_{trees}_{sample_size}_{seed}"),
+        lambda: SC.fit_clip_bounds(spark, train_raw), rebuild).first()
+    return ForestModel(features, log_features, scaler, forest, bounds["lo"], bounds["hi"], train_raw)
 
 
 def post_model(spark: SparkSession, folder: str, trees: int = IF.DEFAULT_TREES,
@@ -100,9 +100,11 @@ def post_scores(spark: SparkSession, folder: str, **model_args) -> DataFrame:
     """Organic score per post; also writes the author score table and the 1000 lowest authors."""
     t = PostTables(spark, folder)
     model = post_model(spark, folder, **model_args)
-    keep = ["author_hash", "ts", "language", "domain"]
-    scored = model.score(t.post_features, "post_id", keep).select(
-        "post_id", "author_hash", "organic_score", "ts", "language", "domain")
+    # The training rows were scored once when the clip bounds were fitted; reuse those scores.
+    meta = t.post_features.select("post_id", "author_hash", "ts", "language", "domain")
+    organic = SC.organic_score(F.col("raw_score"), model.lo, model.hi)
+    scored = meta.join(model.train_raw, "post_id").select(
+        "post_id", "author_hash", organic.alias("organic_score"), "ts", "language", "domain")
     path = artifacts.write_table(scored, t.base("post_scores"))
     written = spark.read.parquet(path)
     authors = SS.author_scores(written, t.author_features)
@@ -118,5 +120,4 @@ def forest_nodes(spark: SparkSession, folder: str, **model_args) -> DataFrame:
 
 def forest_raw_scores(spark: SparkSession, folder: str, **model_args) -> DataFrame:
     """Raw isolation score of every post under the fitted post forest."""
-    t = PostTables(spark, folder)
-    return post_model(spark, folder, **model_args).raw_scores(t.post_features, "post_id")
+    return post_model(spark, folder, **model_args).train_raw.select("post_id", "raw_score")
