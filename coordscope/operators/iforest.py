@@ -2,9 +2,9 @@
 
 Fit
   * Every tree gets ``psi = min(sample_size, n)`` distinct rows. Row membership is decided by a
-    hash of ``(key, tree, seed)``: each row of a pool lists the trees it belongs to (a filter over
-    ``sequence(0, trees - 1)`` inside the JVM), the list is exploded, and a ``row_number() <= psi``
-    per tree keeps exactly ``psi`` rows. When the table is much larger than the trees need, the
+    hash of ``(key, tree, seed)``: each row of a pool is paired with every tree, a generated
+    filter keeps the pairs whose hash falls below the rate, and a ``row_number() <= psi`` per tree
+    keeps exactly ``psi`` rows. When the table is much larger than the trees need, the
     pool is itself a hash sample, so the rows shipped to tree building stay near
     ``trees * psi`` however large the table is.
   * ``groupBy(seed, tree).applyInPandas`` builds each tree with numpy: random feature among those
@@ -87,62 +87,67 @@ def tree_samples(df: DataFrame, features: Sequence[str], trees: int, sample_size
         pool = pool.where(_unit_hash(F.col(key), F.lit(-1), F.lit(seeds[0])) < rate)
         pool_n = rate * n
     q = 1.0 if psi >= pool_n else min(1.0, (psi + 6.0 * math.sqrt(psi) + 20.0) / pool_n)
-    members = []
-    for seed in seeds:
-        trees_of_row = F.filter(
-            F.sequence(F.lit(0), F.lit(trees - 1)),
-            lambda t: _unit_hash(F.col(key), t, F.lit(seed)) < q,
-        ) if q < 1.0 else F.sequence(F.lit(0), F.lit(trees - 1))
-        members.append(F.struct(F.lit(seed).alias("seed"), trees_of_row.alias("trees")))
     exploded = (
-        pool.select("*", F.explode(F.array(*members)).alias("__m"))
-        .select("*", F.col("__m.seed").alias("seed"), F.explode("__m.trees").alias("tree"))
-        .drop("__m")
+        pool.select("*", F.explode(F.array(*[F.lit(s) for s in seeds])).alias("seed"))
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
     )
     if q < 1.0:
+        exploded = exploded.where(_unit_hash(F.col(key), F.col("tree"), F.col("seed")) < q)
         order = Window.partitionBy("seed", "tree").orderBy(_unit_hash(F.col(key), F.col("tree"), F.col("seed")), key)
         exploded = exploded.withColumn("__rn", F.row_number().over(order)).where(F.col("__rn") <= psi).drop("__rn")
     return exploded, psi
 
 
 def _build_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
-    feature, threshold, left, right, size, depth = [], [], [], [], [], []
-
-    def new_node(n, d):
-        feature.append(-1)
-        threshold.append(0.0)
-        left.append(-1)
-        right.append(-1)
-        size.append(n)
-        depth.append(d)
-        return len(feature) - 1
-
-    root = new_node(len(x), 0)
-    stack = [(root, np.arange(len(x)))]
-    k = x.shape[1]
-    while stack:
-        node, idx = stack.pop()
-        d = depth[node]
-        if d >= max_depth or len(idx) <= 1:
-            continue
-        sub = x[idx]
-        lo, hi = sub.min(axis=0), sub.max(axis=0)
-        varying = np.flatnonzero(hi > lo)
-        if varying.size == 0:
-            continue
-        f = int(varying[rng.integers(varying.size)]) if varying.size < k else int(rng.integers(k))
-        if hi[f] <= lo[f]:
-            f = int(varying[rng.integers(varying.size)])
-        t = float(rng.uniform(lo[f], hi[f]))
-        if t >= hi[f]:
-            t = float(lo[f])
-        go_left = sub[:, f] <= t
-        li, ri = idx[go_left], idx[~go_left]
-        feature[node], threshold[node] = f, t
-        left[node] = new_node(len(li), d + 1)
-        right[node] = new_node(len(ri), d + 1)
-        stack.append((right[node], ri))
-        stack.append((left[node], li))
+    """Grow one isolation tree level by level; every node of a level is split in one numpy pass.
+
+    A node is split while it is above the depth limit, holds two or more rows and has a feature
+    that is not constant on its rows; the feature is drawn uniformly among those, the threshold
+    uniformly between the node's min and max. Rows go left when ``x <= threshold``.
+    """
+    n, k = x.shape
+    feature, threshold, left, right = [-1], [0.0], [-1], [-1]
+    size, depth = [n], [0]
+    rows = np.arange(n)
+    node_of_row = np.zeros(n, dtype=np.int64)
+    for d in range(max_depth):
+        if rows.size == 0:
+            break
+        order = np.argsort(node_of_row, kind="stable")
+        rows, node_of_row = rows[order], node_of_row[order]
+        nodes, starts, counts = np.unique(node_of_row, return_index=True, return_counts=True)
+        xs = x[rows]
+        lo = np.minimum.reduceat(xs, starts, axis=0)
+        hi = np.maximum.reduceat(xs, starts, axis=0)
+        varying = hi > lo
+        split = (counts > 1) & varying.any(axis=1)
+        if not split.any():
+            break
+        pick = np.where(varying, rng.random((nodes.size, k)), -1.0).argmax(axis=1)
+        at = np.arange(nodes.size)
+        f_lo, f_hi = lo[at, pick], hi[at, pick]
+        t = f_lo + rng.random(nodes.size) * (f_hi - f_lo)
+        t = np.where(t >= f_hi, f_lo, t)
+        member = np.repeat(at, counts)
+        goes_left = xs[np.arange(rows.size), pick[member]] <= t[member]
+        keep = split[member]
+        base = len(feature)
+        child = np.full(nodes.size, -1, dtype=np.int64)
+        child[split] = base + 2 * np.arange(int(split.sum()))
+        n_left = np.bincount(member[keep & goes_left], minlength=nodes.size)
+        n_right = np.bincount(member[keep & ~goes_left], minlength=nodes.size)
+        for i in np.flatnonzero(split):
+            node = int(nodes[i])
+            feature[node], threshold[node] = int(pick[i]), float(t[i])
+            left[node], right[node] = int(child[i]), int(child[i]) + 1
+            feature += [-1, -1]
+            threshold += [0.0, 0.0]
+            left += [-1, -1]
+            right += [-1, -1]
+            size += [int(n_left[i]), int(n_right[i])]
+            depth += [d + 1, d + 1]
+        rows = rows[keep]
+        node_of_row = np.where(goes_left[keep], child[member[keep]], child[member[keep]] + 1)
     return feature, threshold, left, right, size, depth
 
 
