@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from coordscope.functions import posts as P
 from coordscope.functions import text as X
 from coordscope.operators import lookups
+from coordscope.operators.stats import percentiles
 
 AUTHOR_FEATURES = [
     "author_posts_per_day",
@@ -210,10 +211,8 @@ def join_author_features(posts: DataFrame, features: DataFrame) -> DataFrame:
 
 def author_medians(features: DataFrame) -> dict[str, float]:
     """Interpolated median of each author column over authors (not weighted by posts)."""
-    row = features.agg(
-        *[F.percentile(F.col(c).cast("double"), 0.5).alias(c) for c in AUTHOR_FEATURES]
-    ).first()
-    return {c: (float(row[c]) if row[c] is not None else 0.0) for c in AUTHOR_FEATURES}
+    q = percentiles(features, AUTHOR_FEATURES, [0.5])
+    return {c: (float(q[c][0]) if q[c][0] is not None else 0.0) for c in AUTHOR_FEATURES}
 
 
 def impute_author_medians(df: DataFrame, medians: dict[str, float]) -> DataFrame:

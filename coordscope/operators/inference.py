@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from coordscope.functions import text as X
 from coordscope.operators import lookups
+from coordscope.operators.quantiles import series_percentiles
 from coordscope.operators.stats import dbl
 from coordscope.sources import texts as TX
 
@@ -105,20 +106,28 @@ def signal_counts(texts: DataFrame, column: str = "signals_text") -> DataFrame:
     )
 
 
-def describe_by(df: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
-    """Per group value and column: count, mean, sample std, min, quartiles and max."""
+def describe_by(df: DataFrame, group: str, columns: Sequence[str],
+                groups: Sequence[str] = (MANIPULATIVE, ORGANIC)) -> DataFrame:
+    """Per group value (one of ``groups``) and column: count, mean, sample std, min, quartiles, max."""
     aggs = []
     for c in columns:
         x = dbl(c)
         aggs += [F.count(x).alias(f"{c}__n"), F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__std"),
-                 F.min(x).alias(f"{c}__min"), F.percentile(x, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
-                 F.max(x).alias(f"{c}__max")]
-    wide = df.groupBy(group).agg(*aggs)
+                 F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
+    wide = df.where(F.col(group).isin(list(groups))).groupBy(group).agg(*aggs)
+    series = [F.when(F.col(group) == F.lit(g), dbl(c)) for g in groups for c in columns]
+    values = iter(series_percentiles(df, series, [0.25, 0.5, 0.75]))
+    quartiles = {(g, c): next(values) for g in groups for c in columns}
+
+    def quartile(c: str, i: int) -> Column:
+        return F.coalesce(*[F.when(F.col(group) == F.lit(g), F.lit(quartiles[(g, c)][i]).cast("double"))
+                            for g in groups], F.lit(None).cast("double"))
+
     items = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__n").cast("bigint").alias("count"),
                  F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__std").alias("std"), F.col(f"{c}__min").alias("min"),
-                 F.col(f"{c}__q")[0].alias("q25"), F.col(f"{c}__q")[1].alias("q50"),
-                 F.col(f"{c}__q")[2].alias("q75"), F.col(f"{c}__max").alias("max"))
+                 quartile(c, 0).alias("q25"), quartile(c, 1).alias("q50"), quartile(c, 2).alias("q75"),
+                 F.col(f"{c}__max").alias("max"))
         for c in columns
     ])
     return wide.select(group, F.explode(items).alias("x")).select(group, "x.*")

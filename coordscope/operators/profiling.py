@@ -32,10 +32,10 @@ def describe(df: DataFrame, features: Sequence[str], key: str = "feature") -> Da
             F.avg(x).alias(f"{c}__mean"),
             F.stddev_samp(x).alias(f"{c}__std"),
             F.min(x).alias(f"{c}__min"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
             F.max(x).alias(f"{c}__max"),
         ]
     row = df.agg(*aggs)
+    q = percentiles(df, features, [0.25, 0.5, 0.75])
     structs = [
         F.struct(
             F.lit(c).alias(key),
@@ -43,9 +43,7 @@ def describe(df: DataFrame, features: Sequence[str], key: str = "feature") -> Da
             F.col(f"{c}__mean").alias("mean"),
             F.col(f"{c}__std").alias("std"),
             F.col(f"{c}__min").alias("min"),
-            F.col(f"{c}__q")[0].alias("q25"),
-            F.col(f"{c}__q")[1].alias("q50"),
-            F.col(f"{c}__q")[2].alias("q75"),
+            *[F.lit(v).cast("double").alias(name) for v, name in zip(q[c], ("q25", "q50", "q75"))],
             F.col(f"{c}__max").alias("max"),
         )
         for c in features
@@ -329,7 +327,7 @@ def eda_summary(spark: SparkSession, typed: DataFrame, dup: DataFrame) -> DataFr
     top_domain, top_domain_pct = leaders.get("domain", (None, None))
     top_language, top_language_pct = leaders.get("language", (None, None))
     per_author = typed.where(F.col("has_author") == 1).groupBy("author_hash").agg(F.count(F.lit(1)).alias("n"))
-    median_posts = per_author.agg(F.percentile(dbl("n"), 0.5)).first()[0]
+    median_posts = percentiles(per_author, ["n"], [0.5])["n"][0]
     max_authors = dup.agg(F.max("cross_author_dup_count")).first()[0] or 0
     schema = (
         "total_posts bigint, real_authors bigint, has_author_pct double, min_ts timestamp, max_ts timestamp, "

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from coordscope.functions import posts as P
 from coordscope.operators import ranks
 from coordscope.operators.authors import AUTHOR_FEATURES
-from coordscope.operators.stats import dbl
+from coordscope.operators.stats import dbl, percentiles
 
 SCORE_PERCENTILES = [0, 1, 5, 10, 25, 50, 75, 90, 95, 99, 100]
 SWEEP_THRESHOLDS = [0.05, 0.10, 0.15, 0.20, 0.30]
@@ -61,12 +61,10 @@ def top_bots(author_table: DataFrame, k: int = TOP_BOTS) -> DataFrame:
 
 def score_percentiles(scored: DataFrame) -> DataFrame:
     probs = [p / 100.0 for p in SCORE_PERCENTILES]
-    row = scored.agg(
-        F.percentile(dbl("organic_score"), probs).alias("q"),
-        F.avg("organic_score").alias("mean"),
-        F.stddev_samp("organic_score").alias("std"),
-    )
-    items = [F.struct(F.lit(f"p{p}").alias("stat"), F.col("q")[i].alias("value")) for i, p in enumerate(SCORE_PERCENTILES)]
+    q = percentiles(scored, ["organic_score"], probs)["organic_score"]
+    row = scored.agg(F.avg("organic_score").alias("mean"), F.stddev_samp("organic_score").alias("std"))
+    items = [F.struct(F.lit(f"p{p}").alias("stat"), F.lit(v).cast("double").alias("value"))
+             for p, v in zip(SCORE_PERCENTILES, q)]
     items += [F.struct(F.lit("mean").alias("stat"), F.col("mean").alias("value")),
               F.struct(F.lit("std").alias("stat"), F.col("std").alias("value"))]
     return row.select(F.explode(F.array(*items)).alias("r")).select("r.*")

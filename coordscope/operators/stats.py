@@ -13,13 +13,11 @@ def dbl(name: str) -> Column:
 
 
 def percentiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
-    """Exact, linearly interpolated percentiles of several columns in one aggregation pass."""
-    row = df.agg(*[F.percentile(dbl(c), list(probs)).alias(c) for c in columns]).first()
-    out: dict[str, list[float | None]] = {}
-    for c in columns:
-        values = row[c]
-        out[c] = [None] * len(probs) if values is None else [None if v is None else float(v) for v in values]
-    return out
+    """Exact, linearly interpolated percentiles of several columns (distributed; see ``quantiles``)."""
+    from coordscope.operators.quantiles import series_percentiles
+
+    values = series_percentiles(df, [dbl(c) for c in columns], probs)
+    return dict(zip(columns, values))
 
 
 def long_rows(row_values: dict[str, dict[str, object]], key: str, stats: Sequence[str]) -> Column:

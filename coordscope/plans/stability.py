@@ -12,6 +12,7 @@ from coordscope.operators import iforest as IF
 from coordscope.operators import post_features as PF
 from coordscope.operators import ranks
 from coordscope.operators import scaling as SC
+from coordscope.operators.stats import percentiles
 from coordscope.plans import training as TR
 from coordscope.plans.tables import PostTables
 
@@ -84,5 +85,5 @@ def feature_importance(spark: SparkSession, folder: str, sample_size: int = IMPO
 
 
 def _medians(df: DataFrame, cols: Sequence[str]):
-    row = df.agg(*[F.percentile(c, 0.5).alias(c) for c in cols]).first()
-    return [(c, float(row[c])) for c in cols]
+    q = percentiles(df, cols, [0.5])
+    return [(c, float(q[c][0])) for c in cols]
