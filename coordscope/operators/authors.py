@@ -6,7 +6,7 @@ very active account costs one partial row per map task, not one row per post.
 
 Two features need order or sets and are planned so that no author's posts end up in one task:
 
-* shortest gap: posts are bucketed by (author, hour). Gaps inside a bucket come from a window
+* shortest gap: posts are bucketed by (author, minute). Gaps inside a bucket come from a window
   over that bucket only; gaps across buckets come from the first and last post of neighbouring
   non-empty buckets. Together they are exactly the gaps between consecutive posts.
 * keyword-set similarity: at most 50 sets per author (chosen by a hash of ``post_id``) are kept
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from coordscope.functions import posts as P
 from coordscope.functions import text as X
 from coordscope.operators import lookups
+from coordscope.operators.quantiles import grouped_percentiles
 from coordscope.operators.stats import percentiles
 
 AUTHOR_FEATURES = [
@@ -38,7 +39,7 @@ AUTHOR_FEATURES = [
 JACCARD_CAP = 50
 
 # Width of the time buckets that split an author's timeline (microseconds).
-GAP_BUCKET_MICROS = 3600 * 1_000_000
+GAP_BUCKET_MICROS = 60 * 1_000_000
 
 
 def real_author_posts(typed: DataFrame) -> DataFrame:
@@ -229,7 +230,8 @@ def author_activity(typed: DataFrame) -> DataFrame:
         F.countDistinct("language").alias("languages"),
         F.countDistinct("primary_theme").alias("themes"),
     )
-    med = post_gaps(typed).groupBy("author_hash").agg(F.percentile("gap_sec", 0.5).alias("median_interval_sec"))
+    med = grouped_percentiles(post_gaps(typed), "author_hash", "gap_sec", [0.5]).select(
+        "author_hash", F.col("q")[0].alias("median_interval_sec"))
     return base.join(med, "author_hash", "left").select(
         "author_hash",
         "posts",

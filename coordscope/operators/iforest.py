@@ -1,16 +1,14 @@
 """Isolation forest (Liu, Ting and Zhou, 2008) as Spark jobs.
 
 Fit
-  * Every tree gets ``psi = min(sample_size, n)`` distinct rows. Row membership is decided by a
-    hash of ``(key, tree, seed)``: each row of a pool is paired with every tree, a generated
-    filter keeps the pairs whose hash falls below the rate, and a ``row_number() <= psi`` per tree
-    keeps exactly ``psi`` rows. When the table is much larger than the trees need, the
-    pool is itself a hash sample, so the rows shipped to tree building stay near
-    ``trees * psi`` however large the table is.
-  * ``groupBy(seed, tree).applyInPandas`` builds each tree with numpy: random feature among those
-    not constant in the node, uniform threshold between the node's min and max, depth limit
-    ``ceil(log2 psi)``. The rows of a tree are sorted by key and the generator is seeded with
-    ``(seed, tree)``, so the forest does not depend on how the data is split.
+  * Trees draw from a pool: the whole table when it has at most ``POOL_SAMPLES * psi`` rows, else
+    a hash sample of the key of about that size, so the pool is bounded by a parameter, not by
+    the table. It is collected once (ordered by key) and broadcast.
+  * Every tree gets ``psi = min(sample_size, n)`` distinct pool rows, drawn without replacement by
+    a generator seeded with ``(seed, tree)``. ``mapInPandas`` over the tree ids builds each tree
+    with numpy: random feature among those not constant in the node, uniform threshold between
+    the node's min and max, depth limit ``ceil(log2 psi)``. The forest does not depend on how
+    the data is split.
   * The forest is one row per tree with node arrays (feature, threshold, children, size, depth).
 
 Score
@@ -26,7 +24,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,29 +71,22 @@ def _unit_hash(key, tree, seed):
     return F.pmod(F.xxhash64(key, tree, seed), F.lit(1 << 52)) / UNIT
 
 
-def tree_samples(df: DataFrame, features: Sequence[str], trees: int, sample_size: int,
-                 seeds: Sequence[int], key: str = "post_id") -> tuple[DataFrame, int]:
-    """Rows assigned to each (seed, tree), exactly ``psi`` per tree; returns (frame, psi)."""
+def tree_pool(df: DataFrame, features: Sequence[str], sample_size: int, seed: int,
+              key: str = "post_id") -> tuple[DataFrame, int]:
+    """The rows trees draw from and ``psi = min(sample_size, n)``.
+
+    The pool is the whole table when it has at most ``POOL_SAMPLES * psi`` rows, else a hash
+    sample of the key at rate ``POOL_SAMPLES * psi / n``; either way it holds about
+    ``POOL_SAMPLES * psi`` rows at most, however large the table is.
+    """
     n = df.count()
     psi = int(min(sample_size, n))
     if psi <= 0:
         raise ValueError("cannot fit a forest on an empty table")
     pool = df.select(key, *features)
-    pool_n = n
     if n > POOL_SAMPLES * psi:
-        rate = POOL_SAMPLES * psi / n
-        pool = pool.where(_unit_hash(F.col(key), F.lit(-1), F.lit(seeds[0])) < rate)
-        pool_n = rate * n
-    q = 1.0 if psi >= pool_n else min(1.0, (psi + 6.0 * math.sqrt(psi) + 20.0) / pool_n)
-    exploded = (
-        pool.select("*", F.explode(F.array(*[F.lit(s) for s in seeds])).alias("seed"))
-        .select("*", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-    )
-    if q < 1.0:
-        exploded = exploded.where(_unit_hash(F.col(key), F.col("tree"), F.col("seed")) < q)
-        order = Window.partitionBy("seed", "tree").orderBy(_unit_hash(F.col(key), F.col("tree"), F.col("seed")), key)
-        exploded = exploded.withColumn("__rn", F.row_number().over(order)).where(F.col("__rn") <= psi).drop("__rn")
-    return exploded, psi
+        pool = pool.where(_unit_hash(F.col(key), F.lit(-1), F.lit(seed)) < POOL_SAMPLES * psi / n)
+    return pool, psi
 
 
 def _build_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
@@ -151,19 +142,26 @@ def _build_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
     return feature, threshold, left, right, size, depth
 
 
-def _tree_builder(features: Sequence[str], key: str, psi: int):
-    max_depth = int(math.ceil(math.log2(max(psi, 2))))
+def _tree_builder(shared, psi: int, seeds: Sequence[int], trees: int):
+    """Build the trees whose ids arrive in a batch, drawing their rows from the broadcast pool."""
+    seeds = [int(x) for x in seeds]
 
-    def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(key, kind="mergesort")
-        seed, tree = int(pdf["seed"].iloc[0]), int(pdf["tree"].iloc[0])
-        x = pdf[list(features)].to_numpy(dtype=np.float64)
-        rng = np.random.default_rng([seed, tree])
-        f, t, lft, rgt, sz, dp = _build_tree(x, rng, max_depth)
-        return pd.DataFrame({
-            "seed": [seed], "tree": [tree], "psi": [psi], "feature": [f], "threshold": [t],
-            "left": [lft], "right": [rgt], "size": [sz], "depth": [dp],
-        })
+    def build(batches):
+        pool = shared.value
+        take = min(psi, pool.shape[0])
+        max_depth = int(math.ceil(math.log2(max(take, 2))))
+        for pdf in batches:
+            out = []
+            for job in pdf["id"].tolist():
+                seed, tree = seeds[job // trees], job % trees
+                rng = np.random.default_rng([seed, tree])
+                rows = np.sort(rng.choice(pool.shape[0], take, replace=False)) if take < pool.shape[0] \
+                    else np.arange(pool.shape[0])
+                f, t, lft, rgt, sz, dp = _build_tree(pool[rows], rng, max_depth)
+                out.append({"seed": seed, "tree": tree, "psi": take, "feature": f, "threshold": t,
+                            "left": lft, "right": rgt, "size": sz, "depth": dp})
+            if out:
+                yield pd.DataFrame(out)
 
     return build
 
@@ -171,10 +169,23 @@ def _tree_builder(features: Sequence[str], key: str, psi: int):
 def fit_forest(df: DataFrame, features: Sequence[str], trees: int = DEFAULT_TREES,
                sample_size: int = DEFAULT_SAMPLE, seeds: Sequence[int] = (DEFAULT_SEED,),
                key: str = "post_id") -> DataFrame:
-    """Fit one forest per seed on the (already scaled) feature columns; one row per tree."""
-    ship_package(df.sparkSession)
-    samples, psi = tree_samples(df, features, trees, sample_size, list(seeds), key)
-    return samples.groupBy("seed", "tree").applyInPandas(_tree_builder(features, key, psi), FOREST_SCHEMA)
+    """Fit one forest per seed on the (already scaled) feature columns; one row per tree.
+
+    The bounded pool (see ``tree_pool``) is collected once, ordered by key, and broadcast; each
+    tree takes ``psi`` pool rows without replacement from a generator seeded with
+    ``(seed, tree)``, so the forest does not depend on how the data is split. The trees are
+    built in parallel tasks, one batch of tree ids per partition.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    seeds = list(seeds)
+    pool, psi = tree_pool(df, features, sample_size, seeds[0], key)
+    local = pool.toPandas().sort_values(key, kind="mergesort")
+    shared = spark.sparkContext.broadcast(np.ascontiguousarray(local[list(features)].to_numpy(dtype=np.float64)))
+    jobs = len(seeds) * trees
+    parts = max(1, min(jobs, 4 * spark.sparkContext.defaultParallelism))
+    return spark.range(0, jobs, 1, parts).mapInPandas(
+        _tree_builder(shared, psi, seeds, trees), FOREST_SCHEMA)
 
 
 def node_table(forest: DataFrame) -> DataFrame:
@@ -217,20 +228,28 @@ class PackedForest:
         return cls(forest.toPandas())
 
     def path_lengths(self, x: np.ndarray, trees: np.ndarray) -> np.ndarray:
-        """Path length of every row through each of the given trees, shape (rows, trees)."""
-        b = x.shape[0]
-        node = np.zeros((b, trees.size), dtype=np.int32)
-        rows = np.arange(b)[:, None]
-        tcols = trees[None, :]
+        """Path length of every row through each of the given trees, shape (rows, trees).
+
+        All trees are walked together, one level per step, with 1-D gathers over the flattened
+        node arrays (node ``j`` of tree ``t`` sits at ``t * width + j``).
+        """
+        b, k = x.shape
+        width = self.feature.shape[1]
+        feature, threshold = self.feature.ravel(), self.threshold.ravel()
+        left, right = self.left.ravel(), self.right.ravel()
+        base = (trees.astype(np.int64) * width)[None, :]
+        at = np.broadcast_to(base, (b, trees.size)).copy()
+        flat_x = np.ascontiguousarray(x).ravel()
+        row_base = (np.arange(b, dtype=np.int64) * k)[:, None]
         for _ in range(self.max_depth + 1):
-            f = self.feature[tcols, node]
+            f = feature[at]
             inner = f >= 0
             if not inner.any():
                 break
-            xv = x[rows, np.where(inner, f, 0)]
-            go = np.where(xv <= self.threshold[tcols, node], self.left[tcols, node], self.right[tcols, node])
-            node = np.where(inner, go, node)
-        return self.leaf_path[tcols, node]
+            xv = flat_x[row_base + np.maximum(f, 0)]
+            step = np.where(xv <= threshold[at], left[at], right[at])
+            at = np.where(inner, base + step, at)
+        return self.leaf_path.ravel()[at]
 
     def raw_scores(self, x: np.ndarray, seed: int) -> np.ndarray:
         trees = np.flatnonzero(self.tree_seed == seed)
@@ -261,4 +280,16 @@ def score_forest(df: DataFrame, forest: DataFrame, features: Sequence[str], key:
                 out["raw_score"] = model.raw_scores(x, seed)
                 yield out
 
-    return df.select(key, *keep, *feats).mapInPandas(walk, T.StructType(fields))
+    return _spread(df.select(key, *keep, *feats)).mapInPandas(walk, T.StructType(fields))
+
+
+def _spread(df: DataFrame) -> DataFrame:
+    """A small input (fewer partitions than twice the cores) is split evenly over all cores.
+
+    Walking the trees is the costly step and runs per partition; a large scan already has many
+    partitions and is left as it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < 2 * cores:
+        return df.repartition(2 * cores)
+    return df

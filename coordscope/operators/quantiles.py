@@ -5,15 +5,16 @@ column in a single task: over a table of billions of rows that task runs out of
 same numbers (linear interpolation between the values at ranks ``floor`` and ``ceil`` of
 ``p * (n - 1)``, as numpy and ``percentile`` do) come from a few distributed passes:
 
-1. ``approx_percentile`` (a bounded sketch per task) and ``count`` per series. The sketch places
-   each wanted rank between two values ``lo`` and ``hi`` (a bracket). A series of at most
-   ``limit`` values skips this bracket and keeps its whole range.
+1. ``count`` per series. A series of at most ``limit`` values keeps its whole range; for longer
+   ones ``approx_percentile`` (a bounded sketch per task) places each wanted rank between two
+   values ``lo`` and ``hi`` (a bracket).
 2. Conditional counts give, per bracket, the rows below ``lo`` and the rows inside. A bracket the
    sketch missed is opened to the whole range on that side; a bracket with more than ``limit``
-   rows inside is narrowed by another ``approx_percentile`` over the rows inside only.
+   rows inside is narrowed by another ``approx_percentile`` over the rows inside only, until it
+   stops shrinking (then it is held by a few tied values).
 3. The rows inside the brackets are counted per distinct value; a running count within each
-   bracket (at most ``limit`` distinct values, one task per bracket) picks the values at the two
-   ranks.
+   bracket (one task per bracket, about ``limit`` distinct values at most) picks the values at
+   the two ranks.
 
 A series is any double expression; ``None`` values are skipped, like every aggregate does, so a
 ``when(group_condition, x)`` series gives percentiles of one group.
@@ -48,6 +49,8 @@ class _Bracket:
     below: int = 0
     inside: int = 0
     counted: bool = False
+    previous: int = 1 << 62
+    stuck: bool = False
 
 
 def _inside(x: Column, b: _Bracket) -> Column:
@@ -76,16 +79,18 @@ def series_percentiles(df: DataFrame, series: Sequence[Column], probs: Sequence[
     if not series or not probs:
         return [[None] * len(probs) for _ in series]
     xs = [s.cast("double") for s in series]
+    counts = df.agg(*[F.count(x).alias(f"n{i}") for i, x in enumerate(xs)]).first()
+    sizes = [int(counts[f"n{i}"]) for i in range(len(xs))]
     delta = _margin(accuracy)
     grid = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-delta, delta)})
-    first = df.agg(
-        *[F.count(x).alias(f"n{i}") for i, x in enumerate(xs)],
-        *[F.approx_percentile(x, grid, accuracy).alias(f"a{i}") for i, x in enumerate(xs)],
-    ).first()
+    long = [i for i, n in enumerate(sizes) if n > limit]
+    approx = {}
+    if long:
+        row = df.agg(*[F.approx_percentile(xs[i], grid, accuracy).alias(f"a{i}") for i in long]).first()
+        approx = {i: row[f"a{i}"] for i in long}
 
     brackets: list[_Bracket] = []
-    for i in range(len(xs)):
-        n = int(first[f"n{i}"])
+    for i, n in enumerate(sizes):
         for p in probs:
             if n == 0:
                 continue
@@ -94,11 +99,10 @@ def series_percentiles(df: DataFrame, series: Sequence[Column], probs: Sequence[
             if n <= limit:
                 b.inside, b.counted = n, True
             else:
-                approx = first[f"a{i}"]
                 if p - delta > 0:
-                    b.lo = _bound(approx, grid.index(min(1.0, max(0.0, p - delta))))
+                    b.lo = _bound(approx[i], grid.index(min(1.0, max(0.0, p - delta))))
                 if p + delta < 1:
-                    b.hi = _bound(approx, grid.index(min(1.0, max(0.0, p + delta))))
+                    b.hi = _bound(approx[i], grid.index(min(1.0, max(0.0, p + delta))))
             brackets.append(b)
 
     rounds = 0
@@ -107,12 +111,17 @@ def series_percentiles(df: DataFrame, series: Sequence[Column], probs: Sequence[
         missed = False
         for b in brackets:
             if b.below > b.low_rank:
-                b.lo, b.counted, missed = None, False, True
+                b.lo, b.counted, b.stuck, missed = None, False, False, True
             if b.below + b.inside < b.high_rank + 1:
-                b.hi, b.counted, missed = None, False, True
+                b.hi, b.counted, b.stuck, missed = None, False, False, True
         if missed:
             continue
-        large = [b for b in brackets if b.inside > limit]
+        for b in brackets:
+            # A bracket that narrowing did not shrink is held by a few tied values; grouping by
+            # value in the last pass collapses them, so it is ranked as it is.
+            b.stuck = b.stuck or b.inside >= b.previous or (b.lo is not None and b.lo == b.hi)
+            b.previous = b.inside
+        large = [b for b in brackets if b.inside > limit and not b.stuck]
         if not large or rounds >= MAX_ROUNDS:
             break
         _narrow(df, xs, large, accuracy)
@@ -194,3 +203,29 @@ def _pick(df: DataFrame, xs: list[Column], brackets: list[_Bracket]) -> dict[tup
             if r["upto"] - r["c"] <= rank < r["upto"]:
                 out[(keys[r["b"]], rank)] = r["v"]
     return out
+
+
+def grouped_percentiles(df: DataFrame, group: str, value: str, probs: Sequence[float],
+                        limit: int = BRACKET_LIMIT, chunk: int = 32) -> DataFrame:
+    """``(group, q)``: exact percentiles ``probs`` of ``value`` per group value, as an array.
+
+    Groups with at most ``limit`` values use Spark's ``percentile`` (its final merge then holds at
+    most ``limit`` values). The few heavier groups (at most rows / ``limit`` of them) go through
+    ``series_percentiles``, ``chunk`` groups per pass, so no group's values meet in one task.
+    """
+    probs = [float(p) for p in probs]
+    x = F.col(value).cast("double")
+    key_type = df.schema[group].dataType.simpleString()
+    counts = df.groupBy(group).agg(F.count(x).alias("__n"))
+    heavy = [r[0] for r in counts.where(F.col("__n") > limit).select(group).collect()]
+    is_heavy = F.coalesce(F.col(group).isin(heavy), F.lit(False)) if heavy else F.lit(False)
+    light = df.where(~is_heavy).groupBy(group).agg(F.percentile(x, probs).alias("q"))
+    if not heavy:
+        return light
+    rows = []
+    for start in range(0, len(heavy), chunk):
+        keys = heavy[start:start + chunk]
+        part = df.where(F.col(group).isin(keys))
+        rows += list(zip(keys, series_percentiles(part, [F.when(F.col(group) == F.lit(k), x) for k in keys], probs)))
+    spark = df.sparkSession
+    return light.unionByName(spark.createDataFrame(rows, f"{group} {key_type}, q array<double>"))

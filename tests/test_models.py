@@ -75,6 +75,18 @@ def test_forest_finds_planted_outliers_and_is_split_proof(spark):
     assert np.allclose(a["raw_score"].to_numpy(), c["raw_score"].to_numpy())
 
 
+def test_tree_pool_is_bounded_by_psi_not_by_rows(spark):
+    pdf, _ = _blobs(n=20000, outliers=0)
+    df = spark.createDataFrame(pdf)
+    pool, psi = IF.tree_pool(df, ["f0", "f1"], sample_size=32, seed=42)
+    assert psi == 32
+    size = pool.count()
+    assert 0.8 * IF.POOL_SAMPLES * psi < size < 1.2 * IF.POOL_SAMPLES * psi
+    forest = IF.fit_forest(df, ["f0", "f1"], trees=8, sample_size=32, seeds=[42, 7]).toPandas()
+    assert len(forest) == 16 and (forest["psi"] == 32).all()
+    assert all(s[0] == 32 for s in forest["size"])
+
+
 def test_identical_rows_score_identically(spark):
     pdf = pd.DataFrame({"post_id": np.arange(300, dtype=np.int64), "f0": np.r_[np.zeros(150), np.arange(150)],
                         "f1": np.r_[np.ones(150), np.arange(150) % 7]})

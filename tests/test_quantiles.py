@@ -50,3 +50,15 @@ def test_group_series_and_empty_series(spark):
     want = df.groupBy("g").agg(F.percentile("cont", [0.1, 0.5]).alias("q")).collect()
     by_group = {r["g"]: list(r["q"]) for r in want}
     assert got == [by_group[0], by_group[1], [None, None]]
+
+
+def test_grouped_percentiles_split_heavy_groups(spark):
+    rng = np.random.default_rng(4)
+    n = 3000
+    keys = np.where(rng.random(n) < 0.6, "hot", rng.choice(["a", "b", "c", None], n))
+    pdf = pd.DataFrame({"k": keys, "v": rng.integers(0, 40, n).astype(float)})
+    df = spark.createDataFrame(pdf)
+    want = {r["k"]: list(r["q"]) for r in df.groupBy("k").agg(F.percentile("v", [0.5, 0.9]).alias("q")).collect()}
+    # A limit of 500 values makes "hot" (about 1800 values) a heavy group.
+    got = {r["k"]: list(r["q"]) for r in Q.grouped_percentiles(df, "k", "v", [0.5, 0.9], limit=500).collect()}
+    assert got == want
