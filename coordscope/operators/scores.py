@@ -27,6 +27,8 @@ TOP_BOTS = 1000
 # to floating-point summation order tie and are ordered by hash.
 ORDER_PLACES = 12
 TOP_POSTS = 20
+# A watch list is broadcast to the author scan only while it holds at most this many prefixes.
+MAX_BROADCAST_PREFIXES = 100_000
 MIN_POSTS_CONSISTENCY = 5
 INCONSISTENT_STD = 0.2
 
@@ -261,7 +263,7 @@ def topk_overlap(a: DataFrame, b: DataFrame, frac: float = 0.05) -> DataFrame:
 def author_lookup(scored: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Watch-listed prefixes (trimmed, case-insensitive) matched against real author hashes.
 
-    The watch list is small by nature and is broadcast; each author is matched by its first
+    The watch list is broadcast while it holds at most ``MAX_BROADCAST_PREFIXES`` rows; each author is matched by its first
     characters for every distinct prefix length, so there is no pairing of all authors with all
     prefixes.
     """
@@ -276,7 +278,8 @@ def author_lookup(scored: DataFrame, watchlist: DataFrame) -> DataFrame:
     keys = F.array(*[F.struct(F.lit(n).alias("len"), F.substring(F.lower("author_hash"), 1, n).alias("head"))
                      for n in sorted(lengths)]) if lengths else F.array()
     heads = stats.select("*", F.explode(keys).alias("k")).select("*", "k.head").drop("k")
-    return heads.join(F.broadcast(prefixes), heads["head"] == prefixes["author_prefix"]).select(
+    small = prefixes.count() <= MAX_BROADCAST_PREFIXES
+    return heads.join(F.broadcast(prefixes) if small else prefixes, heads["head"] == prefixes["author_prefix"]).select(
         "watch_id", "author_prefix", "author_hash", "posts", "min_score", "max_score", "mean_score"
     )
 

@@ -44,6 +44,11 @@ def ingest_posts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def scan_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed scan of the stored posts reading only the columns the lookups and features need."""
+    return S.scan_posts(spark, PostTables(spark, folder).posts_path)
+
+
 def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     t = PostTables(spark, folder)
     df = S.distinct_posts(t.raw)

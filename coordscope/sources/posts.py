@@ -67,6 +67,18 @@ def read_posts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_POSTS_SCHEMA).parquet(path)
 
 
+# Columns the copy lookups and the post-level features read from the stored posts.
+SCAN_COLUMNS = ["post_id", "original_text", "english_keywords", "sentiment", "author_hash"]
+
+
+def scan_posts(spark: SparkSession, path: str, columns: list[str] | tuple[str, ...] = tuple(SCAN_COLUMNS)) -> DataFrame:
+    """The stored posts, typed by the declared schema, with only ``columns`` read from the files.
+
+    Rows are as stored (re-delivered copies included); the reader skips every other column.
+    """
+    return read_posts(spark, path).select(*columns)
+
+
 def distinct_posts(raw: DataFrame) -> DataFrame:
     """One row per post_id (re-delivered copies are equal, so any one of them is kept)."""
     return raw.dropDuplicates(["post_id"])

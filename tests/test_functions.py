@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
 
 from pyspark.sql import functions as F
 
@@ -117,3 +118,13 @@ def test_lit_float_comparison_is_float(spark):
     df = spark.createDataFrame([(0.8,)], "s float")
     assert df.select((F.col("s") > F.lit(0.8)).alias("x")).first()[0] is True
     assert df.select(P.sentiment_extreme("s")).first()[0] == 0
+
+
+def test_scan_posts_reads_only_its_columns(spark, data_dir):
+    from coordscope.plans import jobs
+
+    df = jobs.scan_posts(spark, os.path.join(data_dir, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    read_schema = plan[plan.index("ReadSchema"):]
+    assert "original_text" in read_schema and "url" not in read_schema and "main_emotion" not in read_schema
+    assert df.schema["sentiment"].dataType.simpleString() == "float"
