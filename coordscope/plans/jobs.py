@@ -6,8 +6,6 @@ the pipeline needs later (lookups, feature tables) write their table and return
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,19 +27,12 @@ from coordscope.plans.tables import PostTables
 from coordscope.sources import posts as S
 from coordscope.sources import texts as TX
 
-log = logging.getLogger(__name__)
-
-
 # ---------------------------------------------------------------- ingest and post-level columns
 
 
 def ingest_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Typed post table: declared schema, time and domain parsed, re-delivered rows dropped."""
-    t = PostTables(spark, folder)
-    bad = S.bad_date_count(t.raw)
-    log.warning("posts with an unreadable date: %d", bad)
-    path = artifacts.write_table(t.typed, t.base("posts_typed"))
-    return spark.read.parquet(path)
+    return PostTables(spark, folder).typed
 
 
 def scan_posts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """The chain of written tables derived from one folder of input tables.
 
 ``PostTables(spark, folder)`` reads ``posts.parquet`` of the folder and builds, on first use,
-the copy lookups, the author feature table and the post feature table. Each is written once per
+the typed post table, the copy lookups, the author feature table and the post feature table. Each is written once per
 input (see ``coordscope.artifacts``) and later jobs read the written table, so the lineage of a
 job starts at the last written table it depends on instead of the raw scan.
 """
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from coordscope import artifacts
 from coordscope.operators import authors as A
@@ -20,6 +21,8 @@ from coordscope.session import table_path
 from coordscope.sources import posts as S
 from coordscope.sources import texts as TX
 
+log = logging.getLogger(__name__)
+
 
 class PostTables:
     def __init__(self, spark: SparkSession, folder: str, rebuild: bool = False):
@@ -40,7 +43,21 @@ class PostTables:
 
     @cached_property
     def typed(self) -> DataFrame:
-        return S.typed_posts(self.raw)
+        """The typed post table, written once per input; jobs read its columns back instead of
+        repeating the de-duplication shuffle over the raw scan. Counts of stored rows and
+        unreadable dates are observed while it is written (no extra pass)."""
+        metrics = Observation("posts_ingest")
+        built = []
+
+        def build() -> DataFrame:
+            built.append(True)
+            return S.typed_posts(self.raw.observe(metrics, *S.ingest_metrics()))
+
+        df = artifacts.build_or_reuse(self.spark, self.base("posts_typed"), build, self.rebuild)
+        if built:
+            m = metrics.get
+            log.warning("posts stored: %d, with an unreadable date: %d", m["stored_rows"], m["bad_dates"])
+        return df
 
     @cached_property
     def dup(self) -> DataFrame:

@@ -98,9 +98,7 @@ def typed_posts(raw: DataFrame) -> DataFrame:
     return with_typed_columns(distinct_posts(raw)).select(*TYPED_COLUMNS)
 
 
-def bad_date_count(raw: DataFrame) -> int:
-    """Rows whose date is present but unreadable (counted over the stored rows)."""
-    row = raw.select(
-        F.sum(F.when(F.col("date").isNotNull() & P.parse_timestamp("date").isNull(), 1).otherwise(0))
-    ).first()
-    return int(row[0] or 0)
+def ingest_metrics() -> list:
+    """Metrics of the stored rows for ``DataFrame.observe``: rows, and dates present but unreadable."""
+    bad = F.col("date").isNotNull() & P.parse_timestamp("date").isNull()
+    return [F.count(F.lit(1)).alias("stored_rows"), F.sum(F.when(bad, 1).otherwise(0)).alias("bad_dates")]
