@@ -5,13 +5,17 @@ into far fewer grid cells than there are posts. The clustering runs on cells:
 
 1. Every post is mapped to the cell ``floor(x / width)`` of its nine scaled features; one
    aggregation gives each cell its weight (posts) and centroid.
-2. A cell is *dense* when it holds at least ``min_samples`` posts.
-3. Dense cells that are face neighbours (one coordinate differs by one) are linked; the
-   connected components are found by label propagation (each round a join and a min
-   aggregation over the edges, checkpointed so the lineage stays short) until no label changes.
-4. Components whose posts number at least ``min_cluster_size`` become clusters, numbered from 0
-   in the order of their smallest cell key; all other posts are noise (-1).
-5. A post in a sparse cell joins the cluster of its heaviest dense face neighbour, if any.
+2. A cell is *dense* when it holds at least ``min_samples`` posts. Density level ``j`` keeps
+   the cells holding at least ``min_samples * 2**j`` posts, so the levels nest.
+3. Dense cells that are face neighbours (one coordinate differs by one) are linked at every
+   level both reach; the connected components of all levels are found together by label
+   propagation keyed by (level, cell): each round a join and a min aggregation over the edges,
+   checkpointed so the lineage stays short, until no label changes.
+4. Components holding at least ``min_cluster_size`` posts form the condensed tree (a component's
+   parent is the component one level down that contains it). Clusters are chosen from it by
+   excess of mass (see ``excess_of_mass``) and numbered from 0 in the order of their smallest
+   cell key; the cells of a chosen component take its number, all other posts are noise (-1).
+5. A post in a sparse cell joins the cluster of its heaviest clustered face neighbour, if any.
    Membership strength = weight of the post's cell / weight of the cluster's heaviest cell.
 
 ``min_cluster_size`` scales with the table: 2000 posts per 500 000 (at least 2).
@@ -59,6 +63,48 @@ def _neighbour_keys(k: int) -> F.Column:
     return F.array(*keys)
 
 
+def excess_of_mass(tree: Sequence[tuple[int, str, int, str | None]], min_samples: float) -> list[tuple[int, str]]:
+    """Clusters chosen by excess of mass from the condensed tree of big components.
+
+    ``tree`` rows are ``(level, label, size, parent label)`` of the components holding at least
+    ``min_cluster_size`` posts; level ``j`` has density ``lambda_j = min_samples * 2**j``. A cluster
+    is a chain of components while each has exactly one big child; it ends when none or several
+    big children remain (a split). Its stability is the sum over its levels of
+    ``(lambda_{j+1} - lambda_j) * size_j``, that is each post's density span inside it. Bottom up,
+    a cluster is kept when its stability is at least that of the clusters chosen below it. The
+    whole dense data (a single root) is never chosen as one cluster.
+    """
+    nodes = {(lvl, label): (size, parent) for lvl, label, size, parent in tree}
+    children: dict[tuple[int, str], list[tuple[int, str]]] = {}
+    for (lvl, label), (_, parent) in nodes.items():
+        if lvl > 0 and (lvl - 1, parent) in nodes:
+            children.setdefault((lvl - 1, parent), []).append((lvl, label))
+
+    def chain(start: tuple[int, str]) -> tuple[float, list[tuple[int, str]], list[tuple[int, str]]]:
+        stability, node = 0.0, start
+        while True:
+            stability += min_samples * 2.0 ** node[0] * nodes[node][0]
+            kids = sorted(children.get(node, []))
+            if len(kids) != 1:
+                return stability, kids, [start]
+            node = kids[0]
+
+    def choose(start: tuple[int, str]) -> tuple[float, list[tuple[int, str]]]:
+        stability, kids, own = chain(start)
+        if len(kids) >= 2:
+            below = [choose(kid) for kid in kids]
+            total = sum(b[0] for b in below)
+            if total > stability:
+                return total, [c for b in below for c in b[1]]
+        return stability, own
+
+    roots = sorted(key for key in nodes if key[0] == 0)
+    if len(roots) == 1:
+        _, kids, _ = chain(roots[0])
+        return [c for kid in kids for c in choose(kid)[1]] if len(kids) >= 2 else []
+    return [c for root in roots for c in choose(root)[1]]
+
+
 def fit(spark: SparkSession, post_cells: DataFrame, k: int, n: int,
         min_samples: int = MIN_SAMPLES, cluster_size: int | None = None) -> DataFrame:
     """Cell table ``(cell, weight, dense, cluster, strength)`` of the fitted clustering."""
@@ -66,30 +112,43 @@ def fit(spark: SparkSession, post_cells: DataFrame, k: int, n: int,
     cluster_size = cluster_size or min_cluster_size(n)
     grid = post_cells.groupBy("cell", *[f"__c{i}" for i in range(k)]).agg(F.count(F.lit(1)).alias("weight"))
     grid = grid.checkpoint(eager=True)
-    dense = grid.where(F.col("weight") >= min_samples)
-    edges = (
-        dense.select(F.col("cell").alias("src"), F.explode(_neighbour_keys(k)).alias("dst"))
-        .join(dense.select(F.col("cell").alias("dst")), "dst")
-    ).checkpoint(eager=True)
-    labels = dense.select("cell", F.col("cell").alias("label")).checkpoint(eager=True)
+    # Highest density level of a dense cell: weight >= min_samples * 2**top.
+    top = F.floor(F.log2(F.col("weight") / F.lit(float(min_samples)))).cast("int")
+    dense = grid.where(F.col("weight") >= min_samples).withColumn("top", top)
+    nodes = dense.select("cell", "weight", F.explode(F.sequence(F.lit(0), F.col("top"))).alias("lvl"))
+    pairs = (
+        dense.select(F.col("cell").alias("src"), F.col("top").alias("src_top"),
+                     F.explode(_neighbour_keys(k)).alias("dst"))
+        .join(dense.select(F.col("cell").alias("dst"), F.col("top").alias("dst_top")), "dst")
+    )
+    edges = pairs.select("src", "dst", F.explode(F.sequence(F.lit(0), F.least("src_top", "dst_top"))).alias("lvl"))
+    edges = edges.checkpoint(eager=True)
+    labels = nodes.select("lvl", "cell", F.col("cell").alias("label")).checkpoint(eager=True)
     while True:
-        incoming = edges.join(labels.withColumnRenamed("cell", "dst"), "dst").select(
-            F.col("src").alias("cell"), "label")
-        updated = labels.unionByName(incoming).groupBy("cell").agg(F.min("label").alias("label"))
+        incoming = edges.join(labels.withColumnRenamed("cell", "dst"), ["lvl", "dst"]).select(
+            "lvl", F.col("src").alias("cell"), "label")
+        updated = labels.unionByName(incoming).groupBy("lvl", "cell").agg(F.min("label").alias("label"))
         updated = updated.checkpoint(eager=True)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "cell").where(
+        changed = updated.join(labels.withColumnRenamed("label", "old"), ["lvl", "cell"]).where(
             F.col("label") != F.col("old")).count()
         labels = updated
         if changed == 0:
             break
-    comp = labels.join(dense.select("cell", "weight"), "cell")
-    sizes = comp.groupBy("label").agg(F.sum("weight").alias("size"))
-    kept = sizes.where(F.col("size") >= cluster_size)
-    numbered = kept.select("label", (F.row_number().over(Window.orderBy("label")) - 1).cast("int").alias("cluster"))
-    core = comp.join(numbered, "label").select("cell", "cluster")
-    # Sparse cells (and dense cells of small components) join the heaviest dense neighbour's cluster.
+    sizes = labels.join(nodes, ["lvl", "cell"]).groupBy("lvl", "label").agg(F.sum("weight").alias("size"))
+    big = sizes.where(F.col("size") >= cluster_size)
+    below = labels.select(F.col("lvl") + 1, "cell", F.col("label").alias("parent")).toDF("lvl", "cell", "parent")
+    parents = labels.join(below, ["lvl", "cell"]).select("lvl", "label", "parent").distinct()
+    # Big components of one level are disjoint, so each level has at most n / cluster_size of them.
+    tree = [(r["lvl"], r["label"], int(r["size"]), r["parent"])
+            for r in big.join(parents, ["lvl", "label"], "left").collect()]
+    chosen = sorted(excess_of_mass(tree, float(min_samples)), key=lambda c: (c[1], c[0]))
+    picked = spark.createDataFrame([(lvl, label, i) for i, (lvl, label) in enumerate(chosen)],
+                                   "lvl int, label string, cluster int")
+    core = labels.join(F.broadcast(picked), ["lvl", "label"]).select("cell", "cluster")
+    # Sparse cells join the heaviest clustered neighbour's cluster; dense cells left outside every
+    # chosen cluster stay noise.
     members = grid.join(core, "cell", "left")
-    orphans = members.where(F.col("cluster").isNull()).select(
+    orphans = members.where(F.col("cluster").isNull() & (F.col("weight") < min_samples)).select(
         "cell", F.explode(_neighbour_keys(k)).alias("nb"))
     near = (
         orphans.join(core.withColumnRenamed("cell", "nb").withColumnRenamed("cluster", "nb_cluster"), "nb")

@@ -140,3 +140,14 @@ def test_stream_matches_batch_across_restart(spark, data_dir):
                 "kw_fingerprint_shared", "is_duplicate"]:
         assert got[col].tolist() == batch[col].tolist(), col
 
+
+
+def test_excess_of_mass_prefers_stable_children_and_never_the_single_root():
+    # Root R (level 0) splits at level 1 into A and B; A splits again at level 2 into A1 and A2.
+    tree = [(0, "R", 1000, None), (1, "A", 500, "R"), (1, "B", 400, "R"),
+            (2, "A1", 240, "A"), (2, "A2", 240, "A"), (3, "A1", 200, "A1"), (3, "A2", 200, "A2")]
+    # A: 2*500 = 1000; its children: A1 = 4*240 + 8*200 = 2560, A2 the same, so A1 and A2 win.
+    assert D.excess_of_mass(tree, 1.0) == [(2, "A1"), (2, "A2"), (1, "B")]
+    # A lone root that never splits gives no cluster; two roots are chosen as they are.
+    assert D.excess_of_mass([(0, "R", 100, None), (1, "R", 90, "R")], 1.0) == []
+    assert D.excess_of_mass([(0, "P", 100, None), (0, "Q", 80, None)], 1.0) == [(0, "P"), (0, "Q")]
