@@ -9,8 +9,9 @@ into far fewer grid cells than there are posts. The clustering runs on cells:
    the cells holding at least ``min_samples * 2**j`` posts, so the levels nest.
 3. Dense cells that are face neighbours (one coordinate differs by one) are linked at every
    level both reach; the connected components of all levels are found together by label
-   propagation keyed by (level, cell): each round a join and a min aggregation over the edges,
-   checkpointed so the lineage stays short, until no label changes.
+   propagation keyed by (level, cell): each round a join and a min aggregation over the edges
+   plus a shortcut to the label's own label, checkpointed so the lineage stays short, until no
+   label changes.
 4. Components holding at least ``min_cluster_size`` posts form the condensed tree (a component's
    parent is the component one level down that contains it). Clusters are chosen from it by
    excess of mass (see ``excess_of_mass``) and numbered from 0 in the order of their smallest
@@ -127,7 +128,12 @@ def fit(spark: SparkSession, post_cells: DataFrame, k: int, n: int,
     while True:
         incoming = edges.join(labels.withColumnRenamed("cell", "dst"), ["lvl", "dst"]).select(
             "lvl", F.col("src").alias("cell"), "label")
-        updated = labels.unionByName(incoming).groupBy("lvl", "cell").agg(F.min("label").alias("label"))
+        hooked = labels.unionByName(incoming).groupBy("lvl", "cell").agg(F.min("label").alias("label"))
+        # Shortcut: a cell takes its label's label (labels only decrease, so this stays within the
+        # component); the rounds then grow with the log of a component's diameter.
+        jump = hooked.select("lvl", F.col("cell").alias("label"), F.col("label").alias("next"))
+        updated = hooked.join(jump, ["lvl", "label"], "left").select(
+            "lvl", "cell", F.least("label", F.coalesce("next", "label")).alias("label"))
         updated = updated.checkpoint(eager=True)
         changed = updated.join(labels.withColumnRenamed("label", "old"), ["lvl", "cell"]).where(
             F.col("label") != F.col("old")).count()

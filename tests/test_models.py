@@ -151,3 +151,13 @@ def test_excess_of_mass_prefers_stable_children_and_never_the_single_root():
     # A lone root that never splits gives no cluster; two roots are chosen as they are.
     assert D.excess_of_mass([(0, "R", 100, None), (1, "R", 90, "R")], 1.0) == []
     assert D.excess_of_mass([(0, "P", 100, None), (0, "Q", 80, None)], 1.0) == [(0, "P"), (0, "Q")]
+
+
+def test_density_links_a_long_chain_of_cells(spark):
+    # Made-up points: 60 dense cells in a row (one long component) and one separate blob.
+    rows = [(i * 25 + j, i * 0.5 + 0.1, 0.1) for i in range(60) for j in range(25)]
+    rows += [(1500 + j, 100.0, 100.0) for j in range(300)]
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=["post_id", "a", "b"]))
+    table = D.fit(spark, D.cells(df, ["a", "b"]), 2, len(rows), min_samples=20, cluster_size=200)
+    sizes = sorted((r["cluster"], r["n"]) for r in table.groupBy("cluster").agg(F.sum("weight").alias("n")).collect())
+    assert sizes == [(0, 1500), (1, 300)]
