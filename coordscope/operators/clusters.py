@@ -76,12 +76,14 @@ def is_suspicious(category: Column) -> Column:
 def _top_shares(clustered: DataFrame, column: str, k: int) -> DataFrame:
     """Per cluster: map of the ``k`` most frequent non-null values to their share (ties by value)."""
     counts = clustered.where(F.col(column).isNotNull()).groupBy("cluster", column).agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("cluster")
-    ranked = counts.withColumn("share", F.col("n") / F.sum("n").over(w)).withColumn(
-        "rk", F.row_number().over(w.orderBy(F.desc("n"), F.asc(column)))
-    )
+    totals = counts.groupBy("cluster").agg(F.sum("n").alias("total"))
+    # The rank window stands alone so Spark keeps only k rows per cluster and task before the
+    # shuffle; the totals come from their own (one row per cluster) aggregation.
+    rank = F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("n"), F.asc(column)))
+    ranked = (counts.withColumn("rk", rank).where(F.col("rk") <= k)
+              .join(totals, "cluster").withColumn("share", F.col("n") / F.col("total")))
     return (
-        ranked.where(F.col("rk") <= k)
+        ranked
         .groupBy("cluster")
         .agg(F.array_sort(F.collect_list(F.struct("rk", F.col(column).alias("key"), "share"))).alias("e"))
         .select("cluster", F.map_from_entries(F.transform("e", lambda x: F.struct(x["key"], x["share"]))).alias(
@@ -150,7 +152,8 @@ def category_radar(categorized: DataFrame, features: Sequence[str] = CLUSTER_FEA
 
 def _shares(df: DataFrame, column: str) -> DataFrame:
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
+    total = counts.agg(F.sum("n")).first()[0]
+    return counts.withColumn("share", F.col("n") / F.lit(total).cast("double"))
 
 
 def overrepresentation(categorized: DataFrame, column: str, top: int = OVERREP_TOP) -> DataFrame:

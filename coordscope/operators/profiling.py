@@ -319,10 +319,9 @@ def eda_summary(spark: SparkSession, typed: DataFrame, dup: DataFrame) -> DataFr
                     F.struct(F.lit("language").alias("k"), F.col("language").alias("v")))
     counts = (typed.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("v").isNotNull())
               .groupBy("k", "v").agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy("k")
-    top = (counts.withColumn("total", F.sum("n").over(w))
-           .withColumn("rk", F.row_number().over(w.orderBy(F.desc("n"), F.asc("v"))))
-           .where(F.col("rk") == 1).collect())
+    totals = counts.groupBy("k").agg(F.sum("n").alias("total"))
+    rank = F.row_number().over(Window.partitionBy("k").orderBy(F.desc("n"), F.asc("v")))
+    top = counts.withColumn("rk", rank).where(F.col("rk") == 1).join(totals, "k").collect()
     leaders = {r["k"]: (r["v"], 100.0 * r["n"] / r["total"]) for r in top}
     top_domain, top_domain_pct = leaders.get("domain", (None, None))
     top_language, top_language_pct = leaders.get("language", (None, None))
