@@ -8,7 +8,8 @@ is needed and late rows are scored like the others.
 Texts delivered twice are dropped at the sink: a micro-batch keeps one row per ``text_id`` and
 appends only ids the sink table does not hold yet. Together with the checkpoint this makes the
 sink exactly-once across a stop and restart: a replayed micro-batch finds its ids already
-written and appends nothing.
+written and appends nothing. The sink is partitioned by day received, and a batch reads only the
+partitions of its own days, so the check costs the size of a batch's days, not of the history.
 """
 
 from __future__ import annotations
@@ -28,14 +29,23 @@ STREAM_COLUMNS = [
 ]
 
 
+# The sink is partitioned by the day a text was received.
+SINK_PARTITION = "received_date"
+
+
 def _batch_writer(spark: SparkSession, model: TR.ForestModel, dup: DataFrame, kw: DataFrame, sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        texts = INF.texts_of(batch, keep=("received_at",))
+        texts = INF.texts_of(batch, keep=("received_at",)).withColumn(SINK_PARTITION, F.to_date("received_at"))
+        # Copies of a text are equal rows, so they share received_at: only the sink partitions of
+        # this batch's days can hold them, and only those are read (partition pruning).
+        days = [r[0] for r in texts.select(SINK_PARTITION).distinct().collect()]
+        if not days:
+            return
         if artifacts.exists(spark, sink):
-            seen = spark.read.parquet(sink).select("text_id")
+            seen = spark.read.parquet(sink).where(F.col(SINK_PARTITION).isin(days)).select("text_id")
             texts = texts.join(seen, "text_id", "left_anti")
-        scored = SCR.score_texts(spark, texts, model, dup, kw, keep=("received_at",))
-        scored.select(*STREAM_COLUMNS).write.mode("append").parquet(sink)
+        scored = SCR.score_texts(spark, texts, model, dup, kw, keep=("received_at", SINK_PARTITION))
+        scored.select(*STREAM_COLUMNS, SINK_PARTITION).write.mode("append").partitionBy(SINK_PARTITION).parquet(sink)
 
     return write
 
