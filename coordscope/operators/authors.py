@@ -9,7 +9,7 @@ Two features need order or sets and are planned so that no author's posts end up
 * shortest gap: posts are bucketed by (author, minute). Gaps inside a bucket come from a window
   over that bucket only; gaps across buckets come from the first and last post of neighbouring
   non-empty buckets. Together they are exactly the gaps between consecutive posts.
-* keyword-set similarity: at most 50 sets per author (chosen by a hash of ``post_id``) are kept
+* keyword-set similarity: at most 50 sets per author (the smallest MD5 of ``post_id``) are kept
   by a ``row_number() <= 50`` filter, which Spark turns into a per-task group limit before the
   shuffle; the 50 x 49 / 2 pair similarities are then computed inside the JVM by higher-order
   array functions.
@@ -148,13 +148,14 @@ def mean_jaccard(typed: DataFrame, cap: int = JACCARD_CAP) -> DataFrame:
     """``(author_hash, n_sets, author_mean_jaccard)`` over the author's keyword sets.
 
     Sets are the distinct untrimmed comma parts; null or '' keywords give no set. Authors with
-    more than ``cap`` sets use the ``cap`` sets with the smallest hash of ``post_id``.
+    more than ``cap`` sets use the ``cap`` sets with the smallest hex MD5 of ``post_id`` (as decimal
+    text), ties by ``post_id``: a fixed, content-independent choice.
     """
     real = real_author_posts(typed)
     sets = real.select("author_hash", "post_id", X.keyword_set("english_keywords").alias("kw_set")).where(
         F.col("kw_set").isNotNull()
     )
-    order = Window.partitionBy("author_hash").orderBy(F.xxhash64("post_id"), "post_id")
+    order = Window.partitionBy("author_hash").orderBy(F.md5(F.col("post_id").cast("string")), "post_id")
     capped = (
         sets.withColumn("__rn", F.row_number().over(order))
         .where(F.col("__rn") <= cap)
