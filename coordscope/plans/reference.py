@@ -13,6 +13,7 @@ SQL_DIR = Path(__file__).resolve().parent / "sql"
 
 def reference_sql() -> dict[str, str]:
     from coordscope.plans.feature_sql import FEATURE_TABLE_SQL
+    from coordscope.plans.text_sql import TEXT_SQL
 
     found = {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}
-    return {**found, **FEATURE_TABLE_SQL}
+    return {**found, **FEATURE_TABLE_SQL, **TEXT_SQL}
