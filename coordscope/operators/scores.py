@@ -27,6 +27,8 @@ TOP_BOTS = 1000
 # to floating-point summation order tie and are ordered by hash.
 ORDER_PLACES = 12
 TOP_POSTS = 20
+# Rank rows (distinct feature values) broadcast in the Spearman join at most.
+MAX_BROADCAST_RANKS = 1_000_000
 # A watch list is broadcast to the author scan only while it holds at most this many prefixes.
 MAX_BROADCAST_PREFIXES = 100_000
 MIN_POSTS_CONSISTENCY = 5
@@ -140,8 +142,21 @@ def spearman_vs_score(scored: DataFrame, features: Sequence[str]) -> DataFrame:
     cols = list(features) + ["organic_score"]
     pairs = F.array(*[F.struct(F.lit(c).alias("feature"), dbl(c).alias("value")) for c in cols])
     long = scored.select("post_id", F.explode(pairs).alias("p")).select("post_id", "p.*")
-    r = ranks.average_ranks(long, "feature", "value")
-    ranked = long.join(r, ["feature", "value"])
+    r = ranks.average_ranks(long, "feature", "value").checkpoint(eager=True)
+    # A flag or small count has a few distinct values, each shared by very many posts: joining on
+    # them by shuffle would gather a value's posts in one task. Their rank rows are few (counted
+    # per feature first) and are broadcast; features with many distinct values are shuffle-joined,
+    # where no value is frequent.
+    distinct = {row["feature"]: row["n"] for row in r.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
+    few = [f for f, n in distinct.items() if n <= MAX_BROADCAST_RANKS]
+    budget, small = 0, []
+    for f in sorted(few, key=lambda f: distinct[f]):
+        if budget + distinct[f] <= MAX_BROADCAST_RANKS:
+            small.append(f)
+            budget += distinct[f]
+    is_small = F.col("feature").isin(small) if small else F.lit(False)
+    ranked = long.where(is_small).join(F.broadcast(r.where(is_small)), ["feature", "value"]).unionByName(
+        long.where(~is_small).join(r.where(~is_small), ["feature", "value"]))
     score_rank = ranked.where(F.col("feature") == "organic_score").select("post_id", F.col("avg_rank").alias("ry"))
     feat_rank = ranked.where(F.col("feature") != "organic_score").select("post_id", "feature", F.col("avg_rank").alias("rx"))
     joined = feat_rank.join(score_rank, "post_id")
