@@ -364,8 +364,13 @@ def table_profile(spark: SparkSession, stored: DataFrame, required: Sequence[str
 
 
 def hash_sample(df: DataFrame, frac: float, seed: int, key: str = "post_id") -> DataFrame:
-    """Rows kept by a pseudo-random function of the key and seed alone (repeatable, split-proof)."""
-    unit = (F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 52)) / float(1 << 52))
+    """Rows kept by a pseudo-random function of the key and seed alone (repeatable, split-proof).
+
+    A row's unit value is the first 52 bits of the hex MD5 of ``'<key>:<seed>'`` over 2**52; rows
+    under ``frac`` are kept, so copies of a row are kept or dropped together.
+    """
+    digits = F.substring(F.md5(F.concat(F.col(key).cast("string"), F.lit(f":{seed}"))), 1, 13)
+    unit = F.conv(digits, 16, 10).cast("bigint") / float(1 << 52)
     return df.where(unit < F.lit(frac))
 
 

@@ -206,8 +206,9 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_posts(spark: SparkSession, folder: str, frac: float = 0.1, seed: int = 42) -> DataFrame:
     """A repeatable hash sample of about ``frac`` of the distinct posts."""
-    posts = S.distinct_posts(PostTables(spark, folder).raw)
-    return PR.hash_sample(posts, frac, seed).select(*S.STORED_COLUMNS)
+    # Copies share their post_id, so sampling first de-duplicates only the sampled rows.
+    sampled = PR.hash_sample(PostTables(spark, folder).raw, frac, seed)
+    return S.distinct_posts(sampled).select(*S.STORED_COLUMNS)
 
 
 def known_authors(spark: SparkSession, folder: str, min_posts: int = 3) -> DataFrame:

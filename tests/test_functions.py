@@ -128,3 +128,16 @@ def test_scan_posts_reads_only_its_columns(spark, data_dir):
     read_schema = plan[plan.index("ReadSchema"):]
     assert "original_text" in read_schema and "url" not in read_schema and "main_emotion" not in read_schema
     assert df.schema["sentiment"].dataType.simpleString() == "float"
+
+
+def test_hash_sample_size_and_split_independence(spark):
+    from coordscope.operators import profiling as PR
+
+    n, frac = 20000, 0.1
+    df = spark.range(n).withColumnRenamed("id", "post_id")
+    kept = PR.hash_sample(df, frac, 42)
+    assert abs(kept.count() - n * frac) <= 4 * (n * frac * (1 - frac)) ** 0.5 + 1
+    again = PR.hash_sample(df.repartition(7), frac, 42)
+    assert sorted(r[0] for r in kept.collect()) == sorted(r[0] for r in again.collect())
+    other = {r[0] for r in PR.hash_sample(df, frac, 7).collect()}
+    assert other != {r[0] for r in kept.collect()}
