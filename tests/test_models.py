@@ -161,3 +161,34 @@ def test_density_links_a_long_chain_of_cells(spark):
     table = D.fit(spark, D.cells(df, ["a", "b"]), 2, len(rows), min_samples=20, cluster_size=200)
     sizes = sorted((r["cluster"], r["n"]) for r in table.groupBy("cluster").agg(F.sum("weight").alias("n")).collect())
     assert sizes == [(0, 1500), (1, 300)]
+
+
+def test_post_scores_laws(spark, data_dir):
+    from coordscope.plans import jobs
+
+    folder = os.path.join(data_dir, "sf0.01")
+    scored = jobs.post_scores(spark, folder).toPandas()
+    posts = pq.read_table(os.path.join(folder, "posts.parquet"), columns=["post_id"]).to_pandas()
+    assert scored["post_id"].is_unique and set(scored["post_id"]) == set(posts["post_id"])
+    assert scored["organic_score"].between(0.0, 1.0).all() and np.isfinite(scored["organic_score"]).all()
+    feats = PostTables(spark, folder).post_features.toPandas().set_index("post_id")
+    joined = scored.set_index("post_id").join(feats[["cross_author_dup_count"]])
+    # Exact copies shared by many authors score lower than typical posts.
+    copied = joined[joined["cross_author_dup_count"] >= 5]["organic_score"]
+    assert len(copied) > 0 and copied.median() < joined["organic_score"].median()
+
+
+def test_score_batch_laws(spark, data_dir):
+    from coordscope.plans import jobs
+
+    folder = os.path.join(data_dir, "sf0.001")
+    got = jobs.score_batch(spark, folder).toPandas()
+    texts = pq.read_table(os.path.join(folder, "incoming_texts.parquet"), columns=["text_id"]).to_pandas()
+    assert got["text_id"].is_unique and set(got["text_id"]) == set(texts["text_id"])
+    assert got["organic_score"].between(0.0, 1.0).all()
+    assert (got["organic_score"] == got["organic_score"].round(4)).all()
+    low = got[got["verdict"] == INF.MANIPULATIVE]["organic_score"]
+    high = got[got["verdict"] == INF.ORGANIC]["organic_score"]
+    assert (low <= 0.35).all() and (high >= 0.35).all()
+    short = got[got["text_len"] < 30]
+    assert short["signals"].str.contains(INF.MSG_SHORT, regex=False).all()
