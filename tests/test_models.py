@@ -192,3 +192,16 @@ def test_score_batch_laws(spark, data_dir):
     assert (low <= 0.35).all() and (high >= 0.35).all()
     short = got[got["text_len"] < 30]
     assert short["signals"].str.contains(INF.MSG_SHORT, regex=False).all()
+
+
+def test_density_fit_does_not_depend_on_partitioning(spark):
+    pdf, _ = _blobs(n=3000, outliers=10)
+    df = spark.createDataFrame(pdf)
+    feats = ["f0", "f1", "f2", "f3"]
+    tables = []
+    for parts in (2, 7):
+        cells = D.cells(df.repartition(parts), feats)
+        table = D.fit(spark, cells, len(feats), len(pdf), min_samples=10, cluster_size=100)
+        tables.append(sorted(tuple(r) for r in table.select("cell", "weight", "cluster").collect()))
+    assert tables[0] == tables[1]
+    assert {c for _, _, c in tables[0]} >= {0, 1}
