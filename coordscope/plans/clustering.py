@@ -69,11 +69,16 @@ def post_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Summary of the fitted clusters (written): sizes, mean scores and features, top shares."""
+    """Summary of the fitted clusters (written as parquet and CSV): sizes, mean scores and
+    features, top shares."""
     t = PostTables(spark, folder)
     summary = C.cluster_summary(post_clusters(spark, folder))
     path = artifacts.write_table(summary, t.base("cluster_summary"))
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    # CSV has no map type: the two top-share maps are written as JSON objects there.
+    flat = written.withColumn("top_languages", F.to_json("top_languages")).withColumn("top_domains", F.to_json("top_domains"))
+    artifacts.write_table(flat, t.base("cluster_summary_csv"), fmt="csv", header="true", escape='"')
+    return written
 
 
 def text_cluster_label(spark: SparkSession, folder: str) -> DataFrame:

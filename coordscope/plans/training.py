@@ -97,7 +97,8 @@ def text_model(spark: SparkSession, folder: str, trees: int = IF.DEFAULT_TREES,
 
 
 def post_scores(spark: SparkSession, folder: str, **model_args) -> DataFrame:
-    """Organic score per post; also writes the author score table and the 1000 lowest authors."""
+    """Organic score per post; also writes the author score table (parquet and CSV) and the 1000
+    lowest authors (CSV)."""
     t = PostTables(spark, folder)
     model = post_model(spark, folder, **model_args)
     # The training rows were scored once when the clip bounds were fitted; reuse those scores.
@@ -109,7 +110,9 @@ def post_scores(spark: SparkSession, folder: str, **model_args) -> DataFrame:
     written = spark.read.parquet(path)
     authors = SS.author_scores(written, t.author_features)
     author_path = artifacts.write_table(authors, t.base("author_scores"))
-    artifacts.write_table(SS.top_bots(spark.read.parquet(author_path)), t.base("top_bots"), fmt="csv", header="true")
+    author_table = spark.read.parquet(author_path)
+    artifacts.write_table(author_table, t.base("author_scores_csv"), fmt="csv", header="true")
+    artifacts.write_table(SS.top_bots(author_table), t.base("top_bots"), fmt="csv", header="true")
     return written
 
 
