@@ -38,6 +38,9 @@ DEFAULT_SEED = 42
 # When the table has more rows than this many tree samples, trees draw from a hash-sampled pool.
 POOL_SAMPLES = 64
 
+# Inputs whose files total at most this many bytes are spread over all cores before scoring.
+SPREAD_BYTES = 1 << 30
+
 UNIT = float(1 << 52)
 
 FOREST_SCHEMA = T.StructType(
@@ -284,12 +287,15 @@ def score_forest(df: DataFrame, forest: DataFrame, features: Sequence[str], key:
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """A small input (fewer partitions than twice the cores) is split evenly over all cores.
+    """An input read from small files (up to ``SPREAD_BYTES``) is split evenly over all cores.
 
-    Walking the trees is the costly step and runs per partition; a large scan already has many
-    partitions and is left as it is, so no shuffle is added at scale.
+    Walking the trees is the costly step and runs per partition. The decision uses the sizes of
+    the files the frame reads, so nothing is executed to make it; a large scan is already split
+    into many partitions and is left as it is, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < 2 * cores:
-        return df.repartition(2 * cores)
+    from coordscope import artifacts
+
+    spark = df.sparkSession
+    if artifacts.is_small(spark, df, SPREAD_BYTES):
+        return df.repartition(2 * spark.sparkContext.defaultParallelism)
     return df
