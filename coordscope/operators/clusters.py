@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coordscope.operators.stats import dbl
+from coordscope.session import checkpoint_dir
 
 CLUSTER_FEATURES = [
     "text_len",
@@ -40,7 +41,11 @@ MAX_BROADCAST_CLUSTERS = 100_000
 
 
 def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= MAX_BROADCAST_CLUSTERS else df
+    """A per-cluster table, computed once (reliable checkpoint) and broadcast while its row count
+    is under ``MAX_BROADCAST_CLUSTERS``: the count reads the checkpoint, not the posts again."""
+    checkpoint_dir(df.sparkSession)
+    done = df.checkpoint(eager=True)
+    return F.broadcast(done) if done.count() <= MAX_BROADCAST_CLUSTERS else done
 
 
 def category_of(cluster: Column, mean_score: Column) -> Column:
