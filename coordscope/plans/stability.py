@@ -12,6 +12,7 @@ from coordscope.operators import iforest as IF
 from coordscope.operators import post_features as PF
 from coordscope.operators import ranks
 from coordscope.operators import scaling as SC
+from coordscope.operators.quantiles import series_percentiles
 from coordscope.operators.stats import percentiles
 from coordscope.plans import training as TR
 from coordscope.plans.tables import PostTables
@@ -40,7 +41,9 @@ def seed_stability(spark: SparkSession, folder: str, seeds: Sequence[int] = STAB
     n = scaled.count()
     forest = IF.fit_forest(scaled, PF.ALL_FEATURES, IF.DEFAULT_TREES, IF.DEFAULT_SAMPLE, list(seeds)).checkpoint(eager=True)
     raw = IF.score_forest(scaled, forest, PF.ALL_FEATURES).checkpoint(eager=True)
-    bounds = raw.groupBy("seed").agg(F.percentile("raw_score", [SC.CLIP_LOW, SC.CLIP_HIGH]).alias("b"))
+    per_seed = series_percentiles(raw, [F.when(F.col("seed") == F.lit(s), F.col("raw_score")) for s in seeds],
+                                  [SC.CLIP_LOW, SC.CLIP_HIGH])
+    bounds = spark.createDataFrame([(int(s), b) for s, b in zip(seeds, per_seed)], "seed int, b array<double>")
     lo, hi = F.col("b")[0], F.col("b")[1]
     clipped = F.greatest(lo, F.least(hi, F.col("raw_score")))
     organic = raw.join(F.broadcast(bounds), "seed").withColumn(
