@@ -17,7 +17,7 @@ from coordscope import artifacts
 from coordscope.operators import authors as A
 from coordscope.operators import lookups
 from coordscope.operators import post_features as PF
-from coordscope.session import table_path
+from coordscope.session import apply_conf, table_path
 from coordscope.sources import posts as S
 from coordscope.sources import texts as TX
 
@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 class PostTables:
     def __init__(self, spark: SparkSession, folder: str, rebuild: bool = False):
+        # The jobs rely on UTC session time and ANSI arithmetic, whoever built the session.
+        apply_conf(spark)
         self.spark = spark
         self.folder = folder
         self.rebuild = rebuild

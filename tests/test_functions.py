@@ -141,3 +141,14 @@ def test_hash_sample_size_and_split_independence(spark):
     assert sorted(r[0] for r in kept.collect()) == sorted(r[0] for r in again.collect())
     other = {r[0] for r in PR.hash_sample(df, frac, 7).collect()}
     assert other != {r[0] for r in kept.collect()}
+
+
+def test_jobs_set_utc_session_time(spark, data_dir):
+    from coordscope.plans.tables import PostTables
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        PostTables(spark, os.path.join(data_dir, "sf0.001"))
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
