@@ -1,0 +1,47 @@
+"""Connected components of a graph given as a table of links.
+
+Alternates two steps that pull every node towards the smallest node it can see: first each node
+hands its smallest neighbour to its larger neighbours, then each node and its smaller neighbours
+attach to the smallest of them. The links shrink to one star per component within a few
+passes, also for long chains. Every pass is a set of joins and aggregations; a node with very
+many links is pre-aggregated, and adaptive execution splits its side of the join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from coordscope.llm.common import settle
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    row = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+    return tuple(row)
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (columns ``a`` and ``b``, of one type).
+
+    ``component`` is the smallest node reachable. Links of a node to itself, repeated links and
+    links with a null end are ignored; an empty table gives an empty result.
+    """
+    edges = settle(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .distinct(), "links")
+    seen = _fingerprint(edges)
+    while seen[0]:
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low"))
+        large = (both.join(lowest, "a").where("b > a")
+                 .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = (large.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                 .union(lowest).distinct())
+        edges = settle(small, "links")
+        now = _fingerprint(edges)
+        if now == seen:
+            break
+        seen = now
+    stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    hubs = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return stars.union(hubs)
