@@ -138,8 +138,11 @@ def linked_prints(prints: DataFrame, max_bits: int) -> DataFrame:
     def keyed(frame: DataFrame) -> DataFrame:
         return frame.mapInPandas(_keyed(max_bits), ", ".join(f"{n} {t}" for n, t in frame.dtypes) + ", key long")
 
+    # Keys are many times larger than the fingerprints, so these are spread by their number.
+    tasks = prints.count() // 25_000 + 1
+
     # First pass: each bucket's members against its smallest member.
-    members = keyed(prints)
+    members = keyed(prints.repartition(tasks))
     hubs = members.groupBy("key").agg(F.min("print").alias("print"), F.count("*").alias("n")).where("n > 1")
     near_hub = (members.alias("l").join(hubs.alias("r"), "key").where(_close(max_bits))
                 .select(F.col("l.print").alias("a"), F.col("r.print").alias("b")))
@@ -152,7 +155,7 @@ def linked_prints(prints: DataFrame, max_bits: int) -> DataFrame:
         prints.join(first.join(sizes, "component").withColumnRenamed("node", "print"), "print", "left")
         .select("print", F.coalesce("component", "print").alias("group"), F.coalesce("size", F.lit(1)).alias("size")),
         "prints")
-    members = keyed(grouped)
+    members = keyed(grouped.repartition(tasks))
     mixed = (members.groupBy("key")
              .agg(F.max(F.struct("size", "group")).alias("main"), F.min("group").alias("low"), F.max("group").alias("high"))
              .where("low <> high").select("key", F.col("main.group").alias("main")))
