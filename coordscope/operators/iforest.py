@@ -1,11 +1,10 @@
 """Isolation forest (Liu, Ting and Zhou, 2008) as Spark jobs.
 
 Fit
-  * Trees draw from a pool: the whole table when it has at most ``POOL_SAMPLES * psi`` rows, else
-    a hash sample of the key of about that size, so the pool is bounded by a parameter, not by
-    the table. It is collected once (ordered by key) and broadcast.
-  * Every tree gets ``psi = min(sample_size, n)`` distinct pool rows, drawn without replacement by
-    a generator seeded with ``(seed, tree)``. ``mapInPandas`` over the tree ids builds each tree
+  * Every post can enter a tree. One hash of its key decides how many trees it joins and further
+    hashes decide which, so that each tree is offered slightly more than ``psi = min(sample_size, n)``
+    rows. About ``trees * psi`` rows are shuffled, however large the table is.
+  * Each tree keeps the ``psi`` offered rows with the smallest hash and is built in its own group
     with numpy: random feature among those not constant in the node, uniform threshold between
     the node's min and max, depth limit ``ceil(log2 psi)``. The forest does not depend on how
     the data is split.
@@ -35,9 +34,6 @@ DEFAULT_TREES = 300
 DEFAULT_SAMPLE = 10_000
 DEFAULT_SEED = 42
 
-# When the table has more rows than this many tree samples, trees draw from a hash-sampled pool.
-POOL_SAMPLES = 64
-
 # Inputs whose files total at most this many bytes are spread over all cores before scoring.
 SPREAD_BYTES = 1 << 30
 
@@ -74,22 +70,27 @@ def _unit_hash(key, tree, seed):
     return F.pmod(F.xxhash64(key, tree, seed), F.lit(1 << 52)) / UNIT
 
 
-def tree_pool(df: DataFrame, features: Sequence[str], sample_size: int, seed: int,
+def tree_rows(df: DataFrame, features: Sequence[str], trees: int, sample_size: int, seeds: Sequence[int],
               key: str = "post_id") -> tuple[DataFrame, int]:
-    """The rows trees draw from and ``psi = min(sample_size, n)``.
+    """``(seed, tree, draw, key, features...)`` for every row offered to a tree, and ``psi``.
 
-    The pool is the whole table when it has at most ``POOL_SAMPLES * psi`` rows, else a hash
-    sample of the key at rate ``POOL_SAMPLES * psi / n``; either way it holds about
-    ``POOL_SAMPLES * psi`` rows at most, however large the table is.
+    A row joins ``trees * rate`` trees on average: that number is rounded up or down by a hash of
+    its key. The trees are reached from a hashed start in hashed steps that never meet the same tree twice.
     """
     n = df.count()
     psi = int(min(sample_size, n))
     if psi <= 0:
         raise ValueError("cannot fit a forest on an empty table")
-    pool = df.select(key, *features)
-    if n > POOL_SAMPLES * psi:
-        pool = pool.where(_unit_hash(F.col(key), F.lit(-1), F.lit(seed)) < POOL_SAMPLES * psi / n)
-    return pool, psi
+    rate = min(1.0, (psi + 6 * math.sqrt(psi) + 10) / n)
+    steps = [s for s in range(1, trees + 1) if math.gcd(s, trees) == 1]
+    offered = df.select(key, *features, F.explode(F.array(*[F.lit(int(s)) for s in seeds])).alias("seed"))
+    joins = F.floor(F.lit(trees * rate) + _unit_hash(F.col(key), F.lit(-1), F.col("seed"))).cast("int")
+    start = F.pmod(F.xxhash64(key, F.lit(-2), "seed"), F.lit(trees))
+    step = F.element_at(F.array(*[F.lit(s) for s in steps]),
+                        (F.pmod(F.xxhash64(key, F.lit(-3), "seed"), F.lit(len(steps))) + 1).cast("int"))
+    chosen = F.transform(F.sequence(F.lit(1), F.least(joins, F.lit(trees))), lambda i: F.pmod(start + i * step, F.lit(trees)).cast("int"))
+    rows = offered.where(joins > 0).select("*", F.explode(chosen).alias("tree"))
+    return rows.withColumn("draw", F.xxhash64(key, "tree", "seed")), psi
 
 
 def _build_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
@@ -145,26 +146,15 @@ def _build_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
     return feature, threshold, left, right, size, depth
 
 
-def _tree_builder(shared, psi: int, seeds: Sequence[int], trees: int):
-    """Build the trees whose ids arrive in a batch, drawing their rows from the broadcast pool."""
-    seeds = [int(x) for x in seeds]
-
-    def build(batches):
-        pool = shared.value
-        take = min(psi, pool.shape[0])
-        max_depth = int(math.ceil(math.log2(max(take, 2))))
-        for pdf in batches:
-            out = []
-            for job in pdf["id"].tolist():
-                seed, tree = seeds[job // trees], job % trees
-                rng = np.random.default_rng([seed, tree])
-                rows = np.sort(rng.choice(pool.shape[0], take, replace=False)) if take < pool.shape[0] \
-                    else np.arange(pool.shape[0])
-                f, t, lft, rgt, sz, dp = _build_tree(pool[rows], rng, max_depth)
-                out.append({"seed": seed, "tree": tree, "psi": take, "feature": f, "threshold": t,
-                            "left": lft, "right": rgt, "size": sz, "depth": dp})
-            if out:
-                yield pd.DataFrame(out)
+def _tree_builder(features: Sequence[str], psi: int, key: str):
+    """Build one tree from the rows offered to it."""
+    def build(pdf: pd.DataFrame) -> pd.DataFrame:
+        seed, tree = int(pdf["seed"].iloc[0]), int(pdf["tree"].iloc[0])
+        x = pdf.sort_values(["draw", key])[features].to_numpy(dtype=np.float64)[:psi]
+        max_depth = int(math.ceil(math.log2(max(len(x), 2))))
+        f, t, lft, rgt, sz, dp = _build_tree(x, np.random.default_rng([seed, tree]), max_depth)
+        return pd.DataFrame([{"seed": seed, "tree": tree, "psi": len(x), "feature": f, "threshold": t,
+                              "left": lft, "right": rgt, "size": sz, "depth": dp}])
 
     return build
 
@@ -174,21 +164,12 @@ def fit_forest(df: DataFrame, features: Sequence[str], trees: int = DEFAULT_TREE
                key: str = "post_id") -> DataFrame:
     """Fit one forest per seed on the (already scaled) feature columns; one row per tree.
 
-    The bounded pool (see ``tree_pool``) is collected once, ordered by key, and broadcast; each
-    tree takes ``psi`` pool rows without replacement from a generator seeded with
-    ``(seed, tree)``, so the forest does not depend on how the data is split. The trees are
-    built in parallel tasks, one batch of tree ids per partition.
+    Rows are drawn by hashes of their key (see ``tree_rows``), so the forest does not depend on
+    how the data is split. The trees are built in parallel, each in a group of its own.
     """
-    spark = df.sparkSession
-    ship_package(spark)
-    seeds = list(seeds)
-    pool, psi = tree_pool(df, features, sample_size, seeds[0], key)
-    local = pool.toPandas().sort_values(key, kind="mergesort")
-    shared = spark.sparkContext.broadcast(np.ascontiguousarray(local[list(features)].to_numpy(dtype=np.float64)))
-    jobs = len(seeds) * trees
-    parts = max(1, min(jobs, 4 * spark.sparkContext.defaultParallelism))
-    return spark.range(0, jobs, 1, parts).mapInPandas(
-        _tree_builder(shared, psi, seeds, trees), FOREST_SCHEMA)
+    ship_package(df.sparkSession)
+    rows, psi = tree_rows(df, features, trees, sample_size, list(seeds), key)
+    return rows.groupBy("seed", "tree").applyInPandas(_tree_builder(list(features), psi, key), FOREST_SCHEMA)
 
 
 def node_table(forest: DataFrame) -> DataFrame:

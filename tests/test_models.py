@@ -75,13 +75,16 @@ def test_forest_finds_planted_outliers_and_is_split_proof(spark):
     assert np.allclose(a["raw_score"].to_numpy(), c["raw_score"].to_numpy())
 
 
-def test_tree_pool_is_bounded_by_psi_not_by_rows(spark):
+def test_trees_draw_from_the_whole_table(spark):
     pdf, _ = _blobs(n=20000, outliers=0)
     df = spark.createDataFrame(pdf)
-    pool, psi = IF.tree_pool(df, ["f0", "f1"], sample_size=32, seed=42)
+    rows, psi = IF.tree_rows(df, ["f0", "f1"], trees=300, sample_size=32, seeds=[42])
     assert psi == 32
-    size = pool.count()
-    assert 0.8 * IF.POOL_SAMPLES * psi < size < 1.2 * IF.POOL_SAMPLES * psi
+    drawn = rows.select("post_id", "tree").toPandas()
+    assert not drawn.duplicated().any() and drawn["tree"].nunique() == 300
+    assert drawn.groupby("tree").size().min() >= 32 and len(drawn) < 4 * 300 * 32
+    assert drawn["post_id"].nunique() > 10_000  # far more posts than any one tree holds
+    assert abs(drawn["post_id"].mean() / pdf["post_id"].mean() - 1) < 0.05
     forest = IF.fit_forest(df, ["f0", "f1"], trees=8, sample_size=32, seeds=[42, 7]).toPandas()
     assert len(forest) == 16 and (forest["psi"] == 32).all()
     assert all(s[0] == 32 for s in forest["size"])
