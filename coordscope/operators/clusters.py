@@ -8,6 +8,8 @@ joined back by broadcast after their size is checked.
 
 from __future__ import annotations
 
+from statistics import median
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -242,10 +244,9 @@ def mean_score_map(clustered: DataFrame) -> DataFrame:
 
 def manipulation_clusters(clustered: DataFrame) -> DataFrame:
     """Real clusters whose mean score is below the median of all cluster means (noise included)."""
-    means = cluster_means(clustered)
-    median = means.agg(F.percentile("cluster_mean_score", 0.5)).first()[0]
-    if median is None:
-        return means.select(F.col("cluster").cast("int"), "posts", F.col("cluster_mean_score").alias("mean_score")).limit(0)
-    return means.where((F.col("cluster") >= 0) & (F.col("cluster_mean_score") < F.lit(median))).select(
-        F.col("cluster").cast("int").alias("cluster"), "posts", F.col("cluster_mean_score").alias("mean_score")
-    )
+    # Computed once: a mean summed again in another order can differ from itself in the last digit.
+    means = [(int(r["cluster"]), int(r["posts"]), r["cluster_mean_score"])
+             for r in cluster_means(clustered).select("cluster", "posts", "cluster_mean_score").dropna().collect()]
+    middle = median(m for _, _, m in means) if means else 0.0
+    return clustered.sparkSession.createDataFrame([m for m in means if m[0] >= 0 and m[2] < middle],
+                                                  "cluster int, posts bigint, mean_score double")

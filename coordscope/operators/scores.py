@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coordscope.functions import posts as P
+from coordscope.functions.text import strip_ws
 from coordscope.operators import ranks
 from coordscope.operators.authors import AUTHOR_FEATURES
 from coordscope.operators.stats import dbl, percentiles
@@ -242,8 +243,9 @@ def author_rank(author_table: DataFrame, author: str) -> DataFrame:
     if me is None:
         return author_table.sparkSession.createDataFrame([], schema)
     mine = me[0]
-    row = author_table.agg(F.count(F.lit(1)).alias("n"),
-                           F.sum(F.when(F.col("mean_organic_score") <= F.lit(mine), 1).otherwise(0)).alias("k")).first()
+    # Rounded, since equal means summed in another order can differ in the last digit.
+    below = F.round("mean_organic_score", ORDER_PLACES) <= F.round(F.lit(mine), ORDER_PLACES)
+    row = author_table.agg(F.count(F.lit(1)).alias("n"), F.count_if(below).alias("k")).first()
     return author_table.sparkSession.createDataFrame(
         [(author, float(mine), int(row["k"]), 100.0 * row["k"] / row["n"])], schema
     )
@@ -282,7 +284,7 @@ def author_lookup(scored: DataFrame, watchlist: DataFrame) -> DataFrame:
     characters for every distinct prefix length, so there is no pairing of all authors with all
     prefixes.
     """
-    prefixes = watchlist.select("watch_id", F.lower(F.trim("author_prefix")).alias("author_prefix"))
+    prefixes = watchlist.select("watch_id", F.lower(strip_ws("author_prefix")).alias("author_prefix"))
     lengths = [r[0] for r in prefixes.select(F.length("author_prefix")).distinct().collect() if r[0]]
     stats = (
         scored.where(P.is_real_author("author_hash"))
@@ -292,7 +294,8 @@ def author_lookup(scored: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
     keys = F.array(*[F.struct(F.lit(n).alias("len"), F.substring(F.lower("author_hash"), 1, n).alias("head"))
                      for n in sorted(lengths)]) if lengths else F.array()
-    heads = stats.select("*", F.explode(keys).alias("k")).select("*", "k.head").drop("k")
+    heads = (stats.select("*", F.explode(keys).alias("k")).where(F.length("k.head") == F.col("k.len"))
+             .select("*", "k.head").drop("k"))
     small = prefixes.count() <= MAX_BROADCAST_PREFIXES
     return heads.join(F.broadcast(prefixes) if small else prefixes, heads["head"] == prefixes["author_prefix"]).select(
         "watch_id", "author_prefix", "author_hash", "posts", "min_score", "max_score", "mean_score"

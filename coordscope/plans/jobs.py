@@ -323,7 +323,8 @@ def inference_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Score the submitted texts in one batch."""
+    """Score the submitted texts in one batch, after fitting the text scorer if it is new to these posts."""
+    SCR.inference_model(spark, folder)
     return SCR.score_batch(spark, folder)
 
 

@@ -84,9 +84,12 @@ def inference_model(spark: SparkSession, folder: str) -> DataFrame:
               "trees bigint, psi bigint")
 
 def score_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Score the folder's submitted texts; predictions are also written as CSV with header."""
+    """Score the folder's submitted texts; predictions are also written as CSV with header.
+
+    Uses the text model fitted by ``inference_model`` and fails if there is none.
+    """
     t = PostTables(spark, folder)
-    model = TR.text_model(spark, folder)
+    model = require_model(TR.load_text_model(spark, folder))
     texts = INF.texts_of(t.incoming)
     predictions = score_texts(spark, texts, model, t.dup, t.kw)
     path = artifacts.write_table(predictions, t.base("predictions"))

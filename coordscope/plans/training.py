@@ -96,6 +96,19 @@ def text_model(spark: SparkSession, folder: str, trees: int = IF.DEFAULT_TREES,
     return _fit(spark, t, "text_model", INF.TEXT_FEATURES, INF.TEXT_LOG1P, trees, sample_size, seed, rebuild)
 
 
+def load_text_model(spark: SparkSession, folder: str, trees: int = IF.DEFAULT_TREES,
+                    sample_size: int = IF.DEFAULT_SAMPLE, seed: int = IF.DEFAULT_SEED) -> ForestModel | None:
+    """The text scorer fitted earlier on the folder's posts, or None; fits nothing."""
+    t = PostTables(spark, folder)
+    parts = [artifacts.latest_version(spark, t.base(f"text_model_{name}"))
+             for name in ("scaler", f"forest_{trees}_{sample_size}_{seed}", f"bounds_{trees}_{sample_size}_{seed}")]
+    if None in parts:
+        return None
+    scaler, forest, bounds = (spark.read.parquet(p) for p in parts)
+    limits = bounds.first()
+    return ForestModel(INF.TEXT_FEATURES, INF.TEXT_LOG1P, SC.scaler_values(scaler), forest, limits["lo"], limits["hi"])
+
+
 def post_scores(spark: SparkSession, folder: str, **model_args) -> DataFrame:
     """Organic score per post; also writes the author score table (parquet and CSV) and the 1000
     lowest authors (CSV)."""

@@ -30,7 +30,8 @@ TEXT_COLUMN_CANDIDATES = ["text", "metin", "content", "body", "post", "message",
 
 
 def read_incoming(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(INCOMING_SCHEMA).parquet(path)
+    """The submitted batch with the columns it is stored with, so its text column can be found."""
+    return spark.read.parquet(path)
 
 
 def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
