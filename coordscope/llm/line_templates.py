@@ -12,29 +12,44 @@ a third of all documents share costs one row per task in each shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coordscope.artifacts import is_small
 from coordscope.llm.common import settle
 
 FIELD = "<*>"
+BROADCAST_BYTES = 16 << 20  # written size up to which a table is sent to all tasks; larger ones are joined by shuffle
 
 
-def recurring_lines(lines: DataFrame, depth: int = 3, min_docs: int = 10, min_words: int = 3, min_fixed: float = 0.7) -> DataFrame:
-    """(leaf, line, template, keep_id, template_docs) for the lines of recurring templates.
+def _small_side(df: DataFrame, name: str) -> DataFrame:
+    written = settle(df, name)
+    return F.broadcast(written) if is_small(df.sparkSession, written, BROADCAST_BYTES) else written
+
+
+def _masked(line: Column) -> Column:
+    """The line's words separated by one space, words with digits as variable fields."""
+    spaced = F.when(line.rlike(r"\s\s|[\t\r\f]"), F.regexp_replace(line, r"\s+", " ")).otherwise(line)
+    return F.trim(F.when(line.rlike("[0-9]"), F.regexp_replace(spaced, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*", FIELD)).otherwise(spaced))
+
+
+def recurring_lines(lines: DataFrame, depth: int = 4, min_docs: int = 10, min_words: int = 3, min_fixed: float = 0.7) -> DataFrame:
+    """(leaf, line, template, keep_id, template_docs) for the lines of recurring templates, ``line`` as its XXH64.
 
     ``lines`` has columns doc, id, leaf, line (words separated by one space). A template recurs
     when at least ``min_docs`` documents have it, and counts if it has ``min_words`` words or more of which a share of
     ``min_fixed`` is fixed. ``keep_id`` is the smallest id among its documents.
     """
     distinct = lines.groupBy("leaf", "line").agg(F.countDistinct("doc").alias("docs"), F.min("id").alias("first_id"))
-    words = distinct.select("leaf", "line", "docs", "first_id", F.posexplode(F.split("line", " ")).alias("at", "word"))
+    # One row per word from here on, so the line itself is carried as a hash.
+    words = (distinct.withColumn("words", F.split("line", " ")).withColumn("line", F.xxhash64("line"))
+             .select("leaf", "line", "docs", "first_id", F.posexplode("words").alias("at", "word")))
     fixed = (words.groupBy("leaf", "at", "word").agg(F.sum("docs").alias("support"))
              .where((F.col("support") >= min_docs) | (F.col("at") < depth)).where(F.col("word") != FIELD)
              .select("leaf", "at", "word", F.lit(True).alias("fixed")))
     templates = (words.join(fixed, ["leaf", "at", "word"], "left")
-                 .groupBy("leaf", "line")
-                 .agg(F.first("docs").alias("docs"), F.first("first_id").alias("first_id"), F.count("fixed").alias("kept"), F.count("*").alias("n"),
+                 .groupBy("leaf", "line", "docs", "first_id")
+                 .agg(F.count("fixed").alias("kept"), F.count("*").alias("n"),
                       F.array_sort(F.collect_list(F.struct("at", F.when(F.col("fixed"), F.col("word")).otherwise(FIELD).alias("word"))))
                       .alias("parts"))
                  .where((F.col("n") >= min_words) & (F.col("kept") >= F.greatest(F.lit(min_words), min_fixed * F.col("n"))))
@@ -44,7 +59,7 @@ def recurring_lines(lines: DataFrame, depth: int = 3, min_docs: int = 10, min_wo
     return templates.join(recurring, ["leaf", "template"]).select("leaf", "line", "template", "keep_id", "template_docs")
 
 
-def drop_recurring_lines(docs: DataFrame, depth: int = 3, min_docs: int = 10, min_words: int = 3, min_fixed: float = 0.7,
+def drop_recurring_lines(docs: DataFrame, depth: int = 4, min_docs: int = 10, min_words: int = 3, min_fixed: float = 0.7,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, text, n_lines, n_dropped) of each document without its boilerplate lines.
 
@@ -53,16 +68,17 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 3, min_docs: int = 10, mi
     ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("doc", F.xxhash64("id", "text"))
-    plain = F.trim(F.regexp_replace(F.regexp_replace("line", r"\S*[0-9]\S*", FIELD), r"\s+", " "))
-    lines = (rows.select("id", "doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .select("id", "doc", "line_no", plain.alias("line")).where("line <> ''")
-             .withColumn("words", F.split("line", " ")).where(F.size("words") >= min_words)
+    split = F.transform(F.transform(F.split("text", "\n"), _masked),
+                        lambda line: F.struct(line.alias("line"), F.split(line, " ").alias("words")))
+    lines = (rows.select("id", "doc", F.posexplode(split).alias("line_no", "found")).select("id", "doc", "line_no", "found.*")
+             .where(F.size("words") >= min_words)
              .select("id", "doc", "line_no", "line", F.xxhash64(F.size("words"), F.slice("words", 1, depth)).alias("leaf")))
-    reached = lines.groupBy("leaf").agg(F.countDistinct("doc").alias("docs")).where(F.col("docs") >= min_docs).select("leaf")
+    reached = _small_side(lines.groupBy("leaf").agg(F.countDistinct("doc").alias("docs")).where(F.col("docs") >= min_docs)
+                          .select("leaf"), "leaves")
     candidates = settle(lines.join(reached, "leaf", "left_semi"), "lines")
     found = recurring_lines(candidates, depth, min_docs, min_words, min_fixed)
-    dropped = (candidates.join(found, ["leaf", "line"]).where(~F.col("id").eqNullSafe(F.col("keep_id")))
-               .groupBy("doc").agg(F.collect_set("line_no").alias("dropped")))
+    dropped = _small_side(candidates.withColumn("line", F.xxhash64("line")).join(found, ["leaf", "line"]).where(~F.col("id").eqNullSafe(F.col("keep_id")))
+                          .groupBy("doc").agg(F.collect_set("line_no").alias("dropped")), "dropped")
     kept = F.filter(F.split("text", "\n"), lambda line, i: F.col("dropped").isNull() | ~F.array_contains("dropped", i))
     return rows.join(dropped, "doc", "left").select(
         "id", F.array_join(kept, "\n").alias("text"),

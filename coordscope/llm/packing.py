@@ -26,7 +26,6 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -35,7 +34,7 @@ from coordscope.llm.common import settle
 from coordscope.llm.token_counts import byte_symbols
 from coordscope.session import ship_package
 
-REMEMBERED = 1 << 20
+REMEMBERED = 400_000
 SEPARATOR = 0  # id that ends every document
 # Western European letters, then ASCII marks other than ' and <, which can start or join a word.
 SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:;=-@\[-`{-~]*)")
@@ -246,20 +245,6 @@ def _places(planned: list[Sequences]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["length", "first", "sequence", "offset"]).sort_values(["length", "first"])
 
 
-def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Append the task's number and each piece's number among the task's pieces of its length."""
-    block = TaskContext.get().partitionId()
-    seen: dict[int, int] = defaultdict(int)
-    for batch in batches:
-        numbers = []
-        for length in batch.column("length").to_pylist():
-            numbers.append(seen[length])
-            seen[length] += 1
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns, pa.array([block] * batch.num_rows, pa.int32()), pa.array(numbers, pa.int64())],
-            names=[*batch.schema.names, "_block", "_number"])
-
-
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` of 1 to ``capacity``.
 
@@ -267,9 +252,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     sequence the pieces follow each other without gaps from offset 0. An empty table gives an
     empty result.
     """
-    ship_package(pieces.sparkSession)
-    schema = ", ".join(f"`{n}` {t}" for n, t in pieces.dtypes)
-    written = settle(pieces.mapInArrow(_number, f"{schema}, _block int, _number long"), "pieces")
+    # Row ids, and with them the tasks' numbers, are fixed once the pieces are written.
+    written = settle(pieces.withColumn("_row", F.monotonically_increasing_id()).withColumn("_block", F.spark_partition_id()), "pieces")
     blocks = written.groupBy("length", "_block").agg(F.count("*").alias("n"))
     lengths = {r["length"]: r["n"] for r in blocks.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     places = _places(plan_sequences(lengths, capacity))
@@ -285,6 +269,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     before = blocks.select("length", "_block", (F.sum("n").over(Window.partitionBy("length").orderBy("_block")) - F.col("n"))
                            .alias("_before"))
-    return (written.join(before, ["length", "_block"])
+    number = F.row_number().over(Window.partitionBy("length", "_block").orderBy("_row")) - 1
+    return (written.withColumn("_number", number).join(before, ["length", "_block"])
             .withColumn("_place", place("length", F.col("_before") + F.col("_number")))
             .select(*pieces.columns, "_place.sequence_id", "_place.offset"))
