@@ -70,16 +70,13 @@ def null_profile(raw: DataFrame) -> DataFrame:
     return _explode(structs, row)
 
 
-def value_counts(df: DataFrame, columns: Sequence[str], as_double: Sequence[str] = ()) -> DataFrame:
-    """Per column and non-null value: count and share of the column's non-null rows.
-
-    Columns in ``as_double`` are read as doubles before they are turned into strings.
-    """
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column and non-null value: count and share of the column's non-null rows."""
     pairs = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
-                (dbl(c) if c in as_double else F.col(c)).cast("string").alias("value"),
+                F.col(c).cast("string").alias("value"),
             )
             for c in columns
         ]

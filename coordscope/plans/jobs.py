@@ -237,7 +237,7 @@ def feature_describe(spark: SparkSession, folder: str) -> DataFrame:
 def value_counts(spark: SparkSession, folder: str) -> DataFrame:
     binary = ["sentiment_extreme", "is_duplicate", "has_author"]
     columns = binary + ["language", "main_emotion", "primary_theme", "domain"]
-    return PR.value_counts(PostTables(spark, folder).post_features, columns, as_double=binary)
+    return PR.value_counts(PostTables(spark, folder).post_features, columns)
 
 
 def histogram(spark: SparkSession, folder: str, bins: int = 60, clip: bool = False) -> DataFrame:
