@@ -30,6 +30,15 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """Deal the rows of an aggregate anew before it is joined back to the rows it sums up.
+
+    Otherwise the join takes over the partitioning of the aggregate, and adaptive execution can't
+    split a key that holds a large share of the rows.
+    """
+    return totals.hint("rebalance")
+
+
 def fold_of(id_col: str, folds: int) -> Column:
     """Fold 0 .. folds-1 of a row: CRC-32 of its id as text, modulo ``folds``; null ids give null."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coordscope.llm.common import settle
+from coordscope.llm.common import settle, splittable
 from coordscope.llm.components import components
 from coordscope.session import ship_package
 
@@ -144,7 +144,7 @@ def linked_prints(prints: DataFrame, max_bits: int) -> DataFrame:
     # First pass: each bucket's members against its smallest member.
     members = keyed(prints.repartition(tasks))
     hubs = members.groupBy("key").agg(F.min("print").alias("print"), F.count("*").alias("n")).where("n > 1")
-    near_hub = (members.alias("l").join(hubs.alias("r"), "key").where(_close(max_bits))
+    near_hub = (members.alias("l").join(splittable(hubs).alias("r"), "key").where(_close(max_bits))
                 .select(F.col("l.print").alias("a"), F.col("r.print").alias("b")))
     first = components(near_hub)
 
@@ -152,14 +152,14 @@ def linked_prints(prints: DataFrame, max_bits: int) -> DataFrame:
     # is the bucket's main one, and its members are never compared with each other.
     sizes = first.groupBy("component").agg(F.count("*").alias("size"))
     grouped = settle(
-        prints.join(first.join(sizes, "component").withColumnRenamed("node", "print"), "print", "left")
+        prints.join(first.join(splittable(sizes), "component").withColumnRenamed("node", "print"), "print", "left")
         .select("print", F.coalesce("component", "print").alias("group"), F.coalesce("size", F.lit(1)).alias("size")),
         "prints")
     members = keyed(grouped.repartition(tasks))
     mixed = (members.groupBy("key")
              .agg(F.max(F.struct("size", "group")).alias("main"), F.min("group").alias("low"), F.max("group").alias("high"))
              .where("low <> high").select("key", F.col("main.group").alias("main")))
-    apart = members.join(mixed, "key").select("key", "print", "group", "main")
+    apart = members.join(splittable(mixed), "key").select("key", "print", "group", "main")
     pairs = (apart.where("group <> main").alias("l").join(apart.alias("r"), "key")
              .where(F.col("l.group") != F.col("r.group"))
              .where((F.col("r.group") == F.col("r.main")) | (F.col("l.print") < F.col("r.print")))
@@ -185,7 +185,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4,
     linked = linked_prints(prints.select("print"), max_bits).withColumnRenamed("node", "print")
     nodes = prints.join(linked, "print", "left").withColumn("component", F.coalesce("component", "print"))
     lowest = nodes.groupBy("component").agg(F.min("first").alias("lowest"))
-    named = nodes.join(lowest, "component").select("print", "lowest")
+    named = nodes.join(splittable(lowest), "component").select("print", "lowest")
     return documents.join(named, "print").select(
         "id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("lowest").alias("component"))
 
