@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coordscope.session import work_dir
 
@@ -46,15 +47,22 @@ def size_bytes(spark: SparkSession, path: str) -> int:
 
 
 def input_key(spark: SparkSession, *paths: str) -> str:
-    """Short digest naming the input tables by path, size and modification time."""
+    """Short digest naming the input tables by the path, size and modification time of their files.
+
+    The files of a folder are listed by Spark, without reading them; folders themselves have no
+    reliable time on object stores.
+    """
     digest = hashlib.sha1()
     for path in paths:
         fs, hpath = _fs(spark, path)
         status = fs.getFileStatus(hpath)
         qualified = str(fs.makeQualified(hpath))
-        digest.update(f"{qualified}|{status.getLen()}|{status.getModificationTime()}|".encode())
         if status.isDirectory():
-            digest.update(str(fs.getContentSummary(hpath).getLength()).encode())
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            state = tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+        else:
+            state = (status.getLen(), status.getModificationTime())
+        digest.update(f"{qualified}|{state}|".encode())
     return digest.hexdigest()[:16]
 
 
@@ -95,13 +103,6 @@ def write_table(df: DataFrame, base: str, fmt: str = "parquet", **options: str)
     return path
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
-    reader = spark.read.format(fmt)
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.load(path)
-
-
 def build_or_reuse(
     spark: SparkSession,
     base: str,
@@ -124,6 +125,9 @@ def is_small(spark: SparkSession, df: DataFrame, limit_bytes: int = DEFAULT_BROA
     Only frames read straight from written tables have a known size; anything else is not small.
     """
     files = df.inputFiles()
-    if not files:
-        return False
-    return sum(size_bytes(spark, f) for f in files) <= limit_bytes
+    total = 0
+    for file in files:
+        total += size_bytes(spark, file)
+        if total > limit_bytes:
+            return False
+    return bool(files)

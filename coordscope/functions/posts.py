@@ -63,8 +63,3 @@ def sentiment_extreme(sentiment: Column | str) -> Column:
     """1 when |sentiment| > 0.8 with both sides 32-bit floats (a stored 0.8 is not extreme)."""
     s = sentiment_filled(sentiment)
     return F.when(F.abs(s) > F.lit(SENTIMENT_EXTREME).cast("float"), 1).otherwise(0).cast("int")
-
-
-def epoch_seconds(ts: Column | str) -> Column:
-    """Seconds since the epoch with microsecond precision, as double."""
-    return F.unix_micros(_c(ts)) / 1e6

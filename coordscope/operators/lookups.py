@@ -45,18 +45,6 @@ def kw_lookup(posts: DataFrame) -> DataFrame:
     )
 
 
-def build_lookups(spark: SparkSession, posts: DataFrame, posts_path: str,
-                  rebuild: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Write (or reuse the written) duplicate and keyword lookups of a post table."""
-    dup = artifacts.build_or_reuse(
-        spark, artifacts.artifact_base(spark, "dup_lookup", posts_path), lambda: dup_lookup(posts), rebuild
-    )
-    kw = artifacts.build_or_reuse(
-        spark, artifacts.artifact_base(spark, "kw_lookup", posts_path), lambda: kw_lookup(posts), rebuild
-    )
-    return dup, kw
-
-
 def attach_count(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str, count: str,
                  spark: SparkSession | None = None) -> DataFrame:
     """Left-join a lookup count onto ``df`` by ``key``; a missing key gives 0.

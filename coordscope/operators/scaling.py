@@ -42,14 +42,6 @@ def clean_matrix(df: DataFrame, features: Sequence[str], keep: Sequence[str] = (
     return df.select(*keep, *[clean(c).alias(c) for c in features])
 
 
-def log1p_matrix(df: DataFrame, features: Sequence[str], log_features: Sequence[str] = LOG1P_FEATURES,
-                 keep: Sequence[str] = ("post_id",)) -> DataFrame:
-    """ln(1 + x) on the listed count features; the others pass unchanged as doubles."""
-    return df.select(
-        *keep, *[(F.log1p(dbl(c)) if c in log_features else dbl(c)).alias(c) for c in features]
-    )
-
-
 def prepare_matrix(df: DataFrame, features: Sequence[str], log_features: Sequence[str] = LOG1P_FEATURES,
                    keep: Sequence[str] = ("post_id",)) -> DataFrame:
     """Clean then log-transform in one projection."""

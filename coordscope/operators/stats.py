@@ -18,23 +18,3 @@ def percentiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -
 
     values = series_percentiles(df, [dbl(c) for c in columns], probs)
     return dict(zip(columns, values))
-
-
-def long_rows(row_values: dict[str, dict[str, object]], key: str, stats: Sequence[str]) -> Column:
-    """An array of structs ``(key, stat...)`` built from column expressions, one per key value."""
-    return F.array(
-        *[
-            F.struct(F.lit(k).alias(key), *[F.lit(v[s]).alias(s) if not isinstance(v[s], Column) else v[s].alias(s)
-                                           for s in stats])
-            for k, v in row_values.items()
-        ]
-    )
-
-
-def explode_structs(df: DataFrame, array_col: Column) -> DataFrame:
-    return df.select(F.explode(array_col).alias("__r")).select("__r.*")
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, null when den is 0 or null."""
-    return F.try_divide(num, den)

@@ -42,39 +42,38 @@ def scan_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     t = PostTables(spark, folder)
-    df = S.distinct_posts(t.raw)
-    ts = P.parse_timestamp("date")
-    return df.select("post_id", ts.alias("ts"), (F.col("date").isNotNull() & ts.isNull()).alias("bad_date"))
+    df = t.posts
+    return df.select("post_id", "ts", (F.col("date").isNotNull() & F.col("ts").isNull()).alias("bad_date"))
 
 
 def domain_parse(spark: SparkSession, folder: str) -> DataFrame:
-    df = S.distinct_posts(PostTables(spark, folder).raw)
-    return df.select("post_id", P.domain("url").alias("domain"))
+    df = PostTables(spark, folder).posts
+    return df.select("post_id", "domain")
 
 
 def has_author(spark: SparkSession, folder: str) -> DataFrame:
-    df = S.distinct_posts(PostTables(spark, folder).raw)
-    return df.select("post_id", P.has_author("author_hash").alias("has_author"))
+    df = PostTables(spark, folder).posts
+    return df.select("post_id", "has_author")
 
 
 def post_text_len(spark: SparkSession, folder: str) -> DataFrame:
-    df = S.distinct_posts(PostTables(spark, folder).raw)
+    df = PostTables(spark, folder).posts
     return df.select("post_id", X.text_len("original_text").alias("text_len"))
 
 
 def post_kw_count(spark: SparkSession, folder: str) -> DataFrame:
-    df = S.distinct_posts(PostTables(spark, folder).raw)
+    df = PostTables(spark, folder).posts
     return df.select("post_id", X.kw_count("english_keywords").alias("kw_count"))
 
 
 def post_kw_density(spark: SparkSession, folder: str) -> DataFrame:
-    df = S.distinct_posts(PostTables(spark, folder).raw)
+    df = PostTables(spark, folder).posts
     density = X.kw_count("english_keywords") / (X.text_len("original_text") + 1)
     return df.select("post_id", density.cast("double").alias("kw_density"))
 
 
 def sentiment_extreme(spark: SparkSession, folder: str) -> DataFrame:
-    df = S.distinct_posts(PostTables(spark, folder).raw)
+    df = PostTables(spark, folder).posts
     return df.select(
         "post_id",
         P.sentiment_filled("sentiment").alias("sentiment"),
@@ -83,12 +82,12 @@ def sentiment_extreme(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_hash(spark: SparkSession, folder: str) -> DataFrame:
-    df = S.distinct_posts(PostTables(spark, folder).raw)
+    df = PostTables(spark, folder).posts
     return df.select("post_id", X.text_hash("original_text").alias("text_hash"))
 
 
 def kw_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
-    df = S.distinct_posts(PostTables(spark, folder).raw)
+    df = PostTables(spark, folder).posts
     return df.select("post_id", X.kw_fingerprint("english_keywords").alias("kw_fingerprint"))
 
 
@@ -107,7 +106,7 @@ def kw_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_dup_lookup(spark: SparkSession, folder: str) -> DataFrame:
     t = PostTables(spark, folder)
-    df = S.distinct_posts(t.raw).select("post_id", X.text_hash("original_text").alias("text_hash"))
+    df = t.posts.select("post_id", X.text_hash("original_text").alias("text_hash"))
     df = lookups.attach_count(df, t.dup, "text_hash", "text_hash", "cross_author_dup_count", spark)
     return df.select(
         "post_id",
@@ -119,7 +118,7 @@ def join_dup_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_kw_lookup(spark: SparkSession, folder: str) -> DataFrame:
     t = PostTables(spark, folder)
-    df = S.distinct_posts(t.raw).select("post_id", X.kw_fingerprint("english_keywords").alias("kw_fingerprint"))
+    df = t.posts.select("post_id", X.kw_fingerprint("english_keywords").alias("kw_fingerprint"))
     df = lookups.attach_count(df, t.kw, "kw_fingerprint", "kw_fingerprint", "kw_fingerprint_shared", spark)
     return df.select("post_id", "kw_fingerprint", "kw_fingerprint_shared")
 
@@ -212,7 +211,7 @@ def sample_posts(spark: SparkSession, folder: str, frac: float = 0.1, seed: int
 
 
 def known_authors(spark: SparkSession, folder: str, min_posts: int = 3) -> DataFrame:
-    posts = S.distinct_posts(PostTables(spark, folder).raw)
+    posts = PostTables(spark, folder).posts
     return PR.known_authors(posts, min_posts).select(*S.STORED_COLUMNS)
 
 

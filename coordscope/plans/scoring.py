@@ -83,6 +83,7 @@ def inference_model(spark: SparkSession, folder: str) -> DataFrame:
         rows, "feature string, center double, scale double, log1p boolean, clip_lo double, clip_hi double, "
               "trees bigint, psi bigint")
 
+
 def score_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Score the folder's submitted texts; predictions are also written as CSV with header.
 
@@ -105,6 +106,9 @@ def score_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     t = PostTables(spark, folder)
     model = TR.text_model(spark, folder)
-    base = t.base("score_stream")
-    return ST.run_to_end(spark, t.path("incoming_texts"), model, t.dup, t.kw,
+    source = t.path("incoming_texts")
+    # A folder may gain files, which the stream then adds to its sink. A single file that changes is new input.
+    inputs = [t.posts_path, source] if artifacts.is_file(spark, source) else [t.posts_path]
+    base = artifacts.artifact_base(spark, "score_stream", *inputs)
+    return ST.run_to_end(spark, source, model, t.dup, t.kw,
                          f"{base}/sink", f"{base}/checkpoint")

@@ -44,10 +44,10 @@ class PostTables:
         return S.read_posts(self.spark, self.posts_path)
 
     @cached_property
-    def typed(self) -> DataFrame:
-        """The typed post table, written once per input; jobs read its columns back instead of
-        repeating the de-duplication shuffle over the raw scan. Counts of stored rows and
-        unreadable dates are observed while it is written (no extra pass)."""
+    def posts(self) -> DataFrame:
+        """One row per post with stored and typed columns, written once per input; jobs read its
+        columns back instead of repeating the de-duplication shuffle over the raw scan. Counts of
+        stored rows and unreadable dates are observed while it is written (no extra pass)."""
         metrics = Observation("posts_ingest")
         built = []
 
@@ -55,12 +55,17 @@ class PostTables:
             built.append(True)
             return S.typed_posts(self.raw.observe(metrics, *S.ingest_metrics()))
 
-        df = artifacts.build_or_reuse(self.spark, self.base("posts_typed"), build, self.rebuild)
+        df = artifacts.build_or_reuse(self.spark, self.base("posts"), build, self.rebuild)
         if built:
             m = metrics.get
             log.warning("posts stored: %d, with an unreadable date: %d", m["stored_rows"], m["bad_dates"])
         return df
 
+    @cached_property
+    def typed(self) -> DataFrame:
+        """The typed post table: times parsed, the text of the date left out."""
+        return self.posts.select(*S.TYPED_COLUMNS)
+
     @cached_property
     def dup(self) -> DataFrame:
         return artifacts.build_or_reuse(self.spark, self.base("dup_lookup"),

@@ -1,8 +1,9 @@
 """The post table: declared schema, typed load, de-duplication of re-delivered rows.
 
 The collector delivers some posts twice; the copies are equal in every column, so one row per
-``post_id`` is kept. De-duplication is a hash aggregation on ``post_id`` with map-side partial
-aggregation, so even a post repeated very many times costs one row per map task in the shuffle.
+``post_id`` is kept. De-duplication aggregates by ``post_id`` within each map task first, so even a post
+repeated very many times costs one row per map task in the shuffle. Both aggregations sort whole rows,
+which is why it is done once and its result written (see ``coordscope.plans.tables``).
 """
 
 from __future__ import annotations
@@ -94,8 +95,8 @@ def with_typed_columns(df: DataFrame) -> DataFrame:
 
 
 def typed_posts(raw: DataFrame) -> DataFrame:
-    """The typed post table: one row per post, time and domain parsed, author flagged."""
-    return with_typed_columns(distinct_posts(raw)).select(*TYPED_COLUMNS)
+    """One row per post: the typed columns (time and domain parsed, author flagged) and the text of the date."""
+    return with_typed_columns(distinct_posts(raw)).select(*TYPED_COLUMNS, "date")
 
 
 def ingest_metrics() -> list:

@@ -51,7 +51,7 @@ def _batch_writer(spark: SparkSession, model: TR.ForestModel, dup: DataFrame, kw
 
 
 def start(spark: SparkSession, source: str, model: TR.ForestModel, dup: DataFrame, kw: DataFrame,
-          sink: str, checkpoint: str, files_per_trigger: int = 1, available_now: bool = True):
+          sink: str, checkpoint: str, files_per_trigger: int = 1000, available_now: bool = True):
     """Start the scoring stream from a folder (or file glob) of submission parquet files."""
     reader = spark.readStream.schema(TX.INCOMING_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
     if artifacts.is_file(spark, source):
@@ -65,7 +65,7 @@ def start(spark: SparkSession, source: str, model: TR.ForestModel, dup: DataFram
 
 
 def run_to_end(spark: SparkSession, source: str, model: TR.ForestModel, dup: DataFrame, kw: DataFrame,
-               sink: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+               sink: str, checkpoint: str, files_per_trigger: int = 1000) -> DataFrame:
     """Process everything available now, then return the sink table."""
     query = start(spark, source, model, dup, kw, sink, checkpoint, files_per_trigger, True)
     query.awaitTermination()
