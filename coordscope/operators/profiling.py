@@ -309,8 +309,9 @@ def eda_summary(spark: SparkSession, typed: DataFrame, dup: DataFrame) -> DataFr
         F.count(F.lit(1)).alias("total_posts"),
         F.countDistinct(F.when(F.col("has_author") == 1, F.col("author_hash"))).alias("real_authors"),
         (100.0 * F.sum("has_author") / F.count(F.lit(1))).alias("has_author_pct"),
-        F.min("ts").alias("min_ts"),
-        F.max("ts").alias("max_ts"),
+        # As numbers: Python would turn times into its own local time zone.
+        F.unix_micros(F.min("ts")).alias("min_ts"),
+        F.unix_micros(F.max("ts")).alias("max_ts"),
     ).first()
     pairs = F.array(F.struct(F.lit("domain").alias("k"), F.col("domain").alias("v")),
                     F.struct(F.lit("language").alias("k"), F.col("language").alias("v")))
@@ -326,7 +327,7 @@ def eda_summary(spark: SparkSession, typed: DataFrame, dup: DataFrame) -> DataFr
     median_posts = percentiles(per_author, ["n"], [0.5])["n"][0]
     max_authors = dup.agg(F.max("cross_author_dup_count")).first()[0] or 0
     schema = (
-        "total_posts bigint, real_authors bigint, has_author_pct double, min_ts timestamp, max_ts timestamp, "
+        "total_posts bigint, real_authors bigint, has_author_pct double, min_ts bigint, max_ts bigint, "
         "top_domain string, top_domain_pct double, top_language string, top_language_pct double, "
         "median_posts_per_author double, max_authors_per_text bigint"
     )
@@ -337,7 +338,7 @@ def eda_summary(spark: SparkSession, typed: DataFrame, dup: DataFrame) -> DataFr
             None if median_posts is None else float(median_posts), int(max_authors),
         )],
         schema,
-    )
+    ).withColumns({c: F.timestamp_micros(c) for c in ("min_ts", "max_ts")})
 
 
 def table_profile(spark: SparkSession, stored: DataFrame, required: Sequence[str]) -> DataFrame:

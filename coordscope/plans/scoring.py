@@ -17,6 +17,7 @@ from coordscope import artifacts
 from coordscope.operators import inference as INF
 from coordscope.plans import training as TR
 from coordscope.plans.tables import PostTables
+from coordscope.sources import texts as TX
 
 log = logging.getLogger(__name__)
 
@@ -100,6 +101,20 @@ def score_batch(spark: SparkSession, folder: str) -> DataFrame:
     return written
 
 
+def score_csv(spark: SparkSession, folder: str, csv: str) -> DataFrame:
+    """Score an uploaded CSV file against the folder's posts; ``text_id`` numbers its rows.
+
+    The text column is found by name, else the first text column is taken. Uses the text model fitted by
+    ``inference_model`` and fails if there is none.
+    """
+    t = PostTables(spark, folder)
+    model = require_model(TR.load_text_model(spark, folder))
+    rows = TX.text_rows(TX.read_text_csv(spark, csv)).select(F.monotonically_increasing_id().alias("text_id"), "text")
+    # Written before they are scored, so that every later step sees the same numbers.
+    numbered = spark.read.parquet(artifacts.write_table(rows, t.base("uploads")))
+    return score_texts(spark, numbered, model, t.dup, t.kw)
+
+
 def score_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Score the folder's submissions as a stream (resumable from its checkpoint); the sink table."""
     from coordscope.streaming import score_stream as ST
