@@ -103,6 +103,23 @@ def write_table(df: DataFrame, base: str, fmt: str = "parquet", **options: str)
     return path
 
 
+def write_csv(df: DataFrame, base: str) -> str:
+    """Write ``df`` as CSV with a header; values come back unchanged, white space and line breaks included."""
+    return write_table(df, base, fmt="csv", header="true", escape='"', quoteAll="true",
+                       ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+
+
+def settle(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back.
+
+    Later steps start from the written files, so a lost executor costs no upstream work, and row
+    positions or partition numbers stored in the rows stay as they are.
+    """
+    spark = df.sparkSession
+    path = write_table(df, f"{work_dir(spark).rstrip('/')}/steps/{name}")
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def build_or_reuse(
     spark: SparkSession,
     base: str,

@@ -136,7 +136,7 @@ def unique_themes(typed: DataFrame) -> DataFrame:
 
 def duplicate_ratio(spark: SparkSession, typed: DataFrame, dup: DataFrame) -> DataFrame:
     """``(author_hash, posts, author_duplicate_ratio)``: share of posts whose text >1 authors share."""
-    df = real_author_posts(typed).withColumn("text_hash", X.text_hash("original_text"))
+    df = real_author_posts(typed).select("post_id", "author_hash", X.text_hash("original_text").alias("text_hash"))
     df = lookups.attach_count(df, dup, "text_hash", "text_hash", "cross_author_dup_count", spark)
     return df.groupBy("author_hash").agg(
         F.count(F.lit(1)).alias("posts"),
@@ -175,7 +175,8 @@ def mean_jaccard(typed: DataFrame, cap: int = JACCARD_CAP) -> DataFrame:
 
 def author_features(spark: SparkSession, typed: DataFrame, dup: DataFrame) -> DataFrame:
     """The six behaviour features per real author (one row per author)."""
-    real = real_author_posts(typed).withColumn("text_hash", X.text_hash("original_text"))
+    real = real_author_posts(typed).select("post_id", "author_hash", "ts", "sentiment", "primary_theme",
+                                           X.text_hash("original_text").alias("text_hash"))
     real = lookups.attach_count(real, dup, "text_hash", "text_hash", "cross_author_dup_count", spark)
     base = real.groupBy("author_hash").agg(
         *_rate_columns(),
@@ -198,17 +199,12 @@ def author_features(spark: SparkSession, typed: DataFrame, dup: DataFrame) -> Da
 def join_author_features(posts: DataFrame, features: DataFrame) -> DataFrame:
     """Attach the six author columns to each post; posts without a real author keep nulls.
 
-    Posts without a real author (the most frequent author value) bypass the shuffle join and are
-    unioned back, so the join never gathers them in one task.
+    Posts without a real author (the most frequent author value) are dealt over all tasks of the join.
     """
     cols = [F.col(c).cast("double").alias(c) for c in AUTHOR_FEATURES]
-    feats = features.select("author_hash", *cols)
-    real = posts.where(P.is_real_author("author_hash"))
-    other = posts.where(~F.coalesce(P.is_real_author("author_hash"), F.lit(False)))
-    joined = real.join(feats, "author_hash", "left")
-    for c in AUTHOR_FEATURES:
-        other = other.withColumn(c, F.lit(None).cast("double"))
-    return joined.unionByName(other)
+    feats = features.select(F.col("author_hash").alias("__key"), *cols)
+    keyed = posts.withColumn("__key", lookups.join_key(posts, "author_hash", P.is_real_author("author_hash")))
+    return keyed.join(feats, "__key", "left").drop("__key")
 
 
 def author_medians(features: DataFrame) -> dict[str, float]:

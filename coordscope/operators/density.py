@@ -26,9 +26,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coordscope import artifacts
 from coordscope.session import checkpoint_dir
 
 MIN_SAMPLES = 20
@@ -164,14 +165,19 @@ def fit(spark: SparkSession, post_cells: DataFrame, k: int, n: int,
     table = members.join(near, "cell", "left").select(
         "cell", "weight", (F.col("weight") >= min_samples).alias("dense"),
         F.coalesce("cluster", "near_cluster", F.lit(-1)).cast("int").alias("cluster"))
-    top = F.max("weight").over(Window.partitionBy("cluster"))
-    return table.withColumn(
-        "strength", F.when(F.col("cluster") >= 0, (F.col("weight") / top)).otherwise(F.lit(0.0)).cast("float"))
+    heaviest = table.where("cluster >= 0").groupBy("cluster").agg(F.max("weight").alias("top"))
+    return table.join(F.broadcast(heaviest), "cluster", "left").select(
+        "cell", "weight", "dense", "cluster", F.coalesce(F.col("weight") / F.col("top"), F.lit(0.0)).cast("float").alias("strength"))
+
+
+def _lookup(cells: DataFrame, table: DataFrame) -> DataFrame:
+    """``cells``, taken from the written cell table, broadcast while that table is small."""
+    return F.broadcast(cells) if artifacts.is_small(table.sparkSession, table) else cells
 
 
 def assign(post_cells: DataFrame, table: DataFrame, key: str = "post_id") -> DataFrame:
     """``(key, cluster, cluster_prob)`` for every post; cells unknown to the table are noise."""
-    return post_cells.join(table.select("cell", "cluster", "strength"), "cell", "left").select(
+    return post_cells.join(_lookup(table.select("cell", "cluster", "strength"), table), "cell", "left").select(
         key,
         F.coalesce("cluster", F.lit(-1)).cast("int").alias("cluster"),
         F.coalesce("strength", F.lit(0.0)).cast("float").alias("cluster_prob"),
@@ -180,13 +186,13 @@ def assign(post_cells: DataFrame, table: DataFrame, key: str = "post_id") -> Dat
 
 def place(new_cells: DataFrame, table: DataFrame, k: int, key: str = "text_id") -> DataFrame:
     """Cluster of new points: their own cell's cluster, else the heaviest clustered face neighbour."""
-    own = new_cells.join(table.select("cell", "cluster"), "cell", "left")
+    own = new_cells.join(_lookup(table.select("cell", "cluster"), table), "cell", "left")
     clustered = table.where(F.col("cluster") >= 0).select(F.col("cell").alias("nb"), F.col("cluster").alias("nb_cluster"),
                                                           F.col("weight").alias("nb_weight"))
     near = (
         own.where(F.col("cluster").isNull() | (F.col("cluster") < 0))
         .select(key, F.explode(_neighbour_keys(k)).alias("nb"))
-        .join(clustered, "nb")
+        .join(_lookup(clustered, table), "nb")
         .groupBy(key).agg(F.max_by("nb_cluster", F.struct("nb_weight", "nb")).alias("near_cluster"))
     )
     return own.join(near, key, "left").select(

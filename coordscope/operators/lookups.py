@@ -9,7 +9,7 @@ accounts is spread over many tasks before it is counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coordscope import artifacts
@@ -45,45 +45,39 @@ def kw_lookup(posts: DataFrame) -> DataFrame:
     )
 
 
+def join_key(df: DataFrame, key: str, matchable: Column) -> Column:
+    """``key`` for a shuffle join of ``df``, with the rows that can't match dealt over all tasks.
+
+    Such rows often share the most frequent value ('' or null). They get a digest of their own
+    columns instead, marked so that it equals no hash.
+    """
+    return F.when(matchable, F.col(key)).otherwise(F.concat(F.lit("~"), F.xxhash64(*df.columns).cast("string")))
+
+
 def attach_count(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str, count: str,
                  spark: SparkSession | None = None) -> DataFrame:
     """Left-join a lookup count onto ``df`` by ``key``; a missing key gives 0.
 
-    A lookup whose files are small is broadcast (no shuffle of ``df``). Otherwise rows whose key
-    can never match ('' or null, often the most frequent value) bypass the shuffle join and are
-    unioned back, so they cannot pile up in one task.
+    A lookup whose files are small is broadcast (no shuffle of ``df``). Otherwise ``df`` is shuffled with
+    all its columns, so select only those that are needed before.
     """
     renamed = lookup.select(F.col(lookup_key).alias("__lk"), F.col(count).alias("__cnt"))
     if spark is not None and artifacts.is_small(spark, lookup):
         joined = df.join(F.broadcast(renamed), F.col(key) == F.col("__lk"), "left")
     else:
-        matchable = F.col(key).isNotNull() & (F.col(key) != "")
-        hit = df.where(matchable).join(renamed, F.col(key) == F.col("__lk"), "left")
-        miss = (
-            df.where(~F.coalesce(matchable, F.lit(False)))
-            .withColumn("__lk", F.lit(None).cast("string"))
-            .withColumn("__cnt", F.lit(None).cast("bigint"))
-        )
-        joined = hit.unionByName(miss)
+        keyed = df.withColumn("__key", join_key(df, key, F.col(key) != ""))
+        joined = keyed.join(renamed, F.col("__key") == F.col("__lk"), "left").drop("__key")
     return joined.withColumn(count, F.coalesce(F.col("__cnt"), F.lit(0)).cast("bigint")).drop("__lk", "__cnt")
 
 
-def with_copy_counts(spark: SparkSession, posts: DataFrame, dup: DataFrame, kw: DataFrame) -> DataFrame:
-    """Add ``text_hash``, ``kw_fingerprint`` and both lookup counts to a post frame."""
-    df = posts.withColumn("text_hash", X.text_hash("original_text")).withColumn(
-        "kw_fingerprint", X.kw_fingerprint("english_keywords")
-    )
-    df = attach_count(df, dup, "text_hash", "text_hash", "cross_author_dup_count", spark)
-    return attach_count(df, kw, "kw_fingerprint", "kw_fingerprint", "kw_fingerprint_shared", spark)
-
-
 def copied_text_authors(spark: SparkSession, typed: DataFrame, dup: DataFrame) -> DataFrame:
     """Real authors with at least one post whose exact text another account also posted.
 
     ``posts``, ``copied_posts``, ``copied_ratio`` and the largest number of authors sharing one of
     their copied texts (``max_sharing``).
     """
-    df = typed.where(F.col("has_author") == 1).withColumn("text_hash", X.text_hash("original_text"))
+    df = typed.where(F.col("has_author") == 1).select(
+        "post_id", "author_hash", X.text_hash("original_text").alias("text_hash"))
     df = attach_count(df, dup, "text_hash", "text_hash", "cross_author_dup_count", spark)
     copied = F.col("cross_author_dup_count") > 0
     return (

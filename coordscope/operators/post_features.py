@@ -33,17 +33,20 @@ ID_COLUMNS = ["post_id", "author_hash", "ts", "language", "domain", "main_emotio
 
 def post_level_features(spark: SparkSession, typed: DataFrame, dup: DataFrame, kw: DataFrame) -> DataFrame:
     """The nine post features (plus id columns) of each post of the typed table."""
-    df = lookups.with_copy_counts(spark, typed, dup, kw)
-    return df.select(
+    # Texts and keyword lists end here: the joins only carry their lengths and hashes.
+    df = typed.select(
         *ID_COLUMNS,
         X.text_len("original_text").alias("text_len"),
         X.kw_count("english_keywords").alias("kw_count"),
         P.sentiment_filled("sentiment").alias("sentiment"),
         P.sentiment_extreme("sentiment").alias("sentiment_extreme"),
         "has_author",
-        "cross_author_dup_count",
-        "kw_fingerprint_shared",
-    ).select(
+        X.text_hash("original_text").alias("text_hash"),
+        X.kw_fingerprint("english_keywords").alias("kw_fingerprint"),
+    )
+    df = lookups.attach_count(df, dup, "text_hash", "text_hash", "cross_author_dup_count", spark)
+    df = lookups.attach_count(df, kw, "kw_fingerprint", "kw_fingerprint", "kw_fingerprint_shared", spark)
+    return df.select(
         *ID_COLUMNS,
         "text_len",
         "kw_count",

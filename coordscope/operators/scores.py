@@ -56,6 +56,29 @@ def author_scores(scored: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
+def author_score_table(scored: DataFrame, features: DataFrame) -> DataFrame:
+    """Per real author: posts, mean, lowest and highest organic score, and the six author features."""
+    feats = features.select("author_hash", *[F.col(c).cast("double").alias(c) for c in AUTHOR_FEATURES])
+    totals = scored.where(P.is_real_author("author_hash")).groupBy("author_hash").agg(
+        F.count(F.lit(1)).alias("posts"), F.avg("organic_score").alias("mean_organic_score"),
+        F.min("organic_score").alias("min_score"), F.max("organic_score").alias("max_score"))
+    return totals.join(feats, "author_hash", "left").select(
+        "author_hash", "posts", "mean_organic_score", "min_score", "max_score", *AUTHOR_FEATURES)
+
+
+def spot_check(posts: DataFrame, scored: DataFrame, author_table: DataFrame, k: int = 50) -> DataFrame:
+    """All posts of the ``k`` authors with the lowest mean score (ties by hash), for reading by a person.
+
+    ``author_table`` must be a written table, so that its means are the same each time they are read.
+    """
+    order = ["mean_organic_score", "author_hash"]
+    top = author_table.select(*order).orderBy(*order).limit(k)
+    top = F.broadcast(top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")))
+    texts = posts.join(top.select("author_hash"), "author_hash", "left_semi").select("post_id", "ts", "url", "original_text")
+    return scored.select("post_id", "author_hash", "organic_score").join(top, "author_hash").join(texts, "post_id").select(
+        "rank", "author_hash", "mean_organic_score", "post_id", "organic_score", "ts", "url", "original_text")
+
+
 def top_bots(author_table: DataFrame, k: int = TOP_BOTS) -> DataFrame:
     """The ``k`` authors with the lowest mean score (ties by hash), ranked 1..k."""
     key = F.round("mean_organic_score", ORDER_PLACES)

@@ -53,49 +53,65 @@ def cluster_assign(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Posts with cluster, strength, organic score, language, domain and the nine features (written)."""
+    """Posts with cluster, strength, organic score, language, domain and the nine features (written once)."""
     t = PostTables(spark, folder)
-    assigned = cluster_assign(spark, folder)
-    scores = TR.post_scores(spark, folder).select("post_id", "organic_score")
-    df = (
-        t.post_features.select("post_id", "author_hash", "language", "domain", *C.CLUSTER_FEATURES)
-        .join(assigned, "post_id")
-        .join(scores, "post_id")
-        .select("post_id", "author_hash", "cluster", "cluster_prob", "organic_score", "language", "domain",
-                *C.CLUSTER_FEATURES)
-    )
-    path = artifacts.write_table(df, t.base("post_clusters"))
-    return spark.read.parquet(path)
-
-
-def cluster_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Summary of the fitted clusters (written as parquet and CSV): sizes, mean scores and
-    features, top shares."""
+
+    def build() -> DataFrame:
+        scores = TR.post_scores(spark, folder).select("post_id", "organic_score")
+        return (
+            t.post_features.select("post_id", "author_hash", "language", "domain", *C.CLUSTER_FEATURES)
+            .join(cluster_assign(spark, folder), "post_id")
+            .join(scores, "post_id")
+            .select("post_id", "author_hash", "cluster", "cluster_prob", "organic_score", "language", "domain",
+                    *C.CLUSTER_FEATURES)
+        )
+
+    return artifacts.build_or_reuse(spark, t.base("clustered_posts"), build)
+
+
+def post_cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, mean scores and features, and top shares of each fitted cluster, lowest mean score first.
+
+    Written once as parquet and CSV.
+    """
     t = PostTables(spark, folder)
-    summary = C.cluster_summary(post_clusters(spark, folder))
-    path = artifacts.write_table(summary, t.base("cluster_summary"))
-    written = spark.read.parquet(path)
-    # CSV has no map type: the two top-share maps are written as JSON objects there.
-    flat = written.withColumn("top_languages", F.to_json("top_languages")).withColumn("top_domains", F.to_json("top_domains"))
-    artifacts.write_table(flat, t.base("cluster_summary_csv"), fmt="csv", header="true", escape='"')
-    return written
+    summary = artifacts.build_or_reuse(spark, t.base("post_cluster_summary"),
+                                       lambda: C.cluster_summary(post_clusters(spark, folder)))
+    if artifacts.latest_version(spark, t.base("post_cluster_summary_csv")) is None:
+        # CSV has no map type: the two top-share maps are written as JSON objects there.
+        flat = summary.withColumn("top_languages", F.to_json("top_languages")).withColumn("top_domains", F.to_json("top_domains"))
+        artifacts.write_csv(flat, t.base("post_cluster_summary_csv"))
+    return summary.orderBy("mean_organic_score", "cluster")
 
 
-def text_cluster_label(spark: SparkSession, folder: str) -> DataFrame:
-    """Cluster of each submitted text, whether it is a manipulation cluster, and its mean score."""
+def place_texts(spark: SparkSession, folder: str, feats: DataFrame) -> DataFrame:
+    """``(text_id, cluster_id, is_manipulation_cluster, cluster_mean_organic)`` of texts with their features.
+
+    Uses the written clusters and fails if there are none. A manipulation cluster is a real one whose mean
+    score is below the median of all clusters' means, noise included. Noise has no mean.
+    """
     t = PostTables(spark, folder)
-    scaler, table = cluster_model(spark, folder)
-    feats = INF.text_features(spark, INF.texts_of(t.incoming), t.dup, t.kw)
+    parts = [artifacts.latest_version(spark, t.base(n)) for n in ("cluster_scaler", "density_cells", "post_cluster_summary")]
+    if None in parts:
+        raise FileNotFoundError("the post clusters are missing; fit them first (post_cluster_summary)")
+    scaler, table, summary = (spark.read.parquet(p) for p in parts)
     as_post = feats.select(
         "text_id", "text_len", "kw_count", "kw_density",
         F.lit(0.0).alias("sentiment"), F.lit(0).alias("sentiment_extreme"), "is_duplicate",
         F.lit(0).alias("has_author"), "cross_author_dup_count", "kw_fingerprint_shared")
-    new_cells = D.cells(_scaled(as_post, scaler, "text_id"), C.CLUSTER_FEATURES, key="text_id")
+    new_cells = D.cells(_scaled(as_post, SC.scaler_values(scaler), "text_id"), C.CLUSTER_FEATURES, key="text_id")
     placed = D.place(new_cells, table, len(C.CLUSTER_FEATURES))
-    clustered = post_clusters(spark, folder)
-    means = C.cluster_means(clustered).select("cluster", F.col("cluster_mean_score").alias("cluster_mean_organic"))
-    manip = C.manipulation_clusters(clustered).select("cluster", F.lit(True).alias("__m"))
-    info = means.join(manip, "cluster", "left").select(
-        "cluster", "cluster_mean_organic", F.coalesce("__m", F.lit(False)).alias("is_manipulation_cluster"))
+    middle = summary.agg(F.median("mean_organic_score")).first()[0]  # one row per cluster
+    info = summary.where("cluster >= 0").select(
+        "cluster", F.round("mean_organic_score", 3).alias("cluster_mean_organic"),
+        (F.col("mean_organic_score") < F.lit(middle)).alias("is_manipulation_cluster"))
     return placed.join(F.broadcast(info), "cluster", "left").select(
-        "text_id", F.col("cluster").alias("cluster_id"), "is_manipulation_cluster", "cluster_mean_organic")
+        "text_id", F.col("cluster").alias("cluster_id"),
+        F.coalesce("is_manipulation_cluster", F.lit(False)).alias("is_manipulation_cluster"), "cluster_mean_organic")
+
+
+def text_cluster_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of each submitted text, whether it is a manipulation cluster, and its mean score."""
+    t = PostTables(spark, folder)
+    post_cluster_summary(spark, folder)
+    return place_texts(spark, folder, INF.text_features(spark, INF.texts_of(t.incoming), t.dup, t.kw))

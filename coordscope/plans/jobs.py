@@ -19,6 +19,7 @@ from coordscope.operators import lookups
 from coordscope.operators import post_features as PF
 from coordscope.operators import profiling as PR
 from coordscope.operators import scaling as SC
+from coordscope.operators import waves as W
 from coordscope.plans import clustering as CL
 from coordscope.plans import scoring as SCR
 from coordscope.plans import stability as STB
@@ -26,6 +27,7 @@ from coordscope.plans import training as TR
 from coordscope.plans.tables import PostTables
 from coordscope.sources import posts as S
 from coordscope.sources import texts as TX
+from coordscope.streaming import copy_alerts as CA
 
 # ---------------------------------------------------------------- ingest and post-level columns
 
@@ -129,6 +131,23 @@ def copied_text_authors(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.copied_text_authors(spark, t.typed, t.dup)
 
 
+def copy_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """When several accounts posted the same text in quick succession."""
+    return W.copy_waves(PostTables(spark, folder).typed)
+
+
+def coordinated_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of accounts linked by posting the same texts within minutes."""
+    return W.coordinated_groups(PostTables(spark, folder).typed)
+
+
+def copy_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the posts as a stream and return an alert per text that more than ten accounts posted."""
+    t = PostTables(spark, folder)
+    base = t.base("copy_alerts")
+    return CA.run_to_end(spark, t.posts_path, f"{base}/sink", f"{base}/checkpoint")
+
+
 # ---------------------------------------------------------------- author features
 
 
@@ -327,6 +346,29 @@ def score_batch(spark: SparkSession, folder: str) -> DataFrame:
     return SCR.score_batch(spark, folder)
 
 
+def score_batch_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the submitted texts and place each in the post clusters, after fitting what is new to these posts."""
+    SCR.inference_model(spark, folder)
+    CL.post_cluster_summary(spark, folder)
+    return SCR.score_batch(spark, folder, with_clusters=True)
+
+
+def score_new_posts(spark: SparkSession, folder: str, since: str = "2026-03-11 00:00:00") -> DataFrame:
+    """Score posts collected from ``since`` on, after fitting the post scorer on the earlier ones if it is new."""
+    TR.post_model(spark, folder, until=since)
+    return SCR.score_new_posts(spark, folder, since)
+
+
+def author_scores_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Real authors with their mean organic score and features, lowest first."""
+    return TR.author_scores_model(spark, folder)
+
+
+def spot_check(spark: SparkSession, folder: str) -> DataFrame:
+    """All posts of the 50 lowest-scoring real authors."""
+    return TR.spot_check(spark, folder)
+
+
 def score_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Score the submitted texts as a stream; returns the sink table."""
     return SCR.score_stream(spark, folder)
@@ -347,9 +389,9 @@ def post_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return CL.post_clusters(spark, folder)
 
 
-def cluster_report(spark: SparkSession, folder: str) -> DataFrame:
+def post_cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per fitted cluster: size, mean score, feature means, top languages and domains."""
-    return CL.cluster_report(spark, folder)
+    return CL.post_cluster_summary(spark, folder)
 
 
 def text_cluster_label(spark: SparkSession, folder: str) -> DataFrame:

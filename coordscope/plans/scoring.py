@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 from coordscope import artifacts
 from coordscope.operators import inference as INF
+from coordscope.operators import post_features as PF
+from coordscope.operators.authors import AUTHOR_FEATURES
+from coordscope.plans import clustering as CL
 from coordscope.plans import training as TR
 from coordscope.plans.tables import PostTables
 from coordscope.sources import texts as TX
@@ -33,7 +36,7 @@ _EMPTY_KW = "kw_fingerprint string, kw_fingerprint_shared bigint"
 
 def require_model(model: TR.ForestModel | None) -> TR.ForestModel:
     if model is None:
-        raise FileNotFoundError("the text scoring model is missing; fit it first (inference_model)")
+        raise FileNotFoundError("the scoring model is missing; fit it first")
     return model
 
 
@@ -85,34 +88,74 @@ def inference_model(spark: SparkSession, folder: str) -> DataFrame:
               "trees bigint, psi bigint")
 
 
-def score_batch(spark: SparkSession, folder: str) -> DataFrame:
+def score_batch(spark: SparkSession, folder: str, with_clusters: bool = False) -> DataFrame:
     """Score the folder's submitted texts; predictions are also written as CSV with header.
 
-    Uses the text model fitted by ``inference_model`` and fails if there is none.
+    Uses the text model fitted by ``inference_model`` and fails if there is none. ``with_clusters`` also
+    places each text in the written post clusters; without it the cluster fields are null.
     """
     t = PostTables(spark, folder)
     model = require_model(TR.load_text_model(spark, folder))
     texts = INF.texts_of(t.incoming)
-    predictions = score_texts(spark, texts, model, t.dup, t.kw)
-    path = artifacts.write_table(predictions, t.base("predictions"))
-    written = spark.read.parquet(path)
-    csv = artifacts.write_table(written, t.base("predictions_csv"), fmt="csv", header="true", escape='"')
-    log.info("predictions written to %s", csv)
+    clusters = CL.place_texts(spark, folder, INF.text_features(spark, texts, t.dup, t.kw)) if with_clusters else None
+    return _written(score_texts(spark, texts, model, t.dup, t.kw, clusters), t, "predictions")
+
+
+def _written(predictions: DataFrame, t: PostTables, name: str) -> DataFrame:
+    """Write predictions as Parquet and CSV, and read them back."""
+    written = t.spark.read.parquet(artifacts.write_table(predictions, t.base(name)))
+    log.info("predictions written to %s", artifacts.write_csv(written, t.base(f"{name}_csv")))
     return written
 
 
-def score_csv(spark: SparkSession, folder: str, csv: str) -> DataFrame:
-    """Score an uploaded CSV file against the folder's posts; ``text_id`` numbers its rows.
+def score_csv(spark: SparkSession, folder: str, csv: str, text_column: str | None = None,
+              id_column: str | None = None) -> DataFrame:
+    """Score an uploaded CSV file against the folder's posts, one row per record; written as CSV with header.
 
-    The text column is found by name, else the first text column is taken. Uses the text model fitted by
-    ``inference_model`` and fails if there is none.
+    The text column is ``text_column``, else found by name, else the first text column. ``text_id`` is the whole
+    number in ``id_column``, else numbers the records. Uses the text model fitted by ``inference_model`` and
+    fails if there is none.
     """
     t = PostTables(spark, folder)
     model = require_model(TR.load_text_model(spark, folder))
-    rows = TX.text_rows(TX.read_text_csv(spark, csv)).select(F.monotonically_increasing_id().alias("text_id"), "text")
+    upload = TX.read_text_csv(spark, csv)
+    number = F.col(id_column).cast("bigint") if id_column else F.monotonically_increasing_id()
+    rows = upload.select(number.alias("text_id"),
+                         F.coalesce(text_column or TX.detect_text_column(upload), F.lit("")).alias("text"))
     # Written before they are scored, so that every later step sees the same numbers.
-    numbered = spark.read.parquet(artifacts.write_table(rows, t.base("uploads")))
-    return score_texts(spark, numbered, model, t.dup, t.kw)
+    numbered = artifacts.settle(rows, "uploads")
+    scored = score_texts(spark, numbered, model, t.dup, t.kw)
+    return _written(scored.drop("cluster_id", "is_manipulation_cluster", "cluster_mean_organic"), t, "upload_predictions")
+
+
+# Reasons of a scored post, in this order, each with its limit.
+DEFAULT_LIMITS = {"copied_text": 10, "shared_keywords": 100, "keyword_density": 0.08}
+
+
+def score_new_posts(spark: SparkSession, folder: str, since: str, limits: dict[str, float] | None = None) -> DataFrame:
+    """Score the posts collected from ``since`` (UTC) on with the model and lookups of the earlier ones.
+
+    New posts have no author history, so their author features count as 0. ``reasons`` names what makes a
+    post look coordinated; ``limits`` replaces single values of ``DEFAULT_LIMITS``. Uses the model that
+    ``training.post_model`` fitted on the earlier posts and fails if there is none.
+    """
+    limit = {**DEFAULT_LIMITS, **(limits or {})}
+    known = PostTables(spark, folder, until=since)
+    model = require_model(TR.load_post_model(spark, folder, until=since))
+    new = PostTables(spark, folder).typed.where(F.col("ingested_at") >= F.lit(since).cast("timestamp"))
+    feats = PF.post_level_features(spark, new, known.dup, known.kw).select(
+        "post_id", *PF.POST_FEATURES, *[F.lit(0.0).alias(c) for c in AUTHOR_FEATURES])
+    copies, shared = F.col("cross_author_dup_count"), F.col("kw_fingerprint_shared")
+    reasons = [
+        (copies > limit["copied_text"], "copied_text"),
+        (shared > limit["shared_keywords"], "shared_keywords"),
+        (F.col("sentiment_extreme") == 1, "extreme_sentiment"),
+        (F.col("kw_density") > limit["keyword_density"], "keyword_density"),
+        ((copies == 0) & (shared == 0), "unseen"),
+    ]
+    return model.score(feats, "post_id", PF.POST_FEATURES).select(
+        "post_id", "organic_score", F.array_compact(F.array(*[F.when(c, F.lit(name)) for c, name in reasons])).alias("reasons"),
+        *PF.POST_FEATURES)
 
 
 def score_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from coordscope import artifacts
 from coordscope.operators import authors as A
@@ -25,23 +26,29 @@ log = logging.getLogger(__name__)
 
 
 class PostTables:
-    def __init__(self, spark: SparkSession, folder: str, rebuild: bool = False):
+    """Tables of one folder; with ``until``, of the posts collected before that UTC time only."""
+
+    def __init__(self, spark: SparkSession, folder: str, rebuild: bool = False, until: str | None = None):
         # The jobs rely on UTC session time and ANSI arithmetic, whoever built the session.
         apply_conf(spark)
         self.spark = spark
         self.folder = folder
         self.rebuild = rebuild
+        self.until = until
         self.posts_path = table_path(folder, "posts")
 
     def path(self, name: str) -> str:
         return table_path(self.folder, name)
 
     def base(self, name: str) -> str:
+        if self.until:
+            name = f"until-{''.join(c for c in self.until if c.isalnum())}/{name}"
         return artifacts.artifact_base(self.spark, name, self.posts_path)
 
     @cached_property
     def raw(self) -> DataFrame:
-        return S.read_posts(self.spark, self.posts_path)
+        posts = S.read_posts(self.spark, self.posts_path)
+        return posts.where(F.col("ingested_at") < F.lit(self.until).cast("timestamp")) if self.until else posts
 
     @cached_property
     def posts(self) -> DataFrame:

@@ -58,34 +58,63 @@ class ForestModel:
         return raw.withColumn("organic_score", SC.organic_score(F.col("raw_score"), self.lo, self.hi))
 
 
-def _fit(spark: SparkSession, t: PostTables, name: str, features: list[str], log_features: list[str],
-         trees: int, sample_size: int, seed: int, rebuild: bool) -> ForestModel:
-    """Fit (or reuse the written) scaler, forest and clip bounds of one scorer."""
-    data = t.post_features
-    prepared = SC.prepare_matrix(data, features, log_features, ["post_id"])
-    scaler_df = artifacts.build_or_reuse(
-        spark, t.base(f"{name}_scaler"), lambda: SC.fit_robust_scaler(spark, prepared, features), rebuild)
-    scaler = SC.scaler_values(scaler_df)
-    scaled = SC.apply_robust_scaler(prepared, scaler, features, ["post_id"])
+def _names(name: str, trees: int, sample_size: int, seed: int) -> tuple[str, str, str]:
+    """Names of the written scaler, forest and clip bounds of a scorer."""
+    run = f"{trees}_{sample_size}_{seed}"
+    return f"{name}_scaler", f"{name}_forest_{run}", f"{name}_bounds_{run}"
+
+
+def _fit(t: PostTables, name: str, features: list[str], log_features: list[str],
+         trees: int, sample_size: int, seed: int, rebuild: bool, keep: Sequence[str] = ()) -> ForestModel:
+    """Fit (or reuse the written) scaler, forest and clip bounds of one scorer.
+
+    The scores of the posts it was fitted on are written with the columns in ``keep``.
+    """
+    spark, data, columns = t.spark, t.post_features, ["post_id", *keep]
+    scaler_name, forest_name, bounds_name = _names(name, trees, sample_size, seed)
+    prepared = SC.prepare_matrix(data, features, log_features, columns)
+    scaler = SC.scaler_values(artifacts.build_or_reuse(
+        spark, t.base(scaler_name), lambda: SC.fit_robust_scaler(spark, prepared, features), rebuild))
+    scaled = SC.apply_robust_scaler(prepared, scaler, features, columns)
     forest = artifacts.build_or_reuse(
-        spark, t.base(f"{name}_forest_{trees}_{sample_size}_{seed}"),
-        lambda: IF.fit_forest(scaled, features, trees, sample_size, [seed]), rebuild)
-    packed = IF.PackedForest.collect(forest)
+        spark, t.base(forest_name),
+        lambda: IF.fit_forest(scaled.drop(*keep), features, trees, sample_size, [seed]), rebuild)
     train_raw = artifacts.build_or_reuse(
-        spark, t.base(f"{name}_train_raw_{trees}_{sample_size}_{seed}"),
-        lambda: IF.score_forest(scaled, forest, features, packed=packed).drop("seed"), rebuild)
+        spark, t.base(f"{name}_post_scores_{trees}_{sample_size}_{seed}"),
+        lambda: IF.score_forest(scaled, forest, features, keep=keep).drop("seed"), rebuild)
     bounds = artifacts.build_or_reuse(
-        spark, t.base(f"{name}_bounds_{trees}_{sample_size}_{seed}"),
-        lambda: SC.fit_clip_bounds(spark, train_raw), rebuild).first()
+        spark, t.base(bounds_name), lambda: SC.fit_clip_bounds(spark, train_raw), rebuild).first()
     return ForestModel(features, log_features, scaler, forest, bounds["lo"], bounds["hi"], train_raw)
 
 
+def _load(t: PostTables, name: str, features: list[str], log_features: list[str],
+          trees: int, sample_size: int, seed: int) -> ForestModel | None:
+    """The scorer fitted earlier on the posts of ``t``, or None; fits nothing."""
+    parts = [artifacts.latest_version(t.spark, t.base(part)) for part in _names(name, trees, sample_size, seed)]
+    if None in parts:
+        return None
+    scaler, forest, bounds = (t.spark.read.parquet(p) for p in parts)
+    limits = bounds.first()
+    return ForestModel(features, log_features, SC.scaler_values(scaler), forest, limits["lo"], limits["hi"])
+
+
+# Columns written beside the score of each post.
+POST_COLUMNS = ["author_hash", "ts", "language", "domain"]
+
+
 def post_model(spark: SparkSession, folder: str, trees: int = IF.DEFAULT_TREES,
                sample_size: int = IF.DEFAULT_SAMPLE, seed: int = IF.DEFAULT_SEED,
-               rebuild: bool = False) -> ForestModel:
-    """The 15-feature post scorer of a folder's post table."""
-    t = PostTables(spark, folder)
-    return _fit(spark, t, "post_model", PF.ALL_FEATURES, SC.LOG1P_FEATURES, trees, sample_size, seed, rebuild)
+               rebuild: bool = False, until: str | None = None) -> ForestModel:
+    """The 15-feature post scorer of a folder's post table, or of its posts collected before ``until``."""
+    t = PostTables(spark, folder, until=until)
+    return _fit(t, "post_model", PF.ALL_FEATURES, SC.LOG1P_FEATURES, trees, sample_size, seed, rebuild, POST_COLUMNS)
+
+
+def load_post_model(spark: SparkSession, folder: str, until: str | None = None, trees: int = IF.DEFAULT_TREES,
+                    sample_size: int = IF.DEFAULT_SAMPLE, seed: int = IF.DEFAULT_SEED) -> ForestModel | None:
+    """The post scorer that ``post_model`` fitted earlier, or None; fits nothing."""
+    t = PostTables(spark, folder, until=until)
+    return _load(t, "post_model", PF.ALL_FEATURES, SC.LOG1P_FEATURES, trees, sample_size, seed)
 
 
 def text_model(spark: SparkSession, folder: str, trees: int = IF.DEFAULT_TREES,
@@ -93,40 +122,53 @@ def text_model(spark: SparkSession, folder: str, trees: int = IF.DEFAULT_TREES,
                rebuild: bool = False) -> ForestModel:
     """The six-feature text scorer, trained on the post table's features."""
     t = PostTables(spark, folder)
-    return _fit(spark, t, "text_model", INF.TEXT_FEATURES, INF.TEXT_LOG1P, trees, sample_size, seed, rebuild)
+    return _fit(t, "text_model", INF.TEXT_FEATURES, INF.TEXT_LOG1P, trees, sample_size, seed, rebuild)
 
 
 def load_text_model(spark: SparkSession, folder: str, trees: int = IF.DEFAULT_TREES,
                     sample_size: int = IF.DEFAULT_SAMPLE, seed: int = IF.DEFAULT_SEED) -> ForestModel | None:
-    """The text scorer fitted earlier on the folder's posts, or None; fits nothing."""
+    """The text scorer that ``text_model`` fitted earlier, or None; fits nothing."""
+    return _load(PostTables(spark, folder), "text_model", INF.TEXT_FEATURES, INF.TEXT_LOG1P, trees, sample_size, seed)
+
+
+def score_tables(spark: SparkSession, folder: str, trees: int = IF.DEFAULT_TREES, sample_size: int = IF.DEFAULT_SAMPLE,
+                 seed: int = IF.DEFAULT_SEED, rebuild: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The organic score of every post and the score table of real authors.
+
+    Both are written once per post table and model. The author table and the 1000 lowest authors are also
+    written as CSV.
+    """
     t = PostTables(spark, folder)
-    parts = [artifacts.latest_version(spark, t.base(f"text_model_{name}"))
-             for name in ("scaler", f"forest_{trees}_{sample_size}_{seed}", f"bounds_{trees}_{sample_size}_{seed}")]
-    if None in parts:
-        return None
-    scaler, forest, bounds = (spark.read.parquet(p) for p in parts)
-    limits = bounds.first()
-    return ForestModel(INF.TEXT_FEATURES, INF.TEXT_LOG1P, SC.scaler_values(scaler), forest, limits["lo"], limits["hi"])
+    run = f"{trees}_{sample_size}_{seed}"
+
+    def score() -> DataFrame:
+        model = post_model(spark, folder, trees, sample_size, seed, rebuild)
+        organic = SC.organic_score(F.col("raw_score"), model.lo, model.hi)
+        return model.train_raw.select("post_id", "author_hash", organic.alias("organic_score"), "ts", "language", "domain")
+
+    posts = artifacts.build_or_reuse(spark, t.base(f"post_scores_{run}"), score, rebuild)
+    authors = artifacts.build_or_reuse(spark, t.base(f"author_score_table_{run}"),
+                                       lambda: SS.author_score_table(posts, t.author_features), rebuild)
+    if rebuild or artifacts.latest_version(spark, t.base(f"top_bots_{run}")) is None:
+        artifacts.write_csv(authors.orderBy("mean_organic_score", "author_hash"), t.base(f"author_scores_csv_{run}"))
+        artifacts.write_csv(SS.top_bots(authors), t.base(f"top_bots_{run}"))
+    return posts, authors
 
 
 def post_scores(spark: SparkSession, folder: str, **model_args) -> DataFrame:
-    """Organic score per post; also writes the author score table (parquet and CSV) and the 1000
-    lowest authors (CSV)."""
-    t = PostTables(spark, folder)
-    model = post_model(spark, folder, **model_args)
-    # The training rows were scored once when the clip bounds were fitted; reuse those scores.
-    meta = t.post_features.select("post_id", "author_hash", "ts", "language", "domain")
-    organic = SC.organic_score(F.col("raw_score"), model.lo, model.hi)
-    scored = meta.join(model.train_raw, "post_id").select(
-        "post_id", "author_hash", organic.alias("organic_score"), "ts", "language", "domain")
-    path = artifacts.write_table(scored, t.base("post_scores"))
-    written = spark.read.parquet(path)
-    authors = SS.author_scores(written, t.author_features)
-    author_path = artifacts.write_table(authors, t.base("author_scores"))
-    author_table = spark.read.parquet(author_path)
-    artifacts.write_table(author_table, t.base("author_scores_csv"), fmt="csv", header="true")
-    artifacts.write_table(SS.top_bots(author_table), t.base("top_bots"), fmt="csv", header="true")
-    return written
+    """Organic score per post."""
+    return score_tables(spark, folder, **model_args)[0]
+
+
+def author_scores_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts, mean, lowest and highest organic score and features of each real author, lowest mean first."""
+    return score_tables(spark, folder)[1].orderBy("mean_organic_score", "author_hash")
+
+
+def spot_check(spark: SparkSession, folder: str, authors: int = 50) -> DataFrame:
+    """All posts of the real authors with the lowest mean score, to check the model by reading."""
+    scored, table = score_tables(spark, folder)
+    return SS.spot_check(PostTables(spark, folder).typed, scored, table, authors)
 
 
 def forest_nodes(spark: SparkSession, folder: str, **model_args) -> DataFrame:

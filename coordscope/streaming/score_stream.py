@@ -22,6 +22,7 @@ from coordscope.operators import inference as INF
 from coordscope.plans import scoring as SCR
 from coordscope.plans import training as TR
 from coordscope.sources import texts as TX
+from coordscope.streaming.files import read_files
 
 STREAM_COLUMNS = [
     "text_id", "received_at", "text", "organic_score", "verdict", "signals", "text_len", "kw_count",
@@ -53,11 +54,7 @@ def _batch_writer(spark: SparkSession, model: TR.ForestModel, dup: DataFrame, kw
 def start(spark: SparkSession, source: str, model: TR.ForestModel, dup: DataFrame, kw: DataFrame,
           sink: str, checkpoint: str, files_per_trigger: int = 1000, available_now: bool = True):
     """Start the scoring stream from a folder (or file glob) of submission parquet files."""
-    reader = spark.readStream.schema(TX.INCOMING_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-    if artifacts.is_file(spark, source):
-        # A single file is given to the file source as a glob that matches only that file.
-        source = source[:-1] + "[" + source[-1] + "]"
-    stream = reader.parquet(source)
+    stream = read_files(spark, source, TX.INCOMING_SCHEMA, files_per_trigger)
     writer = stream.writeStream.foreachBatch(_batch_writer(spark, model, dup, kw, sink)).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
