@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: written intermediates, folds and labelled samples."""
+"""Helpers shared by the corpus operators: tables, folders, folds and labelled samples."""
 
 from __future__ import annotations
 
@@ -19,26 +19,6 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
 
 
-def settle(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back.
-
-    Later steps start from the written files, so a lost executor costs no upstream work, and row
-    positions or partition numbers stored in the rows stay as they are.
-    """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def splittable(totals: DataFrame) -> DataFrame:
-    """Deal the rows of an aggregate anew before it is joined back to the rows it sums up.
-
-    Otherwise the join takes over the partitioning of the aggregate, and adaptive execution can't
-    split a key that holds a large share of the rows.
-    """
-    return totals.hint("rebalance")
-
-
 def fold_of(id_col: str, folds: int) -> Column:
     """Fold 0 .. folds-1 of a row: CRC-32 of its id as text, modulo ``folds``; null ids give null."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds

@@ -23,7 +23,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coordscope.llm.common import new_folder, settle
+from coordscope.artifacts import settle
+from coordscope.llm.common import new_folder
 from coordscope.session import ship_package
 
 END = "\r\n\r\n"
