@@ -106,7 +106,7 @@ def test_density_recovers_two_blobs(spark):
     df = spark.createDataFrame(pdf)
     post_cells = D.cells(df, feats, width=0.5)
     table = D.fit(spark, post_cells, len(feats), len(pdf), min_samples=20, cluster_size=500)
-    assigned = D.assign(post_cells, table).toPandas().set_index("post_id")
+    assigned = D.assign(post_cells, table).toPandas().set_index("post_id").sort_index()
     blob_a = assigned.loc[: (4000 - 10) // 2 - 1, "cluster"]
     blob_b = assigned.loc[(4000 - 10) // 2: 4000 - 11, "cluster"]
     assert blob_a.mode()[0] >= 0 and blob_b.mode()[0] >= 0
