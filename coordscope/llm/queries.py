@@ -59,7 +59,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without lines whose template recurs in ten or more documents."""
+    """Each document without lines whose template recurs in ten or more documents, or in two if they are long."""
     return line_templates.drop_recurring_lines(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
 
 

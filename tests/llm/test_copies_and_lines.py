@@ -45,3 +45,14 @@ def test_templates_with_fields_go_and_prose_stays(spark, prose):
     assert got[100] == [(None, 0, 0)] and got[101] == [("", 1, 0)] and got[None] == [("only here", 1, 0)]
     assert got[102] == [(prose(200, 5000), prose(200, 5000).count("\n") + 1, 0)] * 2
     assert L.drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+def test_passages_shared_by_few_documents_go_and_short_lines_stay(spark, prose):
+    pair, trio, named, led = (prose(seed, 70).replace("\n", " ") for seed in (301, 302, 303, 305))
+    short = "see the notes below for more"
+    rows = [(i, f"{prose(400 + i, 40)}\n{short}\n{passage}")
+            for i, passage in enumerate([pair, pair, trio, trio, trio, f"{named} Ann {named}", f"{named} Bob {named}",
+                                        f"Ann {led}", f"Bob {led}"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["id"]: r["text"] for r in L.drop_recurring_lines(docs).collect()}
+    assert got == {i: text.rpartition("\n")[0] if i in (1, 3, 4, 6, 8) else text for i, text in rows}
