@@ -56,3 +56,9 @@ def test_passages_shared_by_few_documents_go_and_short_lines_stay(spark, prose):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r["id"]: r["text"] for r in L.drop_recurring_lines(docs).collect()}
     assert got == {i: text.rpartition("\n")[0] if i in (1, 3, 4, 6, 8) else text for i, text in rows}
+
+
+def test_fourth_word_may_vary(spark):
+    names = ["Ann", "Bob", "Cleo", "Dan", "Eve", "Finn", "Gus", "Hal", "Ida", "Jo", "Kim", "Lou"]
+    docs = spark.createDataFrame([(i, f"Posted by user {name} in the open forum of the town") for i, name in enumerate(names)], "doc_id long, text string")
+    assert [r["id"] for r in L.drop_recurring_lines(docs).collect() if not r["n_dropped"]] == [0]
