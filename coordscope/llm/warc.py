@@ -41,16 +41,15 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def page_of(record_id: str) -> Column:
-    """Page id in a record id column; null stays null."""
-    return F.substring_index(record_id, ":", -1).cast("long")
+    """Page id in a record id column; null for null and for records of pages without an id."""
+    return F.substring_index(record_id, ":", -1).try_cast("long")
 
 
-def _record(page_id: Column, url: Column, html: Column, keeper: Column, captured_at: str) -> Column:
-    """Text of one WARC record without its closing line breaks."""
-    record_id = F.concat(F.lit("urn:page:"), page_id)
+def _record(record_id: Column, url: Column, html: Column, keeper: Column, captured_at: str) -> Column:
+    """Text of one WARC record without its closing line breaks; a revisit if ``keeper`` is filled."""
     target = F.coalesce(F.regexp_replace(url, r"[\x00-\x20\x7f]", "%20"), record_id)
     size = F.octet_length(html)
-    revisit = page_id != keeper
+    revisit = keeper.isNotNull()
     http = F.concat(F.lit(HTTP_HEAD), size, F.lit(END))
     head = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
@@ -68,16 +67,20 @@ def write_archives(pages: DataFrame, least_bytes: int = 0, captured_at: str = "1
     """Write (page_id, url, html) as gzip-compressed WARC files; return their folder.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes the one with the largest id is the
-    response. Null html counts as empty, a null url is replaced by the record's id. Page ids must be
-    filled; rows without one are left out. Repeated rows each get a record.
+    response. Null html counts as empty, a null url is replaced by the record's id. Repeated rows each get a
+    record. Pages without an id get a random UUID as record id; they are revisits of pages with an id only.
     """
     html = F.coalesce("html", F.lit(""))
-    digests = pages.where("page_id is not null").select("page_id", F.octet_length(html).alias("size"), F.sha1(html).alias("digest"))
+    digests = pages.select("page_id", F.octet_length(html).alias("size"), F.sha1(html).alias("digest"))
     shared = digests.where(F.col("size") >= least_bytes)
-    keepers = shared.groupBy("digest").agg(F.max("page_id").alias("keeper"), F.count("*").alias("n")).where("n > 1")
-    revisits = shared.join(keepers, "digest").where("page_id <> keeper").select("page_id", "keeper").distinct()
-    records = (pages.where("page_id is not null").select("page_id", "url", html.alias("html")).join(revisits, "page_id", "left")
-               .select(_record(F.col("page_id"), F.col("url"), F.col("html"), F.coalesce("keeper", "page_id"), captured_at)))
+    keepers = shared.groupBy("digest").agg(F.max("page_id").alias("keeper"), F.count("*").alias("n")).where("n > 1 and keeper is not null")
+    revisits = (shared.join(keepers, "digest").where("not page_id <=> keeper")
+                .select(F.col("page_id").alias("copy_id"), F.col("digest").alias("copy_digest"), "keeper").distinct())
+    record_id = F.coalesce(F.concat(F.lit("urn:page:"), "page_id"), F.concat(F.lit("urn:uuid:"), F.expr("uuid()")))
+    records = (pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("digest"))
+               .join(revisits, F.col("page_id").eqNullSafe(F.col("copy_id")) & (F.col("digest") == F.col("copy_digest")), "left")
+               .select(record_id.alias("record_id"), "url", "html", "keeper")
+               .select(_record(F.col("record_id"), F.col("url"), F.col("html"), F.col("keeper"), captured_at)))
     folder = new_folder(pages.sparkSession, "warc")
     (records.write.option("compression", "gzip").option("lineSep", END).option("maxRecordsPerFile", records_per_file).text(folder))
     return folder

@@ -38,6 +38,18 @@ def test_round_trip_with_revisits(spark):
             assert f"{row['offset']} {row['size']} {row['record_type']} {row['record_id']}\n" in sidecar.readlines()
 
 
+def test_pages_without_id_and_ids_with_two_payloads(spark):
+    rows = [(5, "u", "shared"), (5, "u", "own"), (9, "u", "shared"), (None, "u", "shared"), (None, None, "alone"), (None, "u", "twin"), (None, "u", "twin")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    records = W.read_records(W.normalise(spark, W.write_archives(pages))).withColumn("page_id", W.page_of("record_id")).collect()
+    got = sorted((r["page_id"] or 0, r["record_type"], bytes(r["payload"] or b"").decode(), r["refers_to"] or "") for r in records)
+    assert got == [(0, "response", "alone", ""), (0, "response", "twin", ""), (0, "response", "twin", ""), (0, "revisit", "", "urn:page:9"),
+                   (5, "response", "own", ""), (5, "revisit", "", "urn:page:9"), (9, "response", "shared", "")]
+    unnamed = [r for r in records if r["page_id"] is None]
+    assert len({r["record_id"] for r in unnamed}) == 4
+    assert [r["target"] == r["record_id"] for r in unnamed if r["payload"] == b"alone"] == [True]
+
+
 def test_small_payloads_are_not_shared(spark):
     pages = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abcdef"), (4, "u", "abcdef")], "page_id long, url string, html string")
     kinds = {r["record_id"]: r["record_type"] for r in W.normalise(spark, W.write_archives(pages, least_bytes=5)).collect()}
