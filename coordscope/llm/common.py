@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coordscope.artifacts import settle
 from coordscope.session import table_path, work_dir
 
 
@@ -19,6 +20,12 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` written once with a number for each row, and the name of that column, which is longer than all others."""
+    row = "row".ljust(max(map(len, docs.columns)) + 1, "_")
+    return settle(docs.withColumn(row, F.monotonically_increasing_id()), "documents"), row
+
+
 def fold_of(id_col: str, folds: int) -> Column:
     """Fold 0 .. folds-1 of a row: CRC-32 of its id as text, modulo ``folds``; null ids give null."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coordscope.artifacts import settle
+from coordscope.llm.common import numbered
 from coordscope.session import ship_package
 
 BLOCK_WORDS = 1 << 20
@@ -235,8 +236,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, slop: i
         F.array_sort(F.array_distinct(F.col("passages.item"))).alias("items"), "passages")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10,
-                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents, all columns, that hold no benchmark passage; rows with a null id are kept."""
-    hit = contamination(docs, benchmark, size, 0, id_col, text_col).where("n_hit > 0").select(F.col("id").alias(id_col)).distinct()
-    return docs.join(hit, id_col, "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns, that hold no benchmark passage, whatever other rows have their id."""
+    rows, row = numbered(docs)
+    hit = contamination(rows, benchmark, size, 0, row, text_col).where("n_hit > 0").select(F.col("id").alias(row))
+    return rows.join(hit, row, "left_anti").drop(row)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coordscope.artifacts import settle
+from coordscope.llm.common import numbered
 
 TRACKED = 4096  # digests a sketch follows; one with more than a few times 1 / TRACKED of all rows is always found
 
@@ -44,9 +45,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tracked: int = TRACKED) -> DataFrame:
     """``docs``, all columns, with one row of each text: the one with the largest id.
 
-    Rows that share an id as well are one document and stay together; rows with a null id stay only
-    if no other row has their text, and then all of them.
+    Null ids come after all others. Each row is decided by itself, whatever other rows have its id.
     """
-    gone = (exact_copies(docs, id_col, text_col, tracked)
-            .where(~F.col("id").eqNullSafe(F.col("keep_id"))).select(F.col("id").alias("gone_id")).distinct())
-    return docs.join(gone, F.col(id_col).eqNullSafe(F.col("gone_id")), "left_anti")
+    rows, row = numbered(docs)
+    judged = exact_copies(rows.select(F.struct(F.col(id_col).alias("id"), F.col(row).alias("row")).alias("id"), F.col(text_col).alias("text")),
+                          "id", "text", tracked)
+    return rows.join(judged.where(~F.col("kept")).select(F.col("id.row").alias(row)), row, "left_anti").drop(row)

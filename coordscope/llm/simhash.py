@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coordscope.artifacts import settle
+from coordscope.llm.common import numbered
 from coordscope.operators.components import components
 from coordscope.operators.stats import splittable
 from coordscope.session import ship_package
@@ -193,10 +194,12 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4,
 
 def drop_near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents of ``docs``, all columns, of which each component keeps the one with the smallest id.
+    """The rows of ``docs``, all columns, of which each component keeps one: that with the smallest id.
 
-    Rows that share that id are one document and stay together; rows with a null id stay.
+    Null ids come after all others. Each row is decided by itself, whatever other rows have its id.
     """
-    found = near_duplicates(docs, words, max_bits, id_col, text_col)
-    gone = found.where("id <> component").select(F.col("id").alias(id_col)).distinct()
-    return docs.join(gone, id_col, "left_anti")
+    rows, row = numbered(docs)
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(row).alias("row"))
+    found = near_duplicates(rows.select(key.alias("id"), F.col(text_col).alias("text")), words, max_bits, "id", "text")
+    gone = found.where("id.row <> component.row").select(F.col("id.row").alias(row))
+    return rows.join(gone, row, "left_anti").drop(row)

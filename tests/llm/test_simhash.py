@@ -90,5 +90,5 @@ def test_near_duplicates_with_odd_rows(spark, prose):
     assert S.near_duplicates(docs).count() == len(rows)
     kept = S.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] or 0 for r in kept.collect()) in ([0, 3, 4, 6, 6], [0, 3, 4, 6, 6, 9])
+    assert sorted(r["doc_id"] or 0 for r in kept.collect()) in ([3, 4, 6], [3, 4, 6, 9])
     assert S.near_duplicates(docs.limit(0)).count() == 0
