@@ -34,6 +34,22 @@ def _range_split(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return parted.checkpoint(eager=True)
 
 
+def positions(df: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
+    """``df`` with each row's position ``at`` (from 0) in its group by ``order``, and the group's ``size``.
+
+    A group may span any number of partitions: rows before each partition are summed up in a table of one
+    row per partition and group, which is joined back. Null is a group of its own if ``group`` is a struct.
+    """
+    parted = _range_split(df, [group, *order])
+    every = Window.partitionBy(group)
+    earlier = every.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = (parted.groupBy("__pid", group).agg(F.count(F.lit(1)).alias("n"))
+              .select("__pid", group, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__before"), F.sum("n").over(every).alias("size")))
+    inside = F.row_number().over(Window.partitionBy("__pid", group).orderBy(*order)) - 1
+    return (parted.withColumn("__inside", inside).join(before, ["__pid", group])
+            .withColumn("at", F.col("__before") + F.col("__inside")).drop("__pid", "__before", "__inside"))
+
+
 def row_rank(df: DataFrame, order: Sequence[Column | str], rank_col: str = "rank") -> DataFrame:
     """Add a 1-based rank in the given order; the order must be total (end with a unique key)."""
     parted = _range_split(df, order)
