@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coordscope.artifacts import settle
+from coordscope.artifacts import is_small, settle
 from coordscope.session import table_path, work_dir
 
 
@@ -26,6 +26,12 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     return settle(docs.withColumn(row, F.monotonically_increasing_id()), "documents"), row
 
 
+def small_side(df: DataFrame, name: str, limit_bytes: int = 16 << 20) -> DataFrame:
+    """``df`` written once, and sent to all tasks when joined if its files are within the limit; larger tables are shuffled."""
+    written = settle(df, name)
+    return F.broadcast(written) if is_small(df.sparkSession, written, limit_bytes) else written
+
+
 def fold_of(id_col: str, folds: int) -> Column:
     """Fold 0 .. folds-1 of a row: CRC-32 of its id as text, modulo ``folds``; null ids give null."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds

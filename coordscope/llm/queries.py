@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coordscope.llm import contamination as C
-from coordscope.llm import exact_dedup, language, line_templates, packing, quality, simhash, token_counts, toxicity, warc
+from coordscope.llm import exact_dedup, language, line_templates, packing, passages, quality, simhash, token_counts, toxicity, warc
 from coordscope.llm.common import fold_of, read_table
 
 TOKENIZER_DIR = "TOKENIZER_DIR"  # environment variable that names the folder of vocabulary files
@@ -84,3 +84,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(model, F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats passages of 13 words or more from earlier documents, and what is left without them."""
+    left = passages.drop_repeated_passages(read_table(spark, folder, "documents"), size=13)
+    return left.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
