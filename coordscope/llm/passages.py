@@ -20,7 +20,6 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,54 +28,99 @@ from coordscope.operators.stats import splittable
 from coordscope.session import ship_package
 
 ANCHOR_WORDS = 5
+PART_BYTES = 4 << 20
+HASHED_WORDS = 1 << 18
+BASE = 0x9E3779B97F4A7C15
+BYTES = np.random.default_rng(13).integers(1, 1 << 63, 256, np.uint64)  # what each byte counts in a word's hash
+SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 SHARD_ROWS = 8_000  # stretches in a shard, on average
 HOT_ROWS = 50_000  # an anchor with more occurrences gets no shard
 
 
-def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words of the texts, separated by ASCII white space, and where each text's words begin (one more at the end)."""
-    lists = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
-    words, starts = lists.flatten(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
-    filled = pc.not_equal(words, "")
-    return words.filter(filled), np.concatenate(([0], np.cumsum(filled.to_numpy(zero_copy_only=False))))[starts]
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` from 1 on, modulo 2 to the 64."""
+    factors = np.full(n, base, np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors)
+
+
+def spread(hashes: np.ndarray) -> np.ndarray:
+    """The hashes with every bit depending on all others, so that the smallest ones are a random choice."""
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
+class Words:
+    """The words of a column of texts, separated by ASCII white space: where they lie in its bytes, and where each text's words begin."""
+
+    def __init__(self, texts: pa.Array):
+        texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
+        edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        self.data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[edges[0]:edges[-1]]
+        edges = edges - edges[0]
+        space = SPACES[self.data]
+        opens, closes = np.ones(len(space) + 1, bool), np.ones(len(space) + 1, bool)
+        opens[1:], closes[:-1] = space, space
+        opens[edges] = closes[edges] = True  # texts follow on each other without a space
+        self.begin, self.end = np.flatnonzero(opens[:-1] & ~space), np.flatnonzero(closes[1:] & ~space) + 1
+        self.starts = np.searchsorted(self.begin, edges)
+
+    def hashes(self) -> np.ndarray:
+        """A hash of each word: a polynomial of its bytes, from sums over all bytes before its end and before its start."""
+        found = [np.zeros(0, np.uint64)]
+        for i in range(0, len(self.begin), HASHED_WORDS):
+            begin, end = self.begin[i:i + HASHED_WORDS], self.end[i:i + HASHED_WORDS]
+            first, n = begin[0], end[-1] - begin[0]
+            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTES[self.data[first:first + n]] * powers(BASE, n))))
+            found.append(spread((sums[end - first] - sums[begin - first]) * powers(pow(BASE, -1, 1 << 64), n)[begin - first]))
+        return np.concatenate(found)
+
+    def text(self, begin: int, end: int) -> bytes:
+        """The words from ``begin`` up to ``end`` with what stands between them."""
+        return self.data[self.begin[begin]:self.end[end - 1]].tobytes()
 
 
 def group_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """A hash for every ``size`` consecutive words, given the words' own hashes."""
     found = np.zeros(max(0, len(words) - size + 1), np.uint64)
     for i in range(size):
-        found = found * np.uint64(0x9E3779B97F4A7C15) + words[i:len(found) + i]
-    found = (found ^ (found >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return found ^ (found >> np.uint64(29))
+        found *= np.uint64(BASE)
+        found += words[i:len(found) + i]
+    return spread(found)
 
 
-class Windows:
-    """The windows of a batch of texts: anchor of each, and the text it stands in."""
+class Windows(Words):
+    """The windows of a column of texts: anchor of each, and the text it stands in."""
 
     def __init__(self, texts: pa.Array, size: int):
-        self.words, self.starts = words_of(texts)
-        coded = self.words.dictionary_encode()
-        known = np.fromiter((xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
-        self.hashes = known[coded.indices.to_numpy()] if len(known) else np.zeros(0, np.uint64)
+        super().__init__(texts)
+        self.hashed = self.hashes()
         short = min(ANCHOR_WORDS, size)
-        self.groups = group_hashes(self.hashes, short)
-        count = max(0, len(self.hashes) - size + 1)
-        at = np.arange(count)
-        anchor, least = at, self.groups[:count]
+        self.groups = group_hashes(self.hashed, short)
+        text = np.repeat(np.arange(len(texts)), np.diff(self.starts))[:max(0, len(self.hashed) - size + 1)]
+        anchor, least = np.zeros(len(text), np.int64), self.groups[:len(text)].copy()
         for i in range(1, size - short + 1):
-            lower = self.groups[i:count + i] < least
-            anchor, least = np.where(lower, at + i, anchor), np.where(lower, self.groups[i:count + i], least)
-        text = np.searchsorted(self.starts, at, side="right") - 1
-        self.begin = at[at + size <= self.starts[text + 1]]  # windows that don't run into the next text
-        self.anchor, self.text = anchor[self.begin], text[self.begin]
+            group = self.groups[i:len(text) + i]
+            anchor[group < least] = i
+            np.minimum(least, group, out=least)
+        self.begin_at = np.flatnonzero(np.arange(len(text)) + size <= self.starts[text + 1])  # windows that don't run into the next text
+        self.anchor, self.text_at = (anchor + np.arange(len(text)))[self.begin_at], text[self.begin_at]
+
+
+def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of a few megabytes of text, at least a row each."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = np.unique(np.concatenate(([0], np.flatnonzero(np.diff(sizes // PART_BYTES)) + 1, [len(sizes)])))
+    for begin, end in zip(cuts[:-1], cuts[1:]):
+        yield batch.slice(begin, end - begin)
 
 
 def anchors_of(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole)):
             found = Windows(batch["text"], size)
             at, first = np.unique(found.anchor, return_index=True)
-            text = found.text[first]
+            text = found.text_at[first]
             yield pa.RecordBatch.from_arrays([pa.array(found.groups[at].view(np.int64)), batch["doc"].take(pa.array(text)),
                                               pa.array((at - found.starts[text]).astype(np.int32))], names=["anchor", "doc", "at"])
     return run
@@ -85,26 +129,26 @@ def anchors_of(size: int):
 def stretches_of(size: int, whole: bool):
     """Text around the given anchors, as one row for each with all its windows if ``whole``, else a row with its hash for each window."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for received in batches for part in parts(received)):
             found = Windows(batch["text"], size)
             places = batch["places"]
             owner = np.repeat(np.arange(len(batch)), pc.list_value_length(places).to_numpy(zero_copy_only=False))
-            wanted = np.zeros(len(found.hashes) + 1, bool)
+            wanted = np.zeros(len(found.hashed) + 1, bool)
             wanted[places.flatten().to_numpy() + found.starts[owner]] = True
             chosen = np.flatnonzero(wanted[found.anchor])
             if whole:  # the windows of an anchor follow on each other
                 new = np.diff(found.anchor[chosen], prepend=-1) != 0
-                last = found.begin[chosen[np.append(np.flatnonzero(new)[1:] - 1, len(chosen) - 1)]] if len(chosen) else []
+                last = found.begin_at[chosen[np.append(np.flatnonzero(new)[1:] - 1, len(chosen) - 1)]] if len(chosen) else []
                 chosen = chosen[new]
-                text = pa.array([" ".join(found.words[a:b + size].to_pylist()) for a, b in zip(found.begin[chosen], last)], pa.string())
+                text = pa.array([found.text(a, b + size) for a, b in zip(found.begin_at[chosen], last)], pa.binary())
                 window = pa.nulls(len(chosen), pa.int64())
             else:
-                text = pa.nulls(len(chosen), pa.string())
-                window = pa.array(group_hashes(found.hashes, size)[found.begin[chosen]].view(np.int64))
-            doc = found.text[chosen]
+                text = pa.nulls(len(chosen), pa.binary())
+                window = pa.array(group_hashes(found.hashed, size)[found.begin_at[chosen]].view(np.int64))
+            doc = found.text_at[chosen]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found.groups[found.anchor[chosen]].view(np.int64)), window, batch["id"].take(pa.array(doc)), batch["doc"].take(pa.array(doc)),
-                 pa.array((found.begin[chosen] - found.starts[doc]).astype(np.int32)), text],
+                 pa.array((found.begin_at[chosen] - found.starts[doc]).astype(np.int32)), text],
                 names=["anchor", "window", "id", "doc", "begin", "text"])
     return run
 
@@ -112,45 +156,51 @@ def stretches_of(size: int, whole: bool):
 def locate(size: int):
     """Function from a shard of stretches to the spans (id, doc, begin, end) whose windows a document with a smaller id has too."""
     def run(shard: pa.Table) -> pa.Table:
-        ids, texts = shard["id"].to_pylist(), [text.split(" ") for text in shard["text"].to_pylist()]
-        ranks = [(i is None, i) for i in ids]
-        codes: dict[str, str] = {}  # two characters for each word, the first and second of different kinds
-        coded = []
-        for words in texts:
+        ranks = [(i is None, i) for i in shard["id"].to_pylist()]
+        owners: dict[bytes, list[int]] = {}
+        for row, text in enumerate(shard["text"].to_pylist()):
+            owners.setdefault(text, []).append(row)
+        codes: dict[bytes, str] = {}  # two characters for each word, the first and second of different kinds
+        lowest: dict[str, tuple] = {}
+        stretches, shared = [], set()
+        for text, rows in owners.items():
+            words = text.split()
             for word in words:
                 if word not in codes:
                     codes[word] = chr(0x10000 + len(codes) // 256) + chr(len(codes) % 256)
-            coded.append("".join(map(codes.__getitem__, words)))
-        lowest: dict[str, tuple] = {}
-        shared = set()
-        for text, rank in zip(coded, ranks):
-            for i in range(0, len(text) - 2 * size + 1, 2):
-                window = text[i:i + 2 * size]
-                known = lowest.setdefault(window, rank)
-                if known != rank:
+            coded = "".join([codes[word] for word in words])
+            stretches.append((coded, rows))
+            least = min([ranks[row] for row in rows])
+            repeated = any(ranks[row] != least for row in rows)
+            for i in range(0, len(coded) - 2 * size + 1, 2):
+                window = coded[i:i + 2 * size]
+                known = lowest.setdefault(window, least)
+                if repeated or known != least:
                     shared.add(window)
-                    lowest[window] = min(known, rank)
-        passages = ahocorasick.Automaton()
-        for window in shared:
-            passages.add_word(window, lowest[window])
-        passages.make_automaton()
-        rows, begins, ends = [], [], []
+                    if least < known:
+                        lowest[window] = least
+        found, begins, ends = [], [], []
         if shared:
+            passages = ahocorasick.Automaton()
+            for window in shared:
+                passages.add_word(window, lowest[window])
+            passages.make_automaton()
             starts = shard["begin"].to_pylist()
-            for row, text in enumerate(coded):
-                last = -1
-                for end, first in passages.iter(text):
-                    if first < ranks[row]:
-                        stop = starts[row] + (end + 1) // 2
-                        if last == stop - 1:
-                            ends[-1] = stop
-                        else:
-                            rows.append(row)
-                            begins.append(stop - size)
-                            ends.append(stop)
-                        last = stop
-        found = shard.select(["id", "doc"]).take(pa.array(rows, pa.int64()))
-        return found.append_column("begin", pa.array(begins, pa.int32())).append_column("end", pa.array(ends, pa.int32()))
+            for coded, rows in stretches:
+                hits = [((end + 1) // 2, first) for end, first in passages.iter(coded)]
+                for row in rows:
+                    last = -1
+                    for end, first in hits:
+                        if first < ranks[row]:
+                            if end == last + 1:
+                                ends[-1] = starts[row] + end
+                            else:
+                                found.append(row)
+                                begins.append(starts[row] + end - size)
+                                ends.append(starts[row] + end)
+                            last = end
+        spans = shard.select(["id", "doc"]).take(pa.array(found, pa.int64()))
+        return spans.append_column("begin", pa.array(begins, pa.int32())).append_column("end", pa.array(ends, pa.int32()))
     return run
 
 
@@ -169,7 +219,7 @@ def repeated_spans(rows: DataFrame, size: int, shard_rows: int = SHARD_ROWS, hot
                  .where("least <> most").select("anchor", (F.col("n") > hot_rows).alias("hot")))
     places = small_side(anchors.join(splittable(recurring), "anchor").groupBy("doc").agg(
         F.collect_set(F.when(~F.col("hot"), F.col("at"))).alias("places"), F.collect_set(F.when(F.col("hot"), F.col("at"))).alias("hot")), "places")
-    columns = f"anchor bigint, window bigint, id {kind}, doc bigint, begin int, text string"
+    columns = f"anchor bigint, window bigint, id {kind}, doc bigint, begin int, text binary"
     total = places.agg(F.sum(F.size("places")), F.sum(F.size("hot"))).first()
 
     def around(column: str, whole: bool) -> DataFrame:
@@ -189,18 +239,18 @@ def repeated_spans(rows: DataFrame, size: int, shard_rows: int = SHARD_ROWS, hot
 
 def remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words, starts = words_of(batch["text"])
-        counts, removed, texts = np.diff(starts), [], []
-        for row, spans in enumerate(batch["spans"].to_pylist()):
-            own = words[starts[row]:starts[row + 1]].to_pylist()
+        counts, removed, texts = [], [], []
+        for text, spans in zip(batch["text"], batch["spans"].to_pylist()):
+            words = (text.as_py() or "").encode().split()  # bytes are split at ASCII white space only
+            counts.append(len(words))
             if spans:
-                edges = np.zeros(len(own) + 1, np.int64)
+                edges = np.zeros(len(words) + 1, np.int64)
                 np.add.at(edges, [s["begin"] for s in spans], 1)
                 np.add.at(edges, [s["end"] for s in spans], -1)
-                own = [word for word, inside in zip(own, np.cumsum(edges)) if not inside]
-            removed.append(int(counts[row]) - len(own))
-            texts.append(" ".join(own))
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(counts.astype(np.int64)), pa.array(removed, pa.int64()), pa.array(texts, pa.string())],
+                words = [word for word, inside in zip(words, np.cumsum(edges)) if not inside]
+            removed.append(counts[-1] - len(words))
+            texts.append(b" ".join(words).decode())
+        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())],
                                          names=["id", "n_words", "n_removed", "text"])
 
 
