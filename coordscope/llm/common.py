@@ -20,12 +20,31 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
 
 
+def reads_files(docs: DataFrame) -> bool:
+    """Whether ``docs`` is a scan of Parquet files, at most with columns or rows left out, which gives the same rows every time."""
+    plan = docs._jdf.queryExecution().analyzed()
+    node = plan
+    while node.nodeName() in ("Project", "Filter"):
+        node = node.child()
+    return node.nodeName() == "LogicalRelation" and "parquet" in node.simpleString(1).lower() and plan.deterministic()
+
+
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` written once with a number for each row, and the name of that column, which is longer than all others."""
+    """``docs`` with a value of its own for each row, and the name of that column, which is longer than all others.
+
+    Rows of Parquet files are told apart by file and place in the file. Other tables are written first.
+    """
     row = "row".ljust(max(map(len, docs.columns)) + 1, "_")
+    if reads_files(docs):
+        return docs.withColumn(row, F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))), row
     return settle(docs.withColumn(row, F.monotonically_increasing_id()), "documents"), row
 
 
+def without(rows: DataFrame, gone: DataFrame, row: str) -> DataFrame:
+    """``rows`` but for those named in ``gone``, with the column ``row`` taken off; a short list is sent to all tasks, so that no text is shuffled."""
+    return rows.join(small_side(gone, "gone"), row, "left_anti").drop(row)
+
+
 def small_side(df: DataFrame, name: str, limit_bytes: int = 16 << 20) -> DataFrame:
     """``df`` written once, and sent to all tasks when joined if its files are within the limit; larger tables are shuffled."""
     written = settle(df, name)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coordscope.artifacts import settle
-from coordscope.llm.common import numbered
+from coordscope.llm.common import numbered, without
 from coordscope.session import ship_package
 
 BLOCK_WORDS = 1 << 20
@@ -240,4 +240,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10, tex
     """The rows of ``docs``, all columns, that hold no benchmark passage, whatever other rows have their id."""
     rows, row = numbered(docs)
     hit = contamination(rows, benchmark, size, 0, row, text_col).where("n_hit > 0").select(F.col("id").alias(row))
-    return rows.join(hit, row, "left_anti").drop(row)
+    return without(rows, hit, row)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coordscope.artifacts import settle
-from coordscope.llm.common import numbered
+from coordscope.llm.common import numbered, without
 
 TRACKED = 4096  # digests a sketch follows; one with more than a few times 1 / TRACKED of all rows is always found
 
@@ -50,4 +50,4 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows, row = numbered(docs)
     judged = exact_copies(rows.select(F.struct(F.col(id_col).alias("id"), F.col(row).alias("row")).alias("id"), F.col(text_col).alias("text")),
                           "id", "text", tracked)
-    return rows.join(judged.where(~F.col("kept")).select(F.col("id.row").alias(row)), row, "left_anti").drop(row)
+    return without(rows, judged.where(~F.col("kept")).select(F.col("id.row").alias(row)), row)

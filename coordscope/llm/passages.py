@@ -240,8 +240,8 @@ def repeated_spans(rows: DataFrame, size: int, shard_rows: int = SHARD_ROWS, hot
 def remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, removed, texts = [], [], []
-        for text, spans in zip(batch["text"], batch["spans"].to_pylist()):
-            words = (text.as_py() or "").encode().split()  # bytes are split at ASCII white space only
+        for text, spans in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["spans"].to_pylist()):
+            words = (text or b"").split()  # bytes are split at ASCII white space only
             counts.append(len(words))
             if spans:
                 edges = np.zeros(len(words) + 1, np.int64)
@@ -249,8 +249,8 @@ def remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.add.at(edges, [s["end"] for s in spans], -1)
                 words = [word for word, inside in zip(words, np.cumsum(edges)) if not inside]
             removed.append(counts[-1] - len(words))
-            texts.append(b" ".join(words).decode())
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())],
+            texts.append(b" ".join(words))
+        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())],
                                          names=["id", "n_words", "n_removed", "text"])
 
 

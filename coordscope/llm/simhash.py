@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coordscope.artifacts import settle
-from coordscope.llm.common import numbered
+from coordscope.llm.common import numbered, without
 from coordscope.operators.components import components
 from coordscope.operators.stats import splittable
 from coordscope.session import ship_package
@@ -202,4 +202,4 @@ def drop_near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4,
     key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(row).alias("row"))
     found = near_duplicates(rows.select(key.alias("id"), F.col(text_col).alias("text")), words, max_bits, "id", "text")
     gone = found.where("id.row <> component.row").select(F.col("id.row").alias(row))
-    return rows.join(gone, row, "left_anti").drop(row)
+    return without(rows, gone, row)
