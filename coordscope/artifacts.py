@@ -71,6 +71,18 @@ def artifact_base(spark: SparkSession, name: str, *inputs: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/{input_key(spark, *inputs)}/{name}"
 
 
+def stream_base(spark: SparkSession, name: str, source: str) -> str:
+    """Base folder of what a stream over ``source`` keeps.
+
+    A folder goes by its path alone, so that the stream carries on when files are added. A single file can only be
+    replaced, which starts a new stream.
+    """
+    if is_file(spark, source):
+        return artifact_base(spark, name, source)
+    fs, hpath = _fs(spark, source)
+    return f"{work_dir(spark).rstrip('/')}/streams/{hashlib.sha1(str(fs.makeQualified(hpath)).encode()).hexdigest()[:16]}/{name}"
+
+
 def latest_version(spark: SparkSession, base: str) -> str | None:
     """Newest complete version below ``base``, or None."""
     fs, hpath = _fs(spark, base)

@@ -1,10 +1,11 @@
-"""Exact global ranks without a single-partition window.
+"""Exact global ranks and lowest rows of tables of any size.
 
-A global ``row_number()`` or ``rank()`` over the whole table makes Spark move every row into one
-task. Here the rows are range-partitioned on the ordering columns instead, the rows per range
-partition are counted (one small row per partition comes back to the driver), and each row's
-rank is its position inside its partition plus the rows in all earlier partitions. The range
-partitioned frame is checkpointed so that the counts and the positions see the same partitions.
+A global ``row_number()`` or ``rank()`` over a whole table makes Spark move every row into one
+task. Here the rows are range-partitioned on the ordering columns instead and the rows before each partition
+are summed up in a small table of one row per partition and group, which is joined back. The range
+partitioned frame is checkpointed, so that sums and positions see the same partitions.
+
+To find the lowest rows nothing is sorted but the few rows near the limit.
 """
 
 from __future__ import annotations
@@ -16,80 +17,64 @@ from pyspark.sql import functions as F
 
 from coordscope.session import checkpoint_dir
 
-
-def _partitions(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
-def _offset(offsets: dict, key: Column) -> Column:
-    if not offsets:
-        return F.lit(0).cast("bigint")
-    mapping = F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v).cast("bigint"))])
-    return F.coalesce(mapping[key], F.lit(0).cast("bigint"))
+BRACKET = 0.001  # share of all rows on either side of the limit that is looked at exactly
+ACCURACY = 10_000
 
 
-def _range_split(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _ranged(df: DataFrame, group: str, order: Sequence[Column | str], weight: Column) -> DataFrame:
+    """``df`` range-partitioned by group and order, with ``__pid``, the weight ``__before`` of its group's rows in earlier partitions, and ``size`` of the group."""
     checkpoint_dir(df.sparkSession)
-    parted = df.repartitionByRange(_partitions(df), *order).withColumn("__pid", F.spark_partition_id())
-    return parted.checkpoint(eager=True)
+    partitions = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    parted = df.repartitionByRange(partitions, group, *order).withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
+    every = Window.partitionBy(group)
+    earlier = every.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    sums = parted.groupBy("__pid", group).agg(F.sum(weight).alias("n"))
+    return parted.join(sums.select("__pid", group, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__before"),
+                                   F.sum("n").over(every).alias("size")), ["__pid", group])
 
 
 def positions(df: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
     """``df`` with each row's position ``at`` (from 0) in its group by ``order``, and the group's ``size``.
 
-    A group may span any number of partitions: rows before each partition are summed up in a table of one
-    row per partition and group, which is joined back. Null is a group of its own if ``group`` is a struct.
+    A group may span any number of partitions. Null is a group of its own if ``group`` is a struct.
     """
-    parted = _range_split(df, [group, *order])
-    every = Window.partitionBy(group)
-    earlier = every.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    before = (parted.groupBy("__pid", group).agg(F.count(F.lit(1)).alias("n"))
-              .select("__pid", group, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__before"), F.sum("n").over(every).alias("size")))
     inside = F.row_number().over(Window.partitionBy("__pid", group).orderBy(*order)) - 1
-    return (parted.withColumn("__inside", inside).join(before, ["__pid", group])
-            .withColumn("at", F.col("__before") + F.col("__inside")).drop("__pid", "__before", "__inside"))
+    return _ranged(df, group, order, F.lit(1)).withColumn("at", F.col("__before") + inside).drop("__pid", "__before")
 
 
-def row_rank(df: DataFrame, order: Sequence[Column | str], rank_col: str = "rank") -> DataFrame:
-    """Add a 1-based rank in the given order; the order must be total (end with a unique key)."""
-    parted = _range_split(df, order)
-    counts = {r["__pid"]: r["n"] for r in parted.groupBy("__pid").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, running = {}, 0
-    for pid in sorted(counts):
-        offsets[pid] = running
-        running += counts[pid]
-    w = Window.partitionBy("__pid").orderBy(*order)
-    return parted.withColumn(rank_col, F.row_number().over(w) + _offset(offsets, F.col("__pid"))).drop("__pid")
+def average_ranks(values: DataFrame, group: str, value: str, count: str) -> DataFrame:
+    """``values`` with ``avg_rank``, the mean rank of the ``count`` observations that share a row's value within its group.
 
-
-def lowest(df: DataFrame, k: int, order: Sequence[Column | str]) -> DataFrame:
-    """The ``k`` first rows in the given total order, for any ``k`` (no collect to one task)."""
-    if k <= 0:
-        return df.limit(0)
-    return row_rank(df, order, "__rank").where(F.col("__rank") <= k).drop("__rank")
+    ``values`` has one row per group and distinct value.
+    """
+    until = Window.partitionBy("__pid", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    last = F.col("__before") + F.sum(count).over(until)
+    return (_ranged(values, group, [value], F.col(count)).withColumn("avg_rank", last - (F.col(count) - 1) / 2.0)
+            .drop("__pid", "__before", "size"))
 
 
-def average_ranks(long: DataFrame, group: str, value: str) -> DataFrame:
-    """``(group, value, avg_rank)``: rank of each distinct value within its group, ties averaged.
+def lowest(df: DataFrame, k: int, order: Sequence[Column | str]) -> DataFrame:
+    """The ``k`` first rows by ``order``, which must be total and begin with a number; null comes first.
 
-    ``long`` holds one row per observation ``(group, value)``. Observations are first counted
-    per distinct value, so the rank pass runs over distinct values only.
+    A sketch gives two values between which the last wanted row should lie, and counts tell whether it does. All rows
+    before the first value are taken, and only those between both are ranked. ``df`` is read several times, so write it
+    first if it is costly.
     """
-    counts = long.groupBy(group, value).agg(F.count(F.lit(1)).alias("__n"))
-    parted = _range_split(counts, [group, value])
-    totals = parted.groupBy("__pid", group).agg(F.sum("__n").alias("t")).collect()
-    per_group: dict = {}
-    for r in totals:
-        per_group.setdefault(r[group], []).append((r["__pid"], r["t"]))
-    offsets = {}
-    for g, items in per_group.items():
-        running = 0
-        for pid, t in sorted(items):
-            offsets[f"{g}\u0000{pid}"] = running
-            running += t
-    key = F.concat(F.col(group).cast("string"), F.lit("\u0000"), F.col("__pid").cast("string"))
-    w = Window.partitionBy("__pid", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = F.sum("__n").over(w) + _offset(offsets, key)
-    return parted.withColumn("__cum", cum).select(
-        group, value, (F.col("__cum") - F.col("__n") + (F.col("__n") + 1) / 2.0).alias("avg_rank")
-    )
+    if k <= 0:
+        return df.limit(0)
+    key = order[0] if isinstance(order[0], Column) else F.col(order[0])
+    n = df.count()
+    if k >= n:
+        return df
+    share = [max(0.0, k / n - BRACKET), min(1.0, k / n + BRACKET)]
+    low, high = df.agg(F.percentile_approx(key, share, ACCURACY)).first()[0] or (None, None)
+    before = F.coalesce(key < F.lit(low), F.lit(True))
+    upto = F.coalesce(key <= F.lit(high), F.lit(True))
+    counts = df.agg(F.count_if(before).alias("before"), F.count_if(upto).alias("upto")).first()
+    taken = counts["before"]
+    if taken > k:
+        before, taken = F.lit(False), 0
+    if counts["upto"] < k:
+        upto = F.lit(True)
+    near = positions(df.where(~before & upto).withColumn("__all", F.lit(0)), "__all", order)
+    return df.where(before).unionByName(near.where(F.col("at") < k - taken).select(*df.columns))

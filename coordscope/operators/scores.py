@@ -17,7 +17,7 @@ from coordscope.functions import posts as P
 from coordscope.functions.text import strip_ws
 from coordscope.operators import ranks
 from coordscope.operators.authors import AUTHOR_FEATURES
-from coordscope.operators.stats import dbl, percentiles
+from coordscope.operators.stats import dbl, percentiles, splittable
 
 SCORE_PERCENTILES = [0, 1, 5, 10, 25, 50, 75, 90, 95, 99, 100]
 SWEEP_THRESHOLDS = [0.05, 0.10, 0.15, 0.20, 0.30]
@@ -28,8 +28,6 @@ TOP_BOTS = 1000
 # to floating-point summation order tie and are ordered by hash.
 ORDER_PLACES = 12
 TOP_POSTS = 20
-# Rank rows (distinct feature values) broadcast in the Spearman join at most.
-MAX_BROADCAST_RANKS = 1_000_000
 # A watch list is broadcast to the author scan only while it holds at most this many prefixes.
 MAX_BROADCAST_PREFIXES = 100_000
 MIN_POSTS_CONSISTENCY = 5
@@ -162,43 +160,31 @@ def t_two_sided_p(t: float, df: float) -> float:
 
 
 def spearman_vs_score(scored: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Spearman rho (average ranks for ties) of each feature with the score, p-value, direction."""
-    cols = list(features) + ["organic_score"]
-    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), dbl(c).alias("value")) for c in cols])
-    long = scored.select("post_id", F.explode(pairs).alias("p")).select("post_id", "p.*")
-    r = ranks.average_ranks(long, "feature", "value").checkpoint(eager=True)
-    # A flag or small count has a few distinct values, each shared by very many posts: joining on
-    # them by shuffle would gather a value's posts in one task. Their rank rows are few (counted
-    # per feature first) and are broadcast; features with many distinct values are shuffle-joined,
-    # where no value is frequent.
-    distinct = {row["feature"]: row["n"] for row in r.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
-    few = [f for f, n in distinct.items() if n <= MAX_BROADCAST_RANKS]
-    budget, small = 0, []
-    for f in sorted(few, key=lambda f: distinct[f]):
-        if budget + distinct[f] <= MAX_BROADCAST_RANKS:
-            small.append(f)
-            budget += distinct[f]
-    is_small = F.col("feature").isin(small) if small else F.lit(False)
-    ranked = long.where(is_small).join(F.broadcast(r.where(is_small)), ["feature", "value"]).unionByName(
-        long.where(~is_small).join(r.where(~is_small), ["feature", "value"]))
-    score_rank = ranked.where(F.col("feature") == "organic_score").select("post_id", F.col("avg_rank").alias("ry"))
-    feat_rank = ranked.where(F.col("feature") != "organic_score").select("post_id", "feature", F.col("avg_rank").alias("rx"))
-    joined = feat_rank.join(score_rank, "post_id")
-    stats = joined.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.min("rx") < F.max("rx")).alias("vx"),
-        (F.min("ry") < F.max("ry")).alias("vy"),
-        F.covar_samp("rx", "ry").alias("cov"),
-        F.stddev_samp("rx").alias("sx"),
-        F.stddev_samp("ry").alias("sy"),
-    ).collect()
+    """Spearman rho (average ranks for ties) of each feature with the score, p-value, direction.
+
+    The posts are joined to the ranks of their scores once. From then on a feature is a table of its distinct values, each with
+    its number of posts and the sum of their score ranks, which is all that the correlation needs.
+    """
+    scored = scored.where("organic_score is not null")
+    score = scored.groupBy(dbl("organic_score").alias("score")).agg(F.count("*").alias("n")).withColumn("all", F.lit(0))
+    score = ranks.average_ranks(score, "all", "score", "n").select("score", "n", F.col("avg_rank").alias("ry")).checkpoint(eager=True)
+    total = score.agg(F.sum("n")).first()[0] or 0
+    middle = (total + 1) / 2
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), dbl(c).alias("value")) for c in features])
+    values = (scored.select(dbl("organic_score").alias("score"), pairs.alias("pairs")).join(splittable(score), "score")
+              .select(F.explode("pairs").alias("p"), "ry").groupBy("p.feature", "p.value")
+              .agg(F.count("*").alias("n"), F.sum(F.col("ry") - middle).alias("dy")))
+    dx = F.col("avg_rank") - middle
+    stats = (ranks.average_ranks(values, "feature", "value", "n").groupBy("feature")
+             .agg(F.sum(dx * F.col("dy")).alias("xy"), F.sum(F.col("n") * dx * dx).alias("xx"), F.sum("n").alias("n")).collect())
+    yy = score.agg(F.sum(F.col("n") * (F.col("ry") - middle) ** 2)).first()[0]
     by_feature = {s["feature"]: s for s in stats}
     rows = []
     for f in features:
         s = by_feature.get(f)
         rho = p = None
-        if s is not None and s["vx"] and s["vy"] and s["sx"] and s["sy"]:
-            rho = max(-1.0, min(1.0, s["cov"] / (s["sx"] * s["sy"])))
+        if s is not None and s["xx"] and yy:
+            rho = max(-1.0, min(1.0, s["xy"] / math.sqrt(s["xx"] * yy)))
             n = s["n"]
             if n > 2:
                 t = math.inf if abs(rho) >= 1.0 else rho * math.sqrt((n - 2) / (1.0 - rho * rho))
@@ -305,10 +291,10 @@ def author_lookup(scored: DataFrame, watchlist: DataFrame) -> DataFrame:
 
     The watch list is broadcast while it holds at most ``MAX_BROADCAST_PREFIXES`` rows; each author is matched by its first
     characters for every distinct prefix length, so there is no pairing of all authors with all
-    prefixes.
+    prefixes. A blank prefix is the start of every hash; a null one matches nothing.
     """
     prefixes = watchlist.select("watch_id", F.lower(strip_ws("author_prefix")).alias("author_prefix"))
-    lengths = [r[0] for r in prefixes.select(F.length("author_prefix")).distinct().collect() if r[0]]
+    lengths = [r[0] for r in prefixes.select(F.length("author_prefix")).distinct().collect() if r[0] is not None]
     stats = (
         scored.where(P.is_real_author("author_hash"))
         .groupBy("author_hash")
@@ -316,7 +302,7 @@ def author_lookup(scored: DataFrame, watchlist: DataFrame) -> DataFrame:
              F.max("organic_score").alias("max_score"), F.avg("organic_score").alias("mean_score"))
     )
     keys = F.array(*[F.struct(F.lit(n).alias("len"), F.substring(F.lower("author_hash"), 1, n).alias("head"))
-                     for n in sorted(lengths)]) if lengths else F.array()
+                     for n in sorted(lengths)]) if lengths else F.array().cast("array<struct<len:int,head:string>>")
     heads = (stats.select("*", F.explode(keys).alias("k")).where(F.length("k.head") == F.col("k.len"))
              .select("*", "k.head").drop("k"))
     small = prefixes.count() <= MAX_BROADCAST_PREFIXES

@@ -54,10 +54,10 @@ def test_column_jobs_read_the_written_posts_without_a_shuffle(spark, data_dir, j
 
 def test_stream_scores_a_replaced_file_again(spark, data_dir, tmp_path):
     for name in ("posts", "incoming_texts"):
-        shutil.copy(Path(data_dir) / "sf0.001" / f"{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(Path(data_dir) / "sf0.001" / f"{name}.parquet", tmp_path / f"{name}.parquet")
     first = {r[0] for r in jobs.score_stream(spark, str(tmp_path)).select("text_id").collect()}
     moved = spark.read.parquet(str(tmp_path / "incoming_texts.parquet")).withColumn("text_id", F.col("text_id") - 1)
     moved.coalesce(1).write.parquet(str(tmp_path / "new"))
-    shutil.copy(next((tmp_path / "new").glob("part-*")), tmp_path / "incoming_texts.parquet")
+    shutil.copyfile(next((tmp_path / "new").glob("part-*")), tmp_path / "incoming_texts.parquet")
     second = {r[0] for r in jobs.score_stream(spark, str(tmp_path)).select("text_id").collect()}
     assert first and second == {i - 1 for i in first}

@@ -24,7 +24,7 @@ from coordscope.streaming import score_stream as ST
 def test_row_rank_matches_sort(spark):
     rng = np.random.default_rng(1)
     pdf = pd.DataFrame({"id": np.arange(2000), "v": rng.integers(0, 50, 2000).astype(float)})
-    got = ranks.row_rank(spark.createDataFrame(pdf), ["v", "id"]).toPandas().sort_values("id")
+    got = ranks.positions(spark.createDataFrame(pdf).withColumn("all", F.lit(0)), "all", ["v", "id"]).withColumn("rank", F.col("at") + 1).toPandas().sort_values("id")
     want = pdf.sort_values(["v", "id"]).assign(rank=np.arange(1, 2001)).sort_values("id")
     assert got["rank"].tolist() == want["rank"].tolist()
 
@@ -38,7 +38,7 @@ def test_lowest_any_k(spark):
 
 def test_average_ranks_ties(spark):
     pdf = pd.DataFrame({"g": ["a"] * 6 + ["b"] * 3, "v": [3.0, 1.0, 1.0, 2.0, 3.0, 3.0, 5.0, 5.0, 4.0]})
-    got = ranks.average_ranks(spark.createDataFrame(pdf), "g", "v").toPandas()
+    got = ranks.average_ranks(spark.createDataFrame(pdf).groupBy("g", "v").agg(F.count("*").alias("n")), "g", "v", "n").toPandas()
     got = {(r.g, r.v): r.avg_rank for r in got.itertuples()}
     for g, part in pdf.groupby("g"):
         expected = part.assign(r=part["v"].rank(method="average")).drop_duplicates("v")
