@@ -14,12 +14,13 @@ score = relatedness * position / (casing + frequency / relatedness + spread / re
 
 Texts are exploded into (sentence, word) rows; every statistic is a group-by over
 (text, term) or a window over one sentence, and the best ``k`` terms per text are kept by a
-``row_number() <= k`` limit that Spark applies per task before the shuffle.
+``row_number() <= k`` limit that Spark applies per task before the shuffle. ``distinct_keywords`` also leaves out
+other spellings of a better keyword.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coordscope.functions.text import WS
@@ -38,8 +39,8 @@ def _words(texts: DataFrame, key: str) -> DataFrame:
     return words.where(F.length("raw") > 0).withColumn("term", F.lower("raw"))
 
 
-def keyword_scores(texts: DataFrame, key: str = "text_id", k: int = TOP_KEYWORDS) -> DataFrame:
-    """``(key, rank, keyword, score)``: the ``k`` best single-word keywords of each text."""
+def scored_terms(texts: DataFrame, key: str = "text_id") -> DataFrame:
+    """``(key, term, score)`` for every candidate term of each text."""
     words = _words(texts, key)
     in_sentence = Window.partitionBy(key, "sent").orderBy("pos")
     words = words.withColumn("left", F.lag("term").over(in_sentence)).withColumn("right", F.lead("term").over(in_sentence))
@@ -70,10 +71,38 @@ def keyword_scores(texts: DataFrame, key: str = "text_id", k: int = TOP_KEYWORDS
     relatedness = 1.0 + (dl + dr) * F.col("tf") / F.col("max_tf")
     spread = F.col("sf") / F.col("sentences")
     score = relatedness * position / (casing + frequency / relatedness + spread / relatedness)
-    scored = terms.where(F.length("term") >= MIN_TERM_LENGTH).select(key, "term", score.alias("score"))
+    return terms.where(F.length("term") >= MIN_TERM_LENGTH).select(key, "term", score.alias("score"))
+
+
+def keyword_scores(texts: DataFrame, key: str = "text_id", k: int = TOP_KEYWORDS) -> DataFrame:
+    """``(key, rank, keyword, score)``: the ``k`` best single-word keywords of each text."""
     best = Window.partitionBy(key).orderBy("score", "term")
     return (
-        scored.withColumn("rank", F.row_number().over(best).cast("int"))
+        scored_terms(texts, key).withColumn("rank", F.row_number().over(best).cast("int"))
         .where(F.col("rank") <= k)
         .select(key, "rank", F.col("term").alias("keyword"), "score")
     )
+
+
+def distinct_keywords(texts: DataFrame, key: str = "text_id", k: int = TOP_KEYWORDS, alike: int = 90) -> DataFrame:
+    """``(key, rank, keyword, score)``: the ``k`` best keywords of each text, one of several nearly identical spellings.
+
+    Taken best first, a term is left out if it is more than ``alike`` percent alike to one already taken, that is, if fewer
+    than the remaining percentage of the longer word's characters must be inserted, deleted or replaced. Terms
+    of a text meet in one row, so its size is bounded by the text.
+    """
+    def same_word(a: Column, b: Column) -> Column:
+        longer = F.greatest(F.length(a), F.length(b))
+        # Words of very different length are told apart without comparing them.
+        near = F.abs(F.length(a) - F.length(b)) * 100 < (100 - alike) * longer
+        return near & (F.levenshtein(a, b) * 100 < (100 - alike) * longer)
+
+    def take(kept: Column, term: Column) -> Column:
+        taken = F.exists(kept, lambda other: same_word(other["term"], term["term"]))
+        return F.when((F.size(kept) >= k) | taken, kept).otherwise(F.concat(kept, F.array(term)))
+
+    ordered = F.array_sort(F.collect_list(F.struct("score", "term")))
+    kept = F.aggregate("terms", F.slice("terms", 1, 0), take)
+    return (scored_terms(texts, key).groupBy(key).agg(ordered.alias("terms"))
+            .select(key, F.posexplode(kept).alias("at", "kept"))
+            .select(key, (F.col("at") + 1).alias("rank"), F.col("kept.term").alias("keyword"), "kept.score"))

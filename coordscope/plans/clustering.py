@@ -115,3 +115,17 @@ def text_cluster_label(spark: SparkSession, folder: str) -> DataFrame:
     t = PostTables(spark, folder)
     post_cluster_summary(spark, folder)
     return place_texts(spark, folder, INF.text_features(spark, INF.texts_of(t.incoming), t.dup, t.kw))
+
+
+def text_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """``(text_id, cluster_id, post_count, top_languages, top_domains)`` of each submitted text.
+
+    The last three describe the posts of the text's cluster and are null for noise. The clusters are fitted
+    only if none are stored yet.
+    """
+    t = PostTables(spark, folder)
+    about = post_cluster_summary(spark, folder).where("cluster >= 0").select(
+        F.col("cluster").alias("cluster_id"), "post_count", "top_languages", "top_domains")
+    placed = place_texts(spark, folder, INF.text_features(spark, INF.texts_of(t.incoming), t.dup, t.kw))
+    return placed.select("text_id", "cluster_id").join(F.broadcast(about), "cluster_id", "left").select(
+        "text_id", "cluster_id", "post_count", "top_languages", "top_domains")

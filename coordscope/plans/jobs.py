@@ -21,6 +21,7 @@ from coordscope.operators import profiling as PR
 from coordscope.operators import scaling as SC
 from coordscope.operators import waves as W
 from coordscope.plans import clustering as CL
+from coordscope.plans import refresh as RF
 from coordscope.plans import scoring as SCR
 from coordscope.plans import stability as STB
 from coordscope.plans import training as TR
@@ -106,6 +107,11 @@ def kw_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return PostTables(spark, folder).kw
 
 
+def refresh_lookups(spark: SparkSession, folder: str, since: str = "2026-03-11 00:00:00") -> DataFrame:
+    """Bring both copy lookups up to date with the posts collected since a time, and report what changed."""
+    return RF.refresh_lookups(spark, folder, [since])
+
+
 def join_dup_lookup(spark: SparkSession, folder: str) -> DataFrame:
     t = PostTables(spark, folder)
     df = t.posts.select("post_id", X.text_hash("original_text").alias("text_hash"))
@@ -399,6 +405,11 @@ def text_cluster_label(spark: SparkSession, folder: str) -> DataFrame:
     return CL.text_cluster_label(spark, folder)
 
 
+def text_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """Where posts like each submitted text appear: leading languages and platforms of its cluster."""
+    return CL.text_origins(spark, folder)
+
+
 def seed_stability(spark: SparkSession, folder: str) -> DataFrame:
     """How much the lowest 5% of posts changes when the forest seed changes."""
     return STB.seed_stability(spark, folder)
@@ -412,3 +423,8 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 def keyword_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best statistical single-word keywords of each submitted text."""
     return KW.keyword_scores(INF.texts_of(PostTables(spark, folder).incoming))
+
+
+def distinct_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best keywords of each submitted text without nearly identical spellings."""
+    return KW.distinct_keywords(INF.texts_of(PostTables(spark, folder).incoming))

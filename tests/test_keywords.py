@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 
 import numpy as np
@@ -88,3 +89,38 @@ def test_keyword_scores_match_brute_force(spark):
         assert [rank for rank, _, _ in have] == list(range(1, len(want) + 1))
         for (_, _, s), (_, ws) in zip(have, want):
             assert math.isclose(s, ws, rel_tol=1e-9), (text_id, s, ws)
+
+
+def test_no_two_keywords_are_nearly_the_same(spark):
+    rng = random.Random(4)
+    stems = ["internationalisation", "misunderstandings", "electromagnetic", "river", "rivers", "stone"]
+    texts = []
+    for i in range(60):
+        words = [list(rng.choice(stems)) for _ in range(rng.randrange(1, 120))]
+        for word in words:
+            for _ in range(rng.randrange(3)):
+                word[rng.randrange(len(word))] = rng.choice("abc")
+        texts.append((i, " ".join("".join(w) + rng.choice(["", "", "."]) for w in words)))
+    df = spark.createDataFrame([*texts, (900, None), (901, "")], "text_id long, text string")
+    scores = {}
+    for r in KW.scored_terms(df).collect():
+        scores.setdefault(r["text_id"], []).append((r["score"], r["term"]))
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    expected, merged = {}, 0
+    for text, terms in scores.items():
+        kept = []
+        for score, term in sorted(terms):
+            if len(kept) < 20 and all(10 * edits(term, other) >= max(len(term), len(other)) for _, other in kept):
+                kept.append((score, term))
+        merged += [t for _, t in kept] != [t for _, t in sorted(terms)[:20]]
+        expected.update({(text, i + 1): (term, score) for i, (score, term) in enumerate(kept)})
+    assert {(r["text_id"], r["rank"]): (r["keyword"], r["score"]) for r in KW.distinct_keywords(df).collect()} == expected
+    assert merged
