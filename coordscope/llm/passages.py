@@ -18,10 +18,12 @@ from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from coordscope.llm.common import small_side
 from coordscope.operators.stats import splittable
@@ -115,6 +117,28 @@ def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(begin, end - begin)
 
 
+@F.pandas_udf(BinaryType())
+def marked(spans: pd.Series) -> pd.Series:
+    """A bit for each word, set inside the spans, which are given as begin times 2 to the 32 plus end."""
+    def bits(spans: np.ndarray) -> bytes:
+        begin, end = spans >> 32, spans & 0xFFFFFFFF
+        edges = np.zeros(end.max() + 1, np.int64)
+        np.add.at(edges, begin, 1)
+        np.add.at(edges, end, -1)
+        return np.packbits(np.cumsum(edges[:-1]) > 0).tobytes()
+
+    return spans.map(lambda found: bits(found) if len(found) else b"")
+
+
+def unmarked(bits: bytes) -> np.ndarray:
+    """The words whose bits are set."""
+    return np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8)))
+
+
+def span(begin: Column, end: Column) -> Column:
+    return F.shiftleft(begin.cast("bigint"), 32) + end
+
+
 def anchors_of(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in parts(whole)):
@@ -131,10 +155,9 @@ def stretches_of(size: int, whole: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for received in batches for part in parts(received)):
             found = Windows(batch["text"], size)
-            places = batch["places"]
-            owner = np.repeat(np.arange(len(batch)), pc.list_value_length(places).to_numpy(zero_copy_only=False))
             wanted = np.zeros(len(found.hashed) + 1, bool)
-            wanted[places.flatten().to_numpy() + found.starts[owner]] = True
+            for start, places in zip(found.starts, batch["places"].to_pylist()):
+                wanted[start + unmarked(places)] = True
             chosen = np.flatnonzero(wanted[found.anchor])
             if whole:  # the windows of an anchor follow on each other
                 new = np.diff(found.anchor[chosen], prepend=-1) != 0
@@ -217,13 +240,16 @@ def repeated_spans(rows: DataFrame, size: int, shard_rows: int = SHARD_ROWS, hot
     anchors = rows.select("doc", "text").mapInArrow(anchors_of(size), "anchor bigint, doc bigint, at int")
     recurring = (anchors.groupBy("anchor").agg(F.min("doc").alias("least"), F.max("doc").alias("most"), F.count("*").alias("n"))
                  .where("least <> most").select("anchor", (F.col("n") > hot_rows).alias("hot")))
-    places = small_side(anchors.join(splittable(recurring), "anchor").groupBy("doc").agg(
-        F.collect_set(F.when(~F.col("hot"), F.col("at"))).alias("places"), F.collect_set(F.when(F.col("hot"), F.col("at"))).alias("hot")), "places")
+    at = span(F.col("at"), F.col("at") + 1)
+    found = anchors.join(splittable(recurring), "anchor").groupBy("doc").agg(
+        F.collect_set(F.when(~F.col("hot"), at)).alias("places"), F.collect_set(F.when(F.col("hot"), at)).alias("hot"))
+    places = small_side(found.select("doc", marked("places").alias("places"), marked("hot").alias("hot"),
+                                     F.size("places").alias("n_places"), F.size("hot").alias("n_hot")), "places")
     columns = f"anchor bigint, window bigint, id {kind}, doc bigint, begin int, text binary"
-    total = places.agg(F.sum(F.size("places")), F.sum(F.size("hot"))).first()
+    total = places.agg(F.sum("n_places"), F.sum("n_hot")).first()
 
     def around(column: str, whole: bool) -> DataFrame:
-        chosen = places.select("doc", F.col(column).alias("places")).where(F.size("places") > 0)
+        chosen = places.select("doc", F.col(column).alias("places")).where(F.length("places") > 0)
         return rows.join(chosen, "doc").select("id", "doc", "text", "places").mapInArrow(stretches_of(size, whole), columns)
 
     shards = (total[0] or 0) // shard_rows + 1
@@ -240,14 +266,13 @@ def repeated_spans(rows: DataFrame, size: int, shard_rows: int = SHARD_ROWS, hot
 def remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, removed, texts = [], [], []
-        for text, spans in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["spans"].to_pylist()):
+        for text, gone in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["gone"].to_pylist()):
             words = (text or b"").split()  # bytes are split at ASCII white space only
             counts.append(len(words))
-            if spans:
-                edges = np.zeros(len(words) + 1, np.int64)
-                np.add.at(edges, [s["begin"] for s in spans], 1)
-                np.add.at(edges, [s["end"] for s in spans], -1)
-                words = [word for word, inside in zip(words, np.cumsum(edges)) if not inside]
+            if gone:
+                kept = np.ones(len(words), bool)
+                kept[unmarked(gone)] = False
+                words = [words[i] for i in np.flatnonzero(kept)]
             removed.append(counts[-1] - len(words))
             texts.append(b" ".join(words))
         yield pa.RecordBatch.from_arrays([batch["id"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())],
@@ -265,7 +290,8 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13, id_col: str = "doc_i
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("doc"), F.col(text_col).alias("text"))
     spans = small_side(repeated_spans(rows, size, shard_rows, hot_rows).groupBy("id", "doc")
-                       .agg(F.collect_set(F.struct("begin", "end")).alias("spans")), "spans").alias("found")
+                       .agg(F.collect_set(span(F.col("begin"), F.col("end"))).alias("spans"))
+                       .select("id", "doc", marked("spans").alias("gone")), "spans").alias("found")
     judged = rows.alias("own").join(spans, (F.col("own.doc") == F.col("found.doc")) & F.col("own.id").eqNullSafe(F.col("found.id")), "left")
     kind = dict(rows.dtypes)["id"]
-    return judged.select("own.id", "own.text", "spans").mapInArrow(remaining, f"id {kind}, n_words bigint, n_removed bigint, text string")
+    return judged.select("own.id", "own.text", "gone").mapInArrow(remaining, f"id {kind}, n_words bigint, n_removed bigint, text string")
