@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +33,12 @@ PROFILED_FEATURES = [f for f in ALL_FEATURES if f != "author_mean_jaccard"]
 ID_COLUMNS = ["post_id", "author_hash", "ts", "language", "domain", "main_emotion", "primary_theme"]
 
 
-def post_level_features(spark: SparkSession, typed: DataFrame, dup: DataFrame, kw: DataFrame) -> DataFrame:
-    """The nine post features (plus id columns) of each post of the typed table."""
+def post_level_features(spark: SparkSession, typed: DataFrame, dup: DataFrame, kw: DataFrame,
+                        keep: Sequence[str] = ID_COLUMNS) -> DataFrame:
+    """The nine post features and the columns in ``keep`` of each post of the typed table."""
     # Texts and keyword lists end here: the joins only carry their lengths and hashes.
     df = typed.select(
-        *ID_COLUMNS,
+        *keep,
         X.text_len("original_text").alias("text_len"),
         X.kw_count("english_keywords").alias("kw_count"),
         P.sentiment_filled("sentiment").alias("sentiment"),
@@ -47,7 +50,7 @@ def post_level_features(spark: SparkSession, typed: DataFrame, dup: DataFrame, k
     df = lookups.attach_count(df, dup, "text_hash", "text_hash", "cross_author_dup_count", spark)
     df = lookups.attach_count(df, kw, "kw_fingerprint", "kw_fingerprint", "kw_fingerprint_shared", spark)
     return df.select(
-        *ID_COLUMNS,
+        *keep,
         "text_len",
         "kw_count",
         (F.col("kw_count") / (F.col("text_len") + 1)).cast("double").alias("kw_density"),

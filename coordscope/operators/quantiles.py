@@ -29,6 +29,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coordscope.artifacts import settle
+from coordscope.operators.ranks import average_ranks
+
 # Accuracy of the sketch: its rank error is at most n / ACCURACY.
 ACCURACY = 10_000
 # Largest number of rows a bracket may hold when its values are ranked in one task.
@@ -205,27 +208,34 @@ def _pick(df: DataFrame, xs: list[Column], brackets: list[_Bracket]) -> dict[tup
     return out
 
 
-def grouped_percentiles(df: DataFrame, group: str, value: str, probs: Sequence[float],
-                        limit: int = BRACKET_LIMIT, chunk: int = 32) -> DataFrame:
+def grouped_percentiles(df: DataFrame, group: str, value: str, probs: Sequence[float], limit: int = BRACKET_LIMIT) -> DataFrame:
     """``(group, q)``: exact percentiles ``probs`` of ``value`` per group value, as an array.
 
-    Groups with at most ``limit`` values use Spark's ``percentile`` (its final merge then holds at
-    most ``limit`` values). The few heavier groups (at most rows / ``limit`` of them) go through
-    ``series_percentiles``, ``chunk`` groups per pass, so no group's values meet in one task.
+    Groups with at most ``limit`` values use Spark's ``percentile`` (its final merge then holds at most ``limit`` values).
+    Heavier groups (at most rows / ``limit`` of them) are counted per distinct value and ranked together over all
+    tasks, so the number of passes doesn't depend on how many there are.
     """
     probs = [float(p) for p in probs]
-    x = F.col(value).cast("double")
-    key_type = df.schema[group].dataType.simpleString()
-    counts = df.groupBy(group).agg(F.count(x).alias("__n"))
-    heavy = [r[0] for r in counts.where(F.col("__n") > limit).select(group).collect()]
-    is_heavy = F.coalesce(F.col(group).isin(heavy), F.lit(False)) if heavy else F.lit(False)
-    light = df.where(~is_heavy).groupBy(group).agg(F.percentile(x, probs).alias("q"))
-    if not heavy:
-        return light
-    rows = []
-    for start in range(0, len(heavy), chunk):
-        keys = heavy[start:start + chunk]
-        part = df.where(F.col(group).isin(keys))
-        rows += list(zip(keys, series_percentiles(part, [F.when(F.col(group) == F.lit(k), x) for k in keys], probs)))
-    spark = df.sparkSession
-    return light.unionByName(spark.createDataFrame(rows, f"{group} {key_type}, q array<double>"))
+    rows = df.select(group, F.col(value).cast("double").alias("__v"))
+    heavy = settle(rows.groupBy(group).agg(F.count("__v").alias("__n")).where(F.col("__n") > limit), "heavy-groups")
+    if heavy.isEmpty():
+        return rows.groupBy(group).agg(F.percentile("__v", probs).alias("q"))
+    marked = rows.join(F.broadcast(heavy), rows[group].eqNullSafe(heavy[group]), "left").select(rows[group], "__v", "__n")
+    light = marked.where("__n is null").groupBy(group).agg(F.percentile("__v", probs).alias("q"))
+    values = marked.where("__n is not null and __v is not null").groupBy(group, "__n", "__v").agg(F.count("*").alias("__c"))
+    # A value covers the positions from 0 in [upto - c, upto).
+    placed = average_ranks(values, group, "__v", "__c").withColumn("__upto", F.col("avg_rank") + (F.col("__c") - 1) / 2)
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((position >= F.col("__upto") - F.col("__c")) & (position < F.col("__upto")), F.col("__v")))
+
+    picked = []
+    for i, p in enumerate(probs):
+        position = F.lit(p) * (F.col("__n") - 1)
+        picked += [at(F.floor(position)).alias(f"low{i}"), at(F.ceil(position)).alias(f"high{i}")]
+    quantiles = []
+    for i, p in enumerate(probs):
+        position, low, high = F.lit(p) * (F.col("__n") - 1), F.col(f"low{i}"), F.col(f"high{i}")
+        quantiles.append(F.when(low == high, low).otherwise(
+            (F.ceil(position) - position) * low + (position - F.floor(position)) * high))
+    return light.unionByName(placed.groupBy(group, "__n").agg(*picked).select(group, F.array(*quantiles).alias("q")))

@@ -84,6 +84,22 @@ def post_cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summary.orderBy("mean_organic_score", "cluster")
 
 
+def manipulation_map(spark: SparkSession, folder: str, below: float = 0.75) -> DataFrame:
+    """``(language, domain, posts, mean_organic_score, suspicious_posts)`` of every pair that occurs (written once).
+
+    Suspicious posts belong to a cluster whose mean score is under ``below``. Posts without a language or a domain are left out.
+    """
+    def build() -> DataFrame:
+        suspicious = post_cluster_summary(spark, folder).where((F.col("cluster") >= 0) & (F.col("mean_organic_score") < below)).select(
+            "cluster", F.lit(True).alias("suspicious"))
+        return (post_clusters(spark, folder).where("language is not null and domain is not null")
+                .join(F.broadcast(suspicious), "cluster", "left").groupBy("language", "domain")
+                .agg(F.count("*").alias("posts"), F.avg("organic_score").alias("mean_organic_score"),
+                     F.count("suspicious").alias("suspicious_posts")))
+
+    return artifacts.build_or_reuse(spark, PostTables(spark, folder).base(f"manipulation_map_{below}"), build)
+
+
 def place_texts(spark: SparkSession, folder: str, feats: DataFrame) -> DataFrame:
     """``(text_id, cluster_id, is_manipulation_cluster, cluster_mean_organic)`` of texts with their features.
 

@@ -13,6 +13,7 @@ from coordscope import artifacts
 from coordscope.functions import posts as P
 from coordscope.functions import text as X
 from coordscope.operators import authors as A
+from coordscope.operators import copying as CP
 from coordscope.operators import inference as INF
 from coordscope.operators import keywords as KW
 from coordscope.operators import lookups
@@ -154,6 +155,23 @@ def copy_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return CA.run_to_end(spark, t.posts_path, f"{base}/sink", f"{base}/checkpoint")
 
 
+def copy_starters(spark: SparkSession, folder: str) -> DataFrame:
+    """Which accounts start copied texts, which pass them on, and how soon."""
+    return CP.copy_starters(PostTables(spark, folder).typed)
+
+
+def watchlist_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that are not on the watch list but post the texts of accounts that are."""
+    t = PostTables(spark, folder)
+    return CP.watchlist_candidates(t.typed, t.watchlist)
+
+
+def varied_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts that several accounts post in slightly changed wordings."""
+    t = PostTables(spark, folder)
+    return CP.varied_copies(t.typed, t.dup)
+
+
 # ---------------------------------------------------------------- author features
 
 
@@ -365,6 +383,17 @@ def score_new_posts(spark: SparkSession, folder: str, since: str = "2026-03-11 0
     return SCR.score_new_posts(spark, folder, since)
 
 
+def feature_drift(spark: SparkSession, folder: str, since: str = "2026-03-11 00:00:00") -> DataFrame:
+    """Day by day, how far the features of posts collected from ``since`` on have moved from the earlier posts."""
+    return SCR.feature_drift(spark, folder, since)
+
+
+def explain_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each feature lowers the score of every post found manipulative, after fitting the scorer if it is new."""
+    TR.post_scores(spark, folder)
+    return SCR.explain_flags(spark, folder)
+
+
 def author_scores_model(spark: SparkSession, folder: str) -> DataFrame:
     """Real authors with their mean organic score and features, lowest first."""
     return TR.author_scores_model(spark, folder)
@@ -400,6 +429,11 @@ def post_cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
     return CL.post_cluster_summary(spark, folder)
 
 
+def manipulation_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts, mean score and suspicious posts of every language and platform."""
+    return CL.manipulation_map(spark, folder)
+
+
 def text_cluster_label(spark: SparkSession, folder: str) -> DataFrame:
     """Fitted cluster of each submitted text with its manipulation flag and mean score."""
     return CL.text_cluster_label(spark, folder)

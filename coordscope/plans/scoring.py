@@ -9,14 +9,17 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coordscope import artifacts
+from coordscope.operators import iforest as IF
 from coordscope.operators import inference as INF
 from coordscope.operators import post_features as PF
+from coordscope.operators import scaling as SC
 from coordscope.operators.authors import AUTHOR_FEATURES
+from coordscope.operators.drift import feature_drift as drift
 from coordscope.plans import clustering as CL
 from coordscope.plans import training as TR
 from coordscope.plans.tables import PostTables
@@ -158,6 +161,41 @@ def score_new_posts(spark: SparkSession, folder: str, since: str, limits: dict[s
         *PF.POST_FEATURES)
 
 
+def feature_drift(spark: SparkSession, folder: str, since: str) -> DataFrame:
+    """How far the nine post features of each day's posts, collected from ``since`` (UTC) on, have moved from the earlier posts.
+
+    All posts are compared through the copy lookups of the earlier ones, as ``score_new_posts`` sees them.
+    """
+    known = PostTables(spark, folder, until=since)
+    feats = PF.post_level_features(spark, PostTables(spark, folder).typed, known.dup, known.kw, ["ingested_at"])
+    new = F.col("ingested_at") >= F.lit(since).cast("timestamp")
+    return drift(feats.select(F.when(new, F.to_date("ingested_at")).alias("day"), *PF.POST_FEATURES), PF.POST_FEATURES)
+
+
+def explain_flags(spark: SparkSession, folder: str, below: float = INF.VERDICT_THRESHOLD) -> DataFrame:
+    """For each post scored under ``below``, how its score changes when one feature alone is set to the scaler's median.
+
+    The largest change has rank 1. Uses the model and scores that ``training.post_scores`` stored and fails if there are none.
+    """
+    t = PostTables(spark, folder)
+    model = require_model(TR.load_post_model(spark, folder))
+    flagged = TR.post_scores(spark, folder).where(F.col("organic_score") < below).select("post_id", "organic_score")
+    values = F.array(*[F.col(f).cast("double") for f in model.features])
+    rows = t.post_features.select("post_id", *model.features).join(flagged, "post_id").withColumn("values", values)
+    columns = model.scaled_columns()
+    # The median itself is 0 after scaling.
+    variants = F.array(*[F.struct(F.lit(name).alias("feature"), F.col("values")[i].alias("value"),
+                                  *[(F.lit(0.0) if c == own else F.col(c)).alias(c) for c in columns])
+                         for i, (name, own) in enumerate(zip(model.features, columns))])
+    changed = artifacts.settle(model.matrix(rows, ["post_id", "organic_score", "values"]).select("post_id", "organic_score", F.inline(variants)),
+                               "explained")
+    raw = IF.score_forest(changed, model.forest, columns, keep=["organic_score", "feature", "value"])
+    change = SC.organic_score(F.col("raw_score"), model.lo, model.hi) - F.col("organic_score")
+    order = Window.partitionBy("post_id").orderBy(F.desc("change"), "feature")
+    return raw.withColumn("change", change).select(
+        "post_id", "feature", "value", "organic_score", "change", F.row_number().over(order).alias("rank"))
+
+
 def score_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Score the folder's submissions as a stream (resumable from its checkpoint); the sink table."""
     from coordscope.streaming import score_stream as ST
