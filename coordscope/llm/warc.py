@@ -28,6 +28,7 @@ from coordscope.llm.common import new_folder
 from coordscope.session import ship_package
 
 END = "\r\n\r\n"
+BATCH_BYTES, BATCH_ROWS = 16 << 20, 10_000  # payload bytes and records that a task returns at a time
 CHUNK = 1 << 20
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -188,39 +189,53 @@ def normalise(spark: SparkSession, folder: str) -> DataFrame:
     return settle(_in_tasks(spark, archive_files(spark, folder)).mapInArrow(run, INDEX_SCHEMA), "warc-index")
 
 
-def read_records(index: DataFrame) -> DataFrame:
+def read_records(index: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """(record_id, record_type, target, payload, payload_bytes, payload_digest, refers_to) of every indexed record.
 
     Each record is read at its offset alone. A response's payload is checked against its digest;
-    revisits have none and give the size and digest of the payload they refer to.
+    revisits have none and give the size and digest of the payload they refer to. A task holds payloads of about
+    ``batch_bytes`` at a time, or one larger record.
     """
     ship_package(index.sparkSession)
+    kinds = [pa.string(), pa.string(), pa.string(), pa.binary(), pa.int64(), pa.string(), pa.string()]
+    names = ["record_id", "record_type", "target", "payload", "payload_bytes", "payload_digest", "refers_to"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(rows: Iterator[dict]) -> Iterator[tuple]:
         name, source = None, None
-        for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                if row["archive"] != name:
-                    name = row["archive"]
-                    store, path = open_store(name)
-                    source = store.open_input_file(path)
-                source.seek(row["offset"])
-                record = zlib.decompress(source.read(row["size"]), 31)
-                fields, start = split_head(record)
-                digest, payload = fields["warc-payload-digest"].removeprefix("sha1:"), None
-                if row["record_type"] == "response":
-                    payload = record[record.index(b"\r\n\r\n", start) + 4:-4]
-                    if base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-                        raise ValueError(f"{row['record_id']} does not match its digest")
-                size = int(fields["x-payload-length"]) if payload is None else len(payload)
-                refers_to = fields.get("warc-refers-to")
-                rows.append((row["record_id"], row["record_type"], fields["warc-target-uri"], payload, size, digest,
-                             refers_to and refers_to.strip("<>")))
-            if rows:
-                kinds = [pa.string(), pa.string(), pa.string(), pa.binary(), pa.int64(), pa.string(), pa.string()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+        for row in rows:
+            if row["archive"] != name:
+                name = row["archive"]
+                store, path = open_store(name)
+                source = store.open_input_file(path)
+            source.seek(row["offset"])
+            record = zlib.decompress(source.read(row["size"]), 31)
+            fields, start = split_head(record)
+            digest, payload = fields["warc-payload-digest"].removeprefix("sha1:"), None
+            if row["record_type"] == "response":
+                payload = record[record.index(b"\r\n\r\n", start) + 4:-4]
+                if base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
+                    raise ValueError(f"{row['record_id']} does not match its digest")
+            size = int(fields["x-payload-length"]) if payload is None else len(payload)
+            refers_to = fields.get("warc-refers-to")
+            yield (row["record_id"], row["record_type"], fields["warc-target-uri"], payload, size, digest,
+                   refers_to and refers_to.strip("<>"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches_of(read(row for batch in batches for row in batch.to_pylist()), batch_bytes):
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
-    names = ["record_id", "record_type", "target", "payload", "payload_bytes", "payload_digest", "refers_to"]
     return index.mapInArrow(run, "record_id string, record_type string, target string, payload binary, payload_bytes long, "
                                  "payload_digest string, refers_to string")
+
+
+def batches_of(records: Iterator[tuple], batch_bytes: int) -> Iterator[list[tuple]]:
+    """Lists of records whose payloads, the fourth field, reach ``batch_bytes`` together; at most ``BATCH_ROWS`` records each."""
+    held, size = [], 0
+    for record in records:
+        held.append(record)
+        size += len(record[3] or b"")
+        if size >= batch_bytes or len(held) >= BATCH_ROWS:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held

@@ -65,3 +65,12 @@ def test_several_members_and_small_reads():
     data = gzip.compress(b"A: 1\r\nContent-Length: 2\r\n\r\nxy\r\n\r\n") * 3
     records = list(W.records_in(W.inflated(io.BytesIO(data), 7)))
     assert len(records) == 3 and all(r.endswith(b"xy\r\n\r\n") for r in records)
+
+
+def test_large_payloads_come_in_several_batches(spark):
+    pages = spark.createDataFrame([(i, "u", f"{i}" * 900) for i in range(30)], "page_id long, url string, html string")
+    index = W.normalise(spark, W.write_archives(pages))
+    whole, split = (sorted(map(tuple, W.read_records(index, size).collect())) for size in (W.BATCH_BYTES, 2000))
+    assert whole == split and len(whole) == 30
+    sizes = [len(b) for b in W.batches_of(((0, 0, 0, p) for p in [b"x" * 1500, None, b"x" * 600, b"x" * 9000, b"x"]), 2000)]
+    assert sizes == [3, 1, 1]
