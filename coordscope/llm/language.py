@@ -8,7 +8,6 @@ the language; a text farther from it than the centroid's own texts lie is marked
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,13 +20,16 @@ from coordscope.llm.common import labelled_sample
 from coordscope.session import ship_package
 
 DIMENSIONS = 4096
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII letters stay, other ASCII characters become spaces, bytes of other scripts stay.
 LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 WINDOW = 1 << 18
 UNKNOWN = "und"
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def ngram_counts(text: str | None) -> np.ndarray:
     """How often each hashed n-gram occurs in the whole text."""
     data = np.frombuffer((" " + (text or "").lower() + " ").encode("utf-8", "replace").translate(LETTERS_ONLY), np.uint8)
@@ -74,7 +76,7 @@ class LanguageModel:
     lowest: np.ndarray
 
     def nearest(self, text: str | None) -> tuple[str, float, bool]:
-        if not text or not LETTER.search(text):
+        if not self.names or not text or not has_letter(text):
             return UNKNOWN, 0.0, False
         likeness = self.centres @ tfidf(ngram_counts(text), self.idf).astype(np.float32)
         best = int(np.argmax(likeness))
@@ -82,6 +84,9 @@ class LanguageModel:
         return self.names[best], score, score >= self.lowest[best]
 
 
+NOTHING_LEARNED = LanguageModel(np.zeros(DIMENSIONS), [], np.zeros((0, DIMENSIONS), np.float32), np.zeros(0))
+
+
 def _document_frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     found, texts = np.zeros(DIMENSIONS, np.int64), 0
     for batch in batches:
@@ -96,7 +101,8 @@ def fit_languages(docs: DataFrame, per_language: int = 600, centroids: int = 6,
     """Learn from the texts with a known language in ``docs``.
 
     Document frequencies cover all of them; the centroids of each language come from about
-    ``per_language`` of its texts, clustered in one task per language.
+    ``per_language`` of its texts, clustered in one task per language. If no text with a letter has a known
+    language, the model knows none and finds every text to be ``und``.
     """
     ship_package(docs.sparkSession)
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
@@ -104,12 +110,12 @@ def fit_languages(docs: DataFrame, per_language: int = 600, centroids: int = 6,
               .groupBy("bucket").agg(F.sum("docs").alias("docs")).toPandas().set_index("bucket")["docs"])
     total = int(counts.get(-1, 0))
     if not total:
-        raise ValueError("no text with a known language to learn from")
+        return NOTHING_LEARNED
     idf = np.log((1 + total) / (1 + counts.drop(-1).sort_index().to_numpy())) + 0.05
 
     def centres(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["id", "text"])
-        texts = [t for t in group["text"] if LETTER.search(t)]
+        texts = [t for t in group["text"] if has_letter(t)]
         if not texts:
             return pd.DataFrame({"lang": [], "centre": [], "lowest": []})
         found, lowest = cluster(np.stack([tfidf(ngram_counts(t), idf) for t in texts]), centroids)
@@ -119,7 +125,7 @@ def fit_languages(docs: DataFrame, per_language: int = 600, centroids: int = 6,
     rows = (sample.groupBy("label").applyInPandas(centres, "lang string, centre array<double>, lowest double")
             .toPandas().sort_values("lang", kind="stable"))
     if rows.empty:
-        raise ValueError("no text with letters to learn from")
+        return NOTHING_LEARNED
     return LanguageModel(idf, rows["lang"].tolist(), np.stack(rows["centre"]).astype(np.float32), rows["lowest"].to_numpy())
 
 

@@ -173,7 +173,7 @@ def _configuration(sizes: list[int], left: list[int], capacity: int) -> dict[int
     return reached[max(reached)]
 
 
-def plan_sequences(lengths: dict[int, int], capacity: int, groups: int = 100, small: int | None = None) -> list[Sequences]:
+def plan_sequences(lengths: dict[int, int], capacity: int, groups: int = 400, small: int | None = None) -> list[Sequences]:
     """Sequences for ``lengths`` (length to number of pieces), by grouping, configurations and best fit."""
     small = small or capacity // 4
     planned = [Sequences(lengths[capacity], [capacity])] if lengths.get(capacity) else []

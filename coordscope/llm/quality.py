@@ -80,12 +80,15 @@ class QualityModel:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", per_class: int = 4000,
-                id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
+                id_col: str = "doc_id", text_col: str = "text") -> QualityModel | None:
     """Fit on about ``per_class`` labelled documents of each class (1 good, 0 bad).
 
     Half of them lend pieces to the dictionaries, the other half calibrate the score over whole
-    texts. Both classes must occur with enough text for a dictionary, else ValueError.
+    texts. Both classes must occur with enough text for a dictionary, else ValueError. An empty table of documents
+    gives None, with which ``quality_score`` is 0.5.
     """
+    if docs.isEmpty():
+        return None
     spark = docs.sparkSession
     ship_package(spark)
     sample = settle(labelled_sample(docs, labels, label_col, per_class, id_col, text_col)
@@ -116,8 +119,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
     return QualityModel(good, bad, *fit_logistic(np.array([r["x"] for r in rows]), y))
 
 
-def quality_score(model: QualityModel, text: Column) -> Column:
+def quality_score(model: QualityModel | None, text: Column) -> Column:
     """Score from 0 (bad) to 1 (good) of each whole text; null reads as empty."""
+    if model is None:
+        return F.lit(0.5)
+
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([model.score(t) for t in texts], dtype="float64")
@@ -125,6 +131,6 @@ def quality_score(model: QualityModel, text: Column) -> Column:
     return score(text)
 
 
-def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.7, text_col: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, model: QualityModel | None, threshold: float = 0.7, text_col: str = "text") -> DataFrame:
     """The documents, all columns and repeated rows included, whose score reaches ``threshold``."""
     return docs.where(quality_score(model, F.col(text_col)) >= threshold)

@@ -88,8 +88,14 @@ def _regression(rows: np.ndarray, features: np.ndarray, y: np.ndarray, ratio: np
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", per_class: int = 6000,
-                 features: int = 2000, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
-    """Fit on about ``per_class`` labelled documents of each class (1 toxic, 0 not) and their whole texts."""
+                 features: int = 2000, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel | None:
+    """Fit on about ``per_class`` labelled documents of each class (1 toxic, 0 not) and their whole texts.
+
+    The ``features`` buckets whose ratios are most certain enter the model; the others hardly tell the classes apart. Both classes
+    must occur, else ValueError. An empty table of documents gives None, with which ``toxicity_score`` is 0.5.
+    """
+    if docs.isEmpty():
+        return None
     ship_package(docs.sparkSession)
     sample = settle(labelled_sample(docs, labels, label_col, per_class, id_col, text_col), "toxicity")
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
@@ -117,8 +123,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", p
     return ToxicityModel(place, weights, constant)
 
 
-def toxicity_score(model: ToxicityModel, text: Column) -> Column:
+def toxicity_score(model: ToxicityModel | None, text: Column) -> Column:
     """Score from 0 to 1 (toxic) of each whole text; null reads as empty."""
+    if model is None:
+        return F.lit(0.5)
+
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([model.score(t) for t in texts], dtype="float64")
