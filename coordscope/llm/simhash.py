@@ -105,7 +105,7 @@ def fuzzy_keys(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarra
             codes = codeword_keys(take(segment[:23]))
             row, column = np.nonzero(codes >= 0)
             rows.append(row)
-            keys.append(((b * 64 + s) << len(block) | exact[row]) << 12 | codes[row, column])
+            keys.append(((b * 64 + s) << len(bits[0]) | exact[row]) << 12 | codes[row, column])
     return np.concatenate(rows), np.concatenate(keys)
 
 

@@ -56,6 +56,12 @@ def test_any_four_bits_leave_a_shared_key():
     assert all(mine & set(keys[rows == i + 1]) for i in range(len(changed)))
 
 
+def test_blocks_share_no_keys():
+    prints = np.random.default_rng(4).integers(0, 1 << 63, 20_000).astype(np.uint64)
+    _, keys = S.fuzzy_keys(prints, 4)
+    assert {int(k) >> 25 for k in keys} == {b * 64 + s for b in range(5) for s in range(2)}
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (500, 400), (400, 500)]
     got = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
