@@ -84,6 +84,7 @@ class LanguageModel:
         return self.names[best], score, score >= self.lowest[best]
 
 
+# Knows no language and finds every text to be ``und``.
 NOTHING_LEARNED = LanguageModel(np.zeros(DIMENSIONS), [], np.zeros((0, DIMENSIONS), np.float32), np.zeros(0))
 
 
@@ -101,8 +102,8 @@ def fit_languages(docs: DataFrame, per_language: int = 600, centroids: int = 6,
     """Learn from the texts with a known language in ``docs``.
 
     Document frequencies cover all of them; the centroids of each language come from about
-    ``per_language`` of its texts, clustered in one task per language. If no text with a letter has a known
-    language, the model knows none and finds every text to be ``und``.
+    ``per_language`` of its texts, clustered in one task per language. Without any text of a known language
+    this is a ValueError. If none of them has a letter, the result is ``NOTHING_LEARNED``.
     """
     ship_package(docs.sparkSession)
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
@@ -110,7 +111,7 @@ def fit_languages(docs: DataFrame, per_language: int = 600, centroids: int = 6,
               .groupBy("bucket").agg(F.sum("docs").alias("docs")).toPandas().set_index("bucket")["docs"])
     total = int(counts.get(-1, 0))
     if not total:
-        return NOTHING_LEARNED
+        raise ValueError("no text with a known language to learn from")
     idf = np.log((1 + total) / (1 + counts.drop(-1).sort_index().to_numpy())) + 0.05
 
     def centres(group: pd.DataFrame) -> pd.DataFrame:

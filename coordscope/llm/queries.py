@@ -69,10 +69,14 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_language(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted language of each document; a quarter of the documents is held out for checking."""
+    """Predicted language of each document; a quarter of the documents is held out for checking.
+
+    If the others name no language, every document is ``und``.
+    """
     docs = read_table(spark, folder, "documents")
     held_out = fold_of("doc_id", 4) == 2
-    model = language.fit_languages(docs.where(~held_out))
+    known = docs.where(~held_out & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    model = language.NOTHING_LEARNED if known.isEmpty() else language.fit_languages(known)
     return (docs.select("doc_id", held_out.alias("held_out"), language.language_of(model, F.col("text")).alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted"))
 

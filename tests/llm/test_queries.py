@@ -6,6 +6,7 @@ import inspect
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from coordscope.llm import language
 from coordscope.llm import queries as Q
@@ -36,3 +37,9 @@ def test_one_row_for_each_row_and_none_for_empty_tables(spark, data_dir, empty,
 
 def test_numbers_and_marks_are_no_letters():
     assert not language.has_letter("² ½ ① Ⅷ 12 _ !") and language.has_letter("12 é") and language.has_letter("語")
+
+
+def test_without_any_known_language_all_texts_are_undetermined(spark, data_dir, tmp_path):
+    docs = spark.read.parquet(os.path.join(data_dir, "odd", "documents.parquet")).limit(40)
+    docs.withColumn("lang", F.lit(None).cast("string")).write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r["lang_pred"] for r in Q.document_language(spark, str(tmp_path)).collect()} == {"und"}
