@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coordscope.artifacts import settle
-from coordscope.llm.common import numbered, without
-from coordscope.session import ship_package
+from coordscope.llm.common import numbered, prepare_workers, without
 
 BLOCK_WORDS = 1 << 20
 ITEM_BYTES = 32 << 20  # benchmark text sent to the workers at a time
@@ -54,7 +53,7 @@ def build_index(docs: DataFrame, gap: int = 64, id_col: str = "doc_id", text_col
     each has, and ``positions`` holds all postings term by term. Every document has its entry,
     also with a null or empty text, a null id or an id that repeats.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     kind = dict(docs.dtypes)[id_col]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,8 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coordscope.llm.common import labelled_sample
-from coordscope.session import ship_package
+from coordscope.llm.common import labelled_sample, prepare_workers
 
 DIMENSIONS = 4096
 # ASCII letters stay, other ASCII characters become spaces, bytes of other scripts stay.
@@ -105,7 +104,7 @@ def fit_languages(docs: DataFrame, per_language: int = 600, centroids: int = 6,
     ``per_language`` of its texts, clustered in one task per language. Without any text of a known language
     this is a ValueError. If none of them has a letter, the result is ``NOTHING_LEARNED``.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     counts = (known.select(F.col(text_col).alias("text")).mapInPandas(_document_frequencies, "bucket int, docs long")
               .groupBy("bucket").agg(F.sum("docs").alias("docs")).toPandas().set_index("bucket")["docs"])

@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from coordscope.artifacts import settle
+from coordscope.llm.common import prepare_workers
 from coordscope.llm.token_counts import byte_symbols
-from coordscope.session import ship_package
 
 REMEMBERED = 400_000
 SEPARATOR = 0  # id that ends every document
@@ -93,7 +93,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
     ids are cut; their last piece may be shorter. Null texts count as empty and give one piece with
     the separator alone. Null ids and repeated rows are kept.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     end = np.array([SEPARATOR], "<u4").tobytes()

@@ -25,9 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from coordscope.llm.common import small_side
+from coordscope.llm.common import prepare_workers, small_side
 from coordscope.operators.stats import splittable
-from coordscope.session import ship_package
 
 ANCHOR_WORDS = 5
 PART_BYTES = 4 << 20
@@ -287,7 +286,7 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13, id_col: str = "doc_i
     document with a smaller id has as well. Null ids come after all others; rows with the same id take
     nothing from each other. Null and empty texts have no words. Other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("doc"), F.col(text_col).alias("text"))
     spans = small_side(repeated_spans(rows, size, shard_rows, hot_rows).groupBy("id", "doc")
                        .agg(F.collect_set(span(F.col("begin"), F.col("end"))).alias("spans"))

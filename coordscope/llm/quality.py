@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coordscope.artifacts import settle
-from coordscope.llm.common import labelled_sample
-from coordscope.session import ship_package
+from coordscope.llm.common import labelled_sample, prepare_workers
 
 PIECE, PIECES = 1024, 8  # bytes and number of evenly spaced pieces that a text lends to a dictionary
 DICTIONARY_BYTES = 112 * 1024
@@ -90,7 +89,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
     if docs.isEmpty():
         return None
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     sample = settle(labelled_sample(docs, labels, label_col, per_class, id_col, text_col)
                     .withColumn("calibrates", F.pmod(F.hash("id"), F.lit(2)) == 1), "quality")
 

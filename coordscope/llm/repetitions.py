@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coordscope.session import ship_package
+from coordscope.llm.common import prepare_workers
 
 FOUND = "n_words bigint, runs array<struct<start:bigint, length:bigint, period:bigint>>, text string"
 
@@ -143,7 +143,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 24, min_periods: float = 3,
     """
     if min_periods < 3:
         raise ValueError("runs of fewer than three periods aren't found")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.pandas_udf(FOUND)
     def find(texts: pd.Series) -> pd.DataFrame:

@@ -28,14 +28,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coordscope.artifacts import settle
-from coordscope.llm.common import numbered, without
+from coordscope.llm.common import numbered, prepare_workers, without
 from coordscope.operators.components import components
-from coordscope.operators.stats import splittable
-from coordscope.session import ship_package
+from coordscope.operators.stats import shuffled, splittable
 
 GOLAY_POLYNOMIAL = 0b110001110101  # generator of the (23, 12) code
 HASH_SEED = 42
 BLOCK = 1 << 16  # shingles whose bits are counted at once
+KEYED_ROWS = 2_000  # fingerprints whose keys are held at once, about fifty of each
 
 
 def fingerprint(text: str | None, words: int) -> int:
@@ -112,8 +112,8 @@ def fuzzy_keys(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarra
 def _keyed(max_bits: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for i in range(0, len(batch), 20_000):
-                part = batch.iloc[i:i + 20_000]
+            for i in range(0, len(batch), KEYED_ROWS):
+                part = batch.iloc[i:i + KEYED_ROWS]
                 if len(part):
                     rows, keys = fuzzy_keys(part["print"].to_numpy(np.int64).view(np.uint64), max_bits)
                     yield part.iloc[rows].assign(key=keys)
@@ -122,7 +122,7 @@ def _keyed(max_bits: int):
 
 def fingerprints(docs: DataFrame, words: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, print): the fingerprint of each document as a signed long."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
@@ -146,7 +146,7 @@ def linked_prints(prints: DataFrame, max_bits: int) -> DataFrame:
     # First pass: each bucket's members against its smallest member.
     members = keyed(prints.repartition(tasks))
     hubs = members.groupBy("key").agg(F.min("print").alias("print"), F.count("*").alias("n")).where("n > 1")
-    near_hub = (members.alias("l").join(splittable(hubs).alias("r"), "key").where(_close(max_bits))
+    near_hub = (members.alias("l").join(shuffled(splittable(hubs)).alias("r"), "key").where(_close(max_bits))
                 .select(F.col("l.print").alias("a"), F.col("r.print").alias("b")))
     first = components(near_hub)
 
@@ -154,23 +154,23 @@ def linked_prints(prints: DataFrame, max_bits: int) -> DataFrame:
     # is the bucket's main one, and its members are never compared with each other.
     sizes = first.groupBy("component").agg(F.count("*").alias("size"))
     grouped = settle(
-        prints.join(first.join(splittable(sizes), "component").withColumnRenamed("node", "print"), "print", "left")
+        prints.join(shuffled(first.join(shuffled(splittable(sizes)), "component").withColumnRenamed("node", "print")), "print", "left")
         .select("print", F.coalesce("component", "print").alias("group"), F.coalesce("size", F.lit(1)).alias("size")),
         "prints")
     members = keyed(grouped.repartition(tasks))
     mixed = (members.groupBy("key")
              .agg(F.max(F.struct("size", "group")).alias("main"), F.min("group").alias("low"), F.max("group").alias("high"))
              .where("low <> high").select("key", F.col("main.group").alias("main")))
-    apart = members.join(splittable(mixed), "key").select("key", "print", "group", "main")
-    pairs = (apart.where("group <> main").alias("l").join(apart.alias("r"), "key")
+    apart = members.join(shuffled(splittable(mixed)), "key").select("key", "print", "group", "main")
+    pairs = (apart.where("group <> main").alias("l").join(shuffled(apart).alias("r"), "key")
              .where(F.col("l.group") != F.col("r.group"))
              .where((F.col("r.group") == F.col("r.main")) | (F.col("l.print") < F.col("r.print")))
              .where(_close(max_bits))
              .select(F.col("l.group").alias("a"), F.col("r.group").alias("b")))
     merged = components(pairs)
-    return (first.join(merged.select(F.col("node").alias("component"), F.col("component").alias("merged")), "component", "left")
+    return (first.join(shuffled(merged.select(F.col("node").alias("component"), F.col("component").alias("merged"))), "component", "left")
             .select("node", F.coalesce("merged", "component").alias("component"))
-            .union(merged.join(first.select("node"), "node", "left_anti")))
+            .union(merged.join(shuffled(first.select("node")), "node", "left_anti")))
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4,
@@ -185,10 +185,10 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4,
     documents = settle(fingerprints(docs, words, id_col, text_col), "fingerprints")
     prints = settle(documents.groupBy("print").agg(F.min("id").alias("first")), "prints")
     linked = linked_prints(prints.select("print"), max_bits).withColumnRenamed("node", "print")
-    nodes = prints.join(linked, "print", "left").withColumn("component", F.coalesce("component", "print"))
+    nodes = prints.join(shuffled(linked), "print", "left").withColumn("component", F.coalesce("component", "print"))
     lowest = nodes.groupBy("component").agg(F.min("first").alias("lowest"))
-    named = nodes.join(splittable(lowest), "component").select("print", "lowest")
-    return documents.join(named, "print").select(
+    named = nodes.join(shuffled(splittable(lowest)), "component").select("print", "lowest")
+    return documents.join(shuffled(named), "print").select(
         "id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("lowest").alias("component"))
 
 

@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coordscope.session import ship_package
+from coordscope.llm.common import prepare_workers
 
 # The split pattern of byte-level BPE vocabularies of this family.
 PRETOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -125,7 +125,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 1024,
     each, as the vocabulary's own library reads them. Repeated rows and null ids are kept; other columns
     are ignored. The vocabulary file is read by the calling process and sent to the workers.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 

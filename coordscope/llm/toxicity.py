@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coordscope.artifacts import settle
-from coordscope.llm.common import labelled_sample
-from coordscope.session import ship_package
+from coordscope.llm.common import labelled_sample, prepare_workers
 
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
@@ -96,7 +95,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", p
     """
     if docs.isEmpty():
         return None
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     sample = settle(labelled_sample(docs, labels, label_col, per_class, id_col, text_col), "toxicity")
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if not sizes.get(0) or not sizes.get(1):

@@ -24,8 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coordscope.artifacts import settle
-from coordscope.llm.common import new_folder
-from coordscope.session import ship_package
+from coordscope.llm.common import new_folder, prepare_workers
 
 END = "\r\n\r\n"
 BATCH_BYTES, BATCH_ROWS = 16 << 20, 10_000  # payload bytes and records that a task returns at a time
@@ -173,7 +172,7 @@ def normalise(spark: SparkSession, folder: str) -> DataFrame:
     beside each archive as ``.idx``. A repeated task writes to a new file, and the index names only files of
     tasks that succeeded.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     target = new_folder(spark, "warc-records")
     store, path = open_store(target)
     store.create_dir(path, recursive=True)
@@ -196,7 +195,7 @@ def read_records(index: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     revisits have none and give the size and digest of the payload they refer to. A task holds payloads of about
     ``batch_bytes`` at a time, or one larger record.
     """
-    ship_package(index.sparkSession)
+    prepare_workers(index.sparkSession)
     kinds = [pa.string(), pa.string(), pa.string(), pa.binary(), pa.int64(), pa.string(), pa.string()]
     names = ["record_id", "record_type", "target", "payload", "payload_bytes", "payload_digest", "refers_to"]
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coordscope.artifacts import settle
-from coordscope.operators.stats import splittable
+from coordscope.operators.stats import shuffled, splittable
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
@@ -33,10 +33,10 @@ def components(links: DataFrame) -> DataFrame:
     while seen[0]:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low"))
-        large = (both.join(splittable(lowest), "a").where("b > a")
+        large = (both.join(shuffled(splittable(lowest)), "a").where("b > a")
                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = (large.join(splittable(lowest), "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        small = (large.join(shuffled(splittable(lowest)), "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .union(lowest).distinct())
         edges = settle(small, "links")
         now = _fingerprint(edges)

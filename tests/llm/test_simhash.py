@@ -98,3 +98,17 @@ def test_near_duplicates_with_odd_rows(spark, prose):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) in ([3, 4, 6], [3, 4, 6, 9])
     assert S.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_near_duplicates_gather_no_table_on_the_driver(spark, prose):
+    docs = spark.createDataFrame([(i, prose(i // 2, 60)) for i in range(40)], "doc_id long, text string")
+    found = S.near_duplicates(docs)
+    assert {r["id"]: r["component"] for r in found.collect()} == {i: i // 2 * 2 for i in range(40)}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_python_workers_get_small_batches(spark, prose):
+    docs = spark.range(0, 5000, 1, 1).selectExpr("id as doc_id", "'one' as text")
+    S.fingerprints(docs)
+    sizes = docs.mapInPandas(lambda batches: (b.iloc[:1].assign(doc_id=len(b)) for b in batches), docs.schema).collect()
+    assert max(r["doc_id"] for r in sizes) <= 2000
