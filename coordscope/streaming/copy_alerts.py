@@ -4,6 +4,9 @@ The state of a text is the ``limit + 1`` accounts that posted it first, so it st
 the text is copied. The latest of their first posts is the time of the alert. A post that arrives late can
 move that time back; the stream then writes the alert again, and readers take the earliest time.
 State and file sink are both kept exactly once by the checkpoint.
+
+Most texts are posted once, so a Python call for each would take nearly all the time. Texts whose hashes begin
+alike therefore share one of 4096 states, and a call handles all new posts of such a part together.
 """
 
 from __future__ import annotations
@@ -25,7 +28,8 @@ from coordscope.streaming.files import read_files
 LIMIT = 10
 SIGHTING = "text_hash string, original_text string, author_hash string, seen bigint"
 ALERT = "text_hash string, original_text string, alerted_us bigint"
-STATE = "authors array<string>, seen array<bigint>"
+SEEN_COLUMNS = ["text_hash", "author_hash", "seen"]
+STATE = "texts array<string>, authors array<string>, seen array<bigint>"
 
 
 def first_authors(frame: pd.DataFrame, count: int) -> pd.DataFrame:
@@ -36,19 +40,29 @@ def first_authors(frame: pd.DataFrame, count: int) -> pd.DataFrame:
 
 def _watch(limit: int):
     def update(key, frames, state) -> Iterator[pd.DataFrame]:
-        authors, seen = state.get if state.exists else ([], [])
-        held = pd.DataFrame({"text_hash": key[0], "author_hash": list(authors), "seen": list(seen)})
-        before, text = (max(seen) if len(seen) > limit else None), None
+        held = pd.DataFrame(dict(zip(SEEN_COLUMNS, map(list, state.get if state.exists else ([], [], [])))))
+        before = _alerted(held, limit)
+        rows, texts = [held] if len(held) else [], []
         for frame in frames:
-            text = frame["original_text"].iloc[0]
-            held = first_authors(pd.concat([held, frame[held.columns]]) if len(held) else frame[held.columns], limit + 1)
-        state.update((held["author_hash"].tolist(), [int(v) for v in held["seen"]]))
-        if len(held) > limit and held["seen"].max() != before:
-            yield pd.DataFrame({"text_hash": [key[0]], "original_text": [text], "alerted_us": [int(held["seen"].max())]})
+            rows.append(first_authors(frame[SEEN_COLUMNS], limit + 1))
+            texts.append(frame[["text_hash", "original_text"]].drop_duplicates("text_hash"))
+        held = first_authors(pd.concat(rows), limit + 1)
+        state.update(tuple(held[c].tolist() for c in SEEN_COLUMNS))
+        now = _alerted(held, limit)
+        new = now[now != before.reindex(now.index)]
+        if len(new):
+            original = pd.concat(texts).drop_duplicates("text_hash").set_index("text_hash")["original_text"]
+            yield pd.DataFrame({"text_hash": new.index, "original_text": original.loc[new.index].to_numpy(), "alerted_us": new.to_numpy("int64")})
 
     return update
 
 
+def _alerted(held: pd.DataFrame, limit: int) -> pd.Series:
+    """When each text with more than ``limit`` accounts exceeded the limit."""
+    seen = held.groupby("text_hash")["seen"].agg(["size", "max"])
+    return seen.loc[seen["size"] > limit, "max"]
+
+
 def run_to_end(spark: SparkSession, source: str, sink: str, checkpoint: str, limit: int = LIMIT,
                files_per_trigger: int = 1000) -> DataFrame:
     """Process all posts available now, going on where the checkpoint ends, and return all alerts so far.
@@ -66,7 +80,8 @@ def run_to_end(spark: SparkSession, source: str, sink: str, checkpoint: str, lim
     posts = read_files(spark, source, S.RAW_POSTS_SCHEMA, files_per_trigger).where(P.counts_as_author("author_hash"))
     sightings = posts.select(X.text_hash("original_text").alias("text_hash"), "original_text", "author_hash",
                              F.unix_micros("ingested_at").alias("seen")).where("text_hash <> ''")
-    alerts = sightings.mapInPandas(reduce, SIGHTING).groupBy("text_hash").applyInPandasWithState(
+    parts = sightings.mapInPandas(reduce, SIGHTING).withColumn("part", F.substring("text_hash", 1, 3))
+    alerts = parts.groupBy("part").applyInPandasWithState(
         _watch(limit), ALERT, STATE, "append", GroupStateTimeout.NoTimeout)
     query = (alerts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start(sink))

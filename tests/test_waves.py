@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -50,3 +51,21 @@ def test_alerts_do_not_depend_on_batches_or_a_stop(spark, data_dir):
         pq.write_table(part, os.path.join(source, f"p{i}.parquet"))
         got = CA.run_to_end(spark, source, f"{work}/sink", f"{work}/checkpoint", files_per_trigger=1).collect()
     assert {r["text_hash"]: r["alerted_at"] for r in got} == want and len(got) == len(want)
+
+
+def test_one_call_watches_many_texts():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def posts(text, authors, start):
+        return pd.DataFrame({"text_hash": text, "original_text": text.upper(), "author_hash": authors, "seen": range(start, start + len(authors))})
+
+    watch, state = CA._watch(2), State()
+    first = list(watch(("a",), iter([pd.concat([posts("ab", ["x", "y", "z"], 5), posts("ac", ["x", "y"], 1)])]), state))
+    assert [f.values.tolist() for f in first] == [[["ab", "AB", 7]]]
+    later = list(watch(("a",), iter([posts("ac", ["y", "z", "w"], 8), posts("ab", ["v"], 9)]), state))
+    assert [f.values.tolist() for f in later] == [[["ac", "AC", 9]]]
+    assert not list(watch(("a",), iter([posts("ad", ["x"], 1)]), state))
