@@ -208,3 +208,26 @@ def test_density_fit_does_not_depend_on_partitioning(spark):
         tables.append(sorted(tuple(r) for r in table.select("cell", "weight", "cluster").collect()))
     assert tables[0] == tables[1]
     assert {c for _, _, c in tables[0]} >= {0, 1}
+
+
+def test_walking_a_forest_needs_little_memory_beside_its_result():
+    import tracemalloc
+
+    rng = np.random.default_rng(7)
+    names = ["feature", "threshold", "left", "right", "size", "depth"]
+    grown = [dict(zip(names, IF._build_tree(rng.normal(size=(64, 3)), rng, 6))) for _ in range(100)]
+    forest = IF.PackedForest(pd.DataFrame([{"seed": 1, "tree": i, "psi": 64, **t} for i, t in enumerate(grown)]))
+    x = rng.normal(size=(5000, 3))
+
+    def plain(tree, row):
+        node = 0
+        while tree["feature"][node] >= 0:
+            node = tree["left" if row[tree["feature"][node]] <= tree["threshold"][node] else "right"][node]
+        return tree["depth"][node] + float(IF.average_path_length(np.array([tree["size"][node]]))[0])
+
+    tracemalloc.start()
+    lengths = forest.path_lengths(x, np.arange(100))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * lengths.nbytes
+    assert lengths[:20].tolist() == [[plain(t, row) for t in grown] for row in x[:20]]
