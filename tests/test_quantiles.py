@@ -42,6 +42,15 @@ def test_brackets_and_narrowing_give_the_exact_values(spark):
     assert dict(zip(cols, got)) == _exact(df, cols)
 
 
+def test_few_distinct_values_need_no_brackets(spark, monkeypatch):
+    df, _ = _frame(spark, 4000, 6)
+    sketches = []
+    monkeypatch.setattr(F, "approx_percentile", lambda *args: sketches.append(args))
+    # Far more rows than the limit, but only seven values.
+    assert Q.series_percentiles(df, [F.col("ties")], PROBS, limit=50) == [_exact(df, ["ties"])["ties"]]
+    assert not sketches
+
+
 def test_group_series_and_empty_series(spark):
     df, _ = _frame(spark, 2000, 3)
     df = df.withColumn("g", (F.rand(5) < 0.5).cast("int"))
