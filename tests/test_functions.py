@@ -106,6 +106,21 @@ def test_pairwise_mean_jaccard(spark):
     assert got[1] == 0.0 and got[2] == 0.0
 
 
+def test_pairwise_mean_jaccard_of_many_sets(spark):
+    sets = [[f"k{(i * j) % 11}" for j in range(1, 1 + i % 4)] for i in range(1, 12)]
+    sets = [sorted(set(s)) for s in sets]
+    sets = [s for s in sets if s]
+    pairs = [(set(a), set(b)) for i, a in enumerate(sets) for b in sets[i + 1:]]
+    got = spark.createDataFrame([(sets,)], "s array<array<string>>").select(X.pairwise_mean_jaccard("s")).first()[0]
+    assert abs(got - sum(len(a & b) / len(a | b) for a, b in pairs) / len(pairs)) < 1e-12
+
+
+def test_pairwise_mean_jaccard_builds_no_unions(spark, capsys):
+    spark.createDataFrame([], "s array<array<string>>").select(X.pairwise_mean_jaccard("s")).explain(extended=True)
+    plan = capsys.readouterr().out
+    assert "array_intersect" in plan and "array_union" not in plan
+
+
 def test_strip_ws_unicode(spark):
     assert _one(spark, X.strip_ws("v"), ["\u3000 a b\t\n", " x "]) == ["a b", "x"]
 
