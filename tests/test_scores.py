@@ -8,6 +8,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from coordscope.operators import scores as SS
 
@@ -86,3 +87,18 @@ def test_text_column_is_found_in_the_stored_table(spark, tmp_path):
         spark.createDataFrame([(1, "a", None)], names).write.parquet(str(folder / "incoming_texts.parquet"))
         spark.createDataFrame([(1,)], "post_id long").write.parquet(str(folder / "posts.parquet"))
         assert jobs.detect_text_column(spark, str(folder)).first()["text_column"] == expected
+
+
+def test_top_vs_rest_computes_the_author_table_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(i):
+        calls.add(1)
+        return float(i)
+
+    table = spark.range(20).select(F.col("id").cast("string").alias("author_hash"), score.asNondeterministic()("id").alias("mean_organic_score"),
+                                   *[F.col("id").cast("double").alias(c) for c in SS.AUTHOR_FEATURES])
+    rows = SS.top_vs_rest(table, k=4).collect()
+    assert {(r["top_mean"], r["rest_mean"]) for r in rows} == {(1.5, 11.5)}
+    assert calls.value == 20
