@@ -3,8 +3,9 @@
 Alternates two steps that pull every node towards the smallest node it can see: first each node
 hands its smallest neighbour to its larger neighbours, then each node and its smaller neighbours
 attach to the smallest of them. The links shrink to one star per component within a few
-passes, also for long chains. Every pass is a set of joins and aggregations; a node with very
-many links is pre-aggregated, and adaptive execution splits its side of the join.
+passes, also for long chains, and no pass runs once they have. Every pass is a set of joins and
+aggregations; a node with very many links is pre-aggregated, and adaptive execution splits its
+side of the join.
 """
 
 from __future__ import annotations
@@ -16,9 +17,12 @@ from coordscope.artifacts import settle
 from coordscope.operators.stats import shuffled, splittable
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-    return tuple(row)
+def _are_stars(edges: DataFrame) -> bool:
+    """True when every node has one link at most to a smaller node, and that one has none: nothing is left to do."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("down")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("down")))).alias("end")).select("end.*")
+    links = ends.groupBy("node").agg(F.sum("down").alias("down"), F.min("down").alias("least"))
+    return links.where("down > 1 or (down = 1 and least = 0)").isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -29,8 +33,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = settle(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "links")
-    seen = _fingerprint(edges)
-    while seen[0]:
+    while not _are_stars(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low"))
         large = (both.join(shuffled(splittable(lowest)), "a").where("b > a")
@@ -39,10 +42,6 @@ def components(links: DataFrame) -> DataFrame:
         small = (large.join(shuffled(splittable(lowest)), "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .union(lowest).distinct())
         edges = settle(small, "links")
-        now = _fingerprint(edges)
-        if now == seen:
-            break
-        seen = now
     stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     hubs = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return stars.union(hubs)

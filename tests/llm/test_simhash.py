@@ -6,7 +6,9 @@ import random
 import numpy as np
 import xxhash
 
+from coordscope.artifacts import settle
 from coordscope.llm import simhash as S
+from coordscope.operators import components as C
 from coordscope.operators.components import components
 
 
@@ -62,6 +64,14 @@ def test_blocks_share_no_keys():
     assert {int(k) >> 25 for k in keys} == {b * 64 + s for b in range(5) for s in range(2)}
 
 
+def test_components_that_are_stars_already_take_no_pass(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(C, "settle", lambda df, name: written.append(name) or settle(df, name))
+    stars = [(2, 1), (3, 1), (1, 4), (6, 5)]
+    assert dict(map(tuple, components(spark.createDataFrame(stars, "a long, b long")).collect())) == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 5}
+    assert written == ["links"]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (500, 400), (400, 500)]
     got = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
