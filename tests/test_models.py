@@ -114,6 +114,21 @@ def test_density_recovers_two_blobs(spark):
     assert (assigned.loc[sorted(planted), "cluster"] == -1).all()
 
 
+def test_new_points_are_computed_once_to_be_placed(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def coordinate(value):
+        computed.add(1)
+        return value
+
+    points = spark.createDataFrame([(1, 0), (2, 1), (3, 5)], "text_id long, value int").withColumn(
+        "__c0", F.udf(coordinate, "int").asNondeterministic()("value"))
+    table = spark.createDataFrame([("0", 30, 4)], "cell string, weight long, cluster int")
+    placed = D.place(points.select("text_id", F.col("__c0").cast("string").alias("cell"), "__c0"), table, 1)
+    assert dict(map(tuple, placed.collect())) == {1: 4, 2: 4, 3: -1}
+    assert computed.value == 3
+
+
 def test_stream_matches_batch_across_restart(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     t = PostTables(spark, folder)
