@@ -22,7 +22,7 @@ def _are_stars(edges: DataFrame) -> bool:
     ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("down")),
                                           F.struct(F.col("b").alias("node"), F.lit(0).alias("down")))).alias("end")).select("end.*")
     links = ends.groupBy("node").agg(F.sum("down").alias("down"), F.min("down").alias("least"))
-    return links.where("down > 1 or (down = 1 and least = 0)").isEmpty()
+    return links.where("down > 1 or (down = 1 and least = 0)").count() == 0
 
 
 def components(links: DataFrame) -> DataFrame:
